@@ -1,0 +1,100 @@
+"""Seeded running totals per order, with a custom stateful processor.
+
+For every valid order message the job emits the running total of its
+``<date>_<area>`` key: the seeded starting total plus the amounts of this
+and all earlier messages of the key.  Messages of a key are ordered by
+arrival timestamp, then partition, then offset.  Seed keys that never see a
+message emit nothing.
+
+The total per key lives in a ``ValueState`` of ``transformWithStateInPandas``
+(RocksDB state store), initialised from the seed table through the
+processor's initial state.  Within a micro-batch a key's rows are sorted
+and summed with a vectorized cumulative sum; the trigger size bounds how
+many rows of one key a task holds.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shopstream.functions.text import day_area_key
+from shopstream.session import job_dir, table_path
+from shopstream.sources.messages import parse_order_messages
+from shopstream.sources.topics import read_topic_stream
+from shopstream.streaming.sinks import appended_rows, batch_table_sink, run_to_completion
+
+SEEDED_TOTAL_SCHEMA = StructType.fromDDL(
+    "partition INT, offset BIGINT, day_area STRING, total BIGINT")
+_STATE_SCHEMA = StructType([StructField("total", LongType())])
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class SeededRunningTotal(StatefulProcessor):
+    """Keeps one running total per key and emits it after every message."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", _STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        seed = pd.to_numeric(initialState["total"]).fillna(0).sum()
+        self.total.update((int(seed),))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.sort_values(["timestamp", "partition", "offset"], kind="stable")
+        start = self.total.get()[0] if self.total.exists() else 0
+        totals = batch["amount"].astype("int64").cumsum() + int(start)
+        self.total.update((int(totals.iloc[-1]),))
+        yield pd.DataFrame({
+            "partition": batch["partition"].astype("int32").to_numpy(),
+            "offset": batch["offset"].astype("int64").to_numpy(),
+            "day_area": key[0],
+            "total": totals.to_numpy(),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def seed_state(seeds: DataFrame) -> DataFrame:
+    """Seed rows (key, total) as (day_area, total)."""
+    return seeds.select(F.col("key").alias("day_area"), F.col("total").cast("bigint"))
+
+
+def start_seeded_totals(orders: DataFrame, seeds: DataFrame, base: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start the seeded running-total stream; the state store must be RocksDB."""
+    spark = orders.sparkSession
+    # Ship the processor by value: executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    keyed = orders.select(day_area_key("date", "area_id").alias("day_area"),
+                          "timestamp", "partition", "offset", "amount")
+    totals = keyed.groupBy("day_area").transformWithStateInPandas(
+        statefulProcessor=SeededRunningTotal(),
+        outputStructType=SEEDED_TOTAL_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+        initialState=seed_state(seeds).groupBy("day_area"))
+    writer = totals.writeStream.outputMode("append").foreachBatch(
+        batch_table_sink(f"{base}/out"))
+    return run_to_completion(writer, f"{base}/checkpoint", trigger)
+
+
+def stream_area_seeded_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay ``order_feed`` seeded from ``area_seed``; one running total per message."""
+    base = job_dir(spark, "stream_area_seeded_total_job", data_dir)
+    orders = parse_order_messages(read_topic_stream(spark, table_path(data_dir, "order_feed")))
+    seeds = spark.read.parquet(table_path(data_dir, "area_seed"))
+    start_seeded_totals(orders, seeds, base)
+    return appended_rows(spark, f"{base}/out", SEEDED_TOTAL_SCHEMA)

@@ -73,3 +73,14 @@ FROM track_lines
 WHERE length(value) > 0
   AND NOT coalesce(length(string_split(value, chr(9))[18]) >= 10, false)
 """
+
+# DuckDB SQL for the landed click table.
+TRACK_LOG_LANDING_SQL = """
+SELECT log_file, line_no, substr(p[18], 1, 10) AS date,
+       CASE WHEN length(p[18]) >= 13 THEN substr(p[18], 12, 2) ELSE '' END AS hour,
+       p[18] AS tracktime, p[2] AS url, p[6] AS guid, p[11] AS sessionid,
+       coalesce(p[19], '') AS uid
+FROM (SELECT log_file, line_no, string_split(value, chr(9)) AS p
+      FROM track_lines WHERE length(value) > 0) s
+WHERE length(p[18]) >= 10
+"""

@@ -147,3 +147,14 @@ SELECT CAST(NULL AS VARCHAR) AS key,
        area_id || ',' || order_id || ',' || CAST(amount AS VARCHAR) || ',' || order_time AS value
 FROM ({VALID_ORDERS_SQL}) o
 """
+
+_UTC = 'timezone(\'UTC\', "timestamp")'
+
+CLICK_TIME_LABELS_SQL = f"""
+SELECT partition, "offset",
+       strftime({_UTC}, '%Y-%m-%d %H:%M:%S') AS full_time,
+       CAST(hour({_UTC}) % 12 AS VARCHAR) || ':' || strftime({_UTC}, '%M') || ' ' ||
+         CASE WHEN hour({_UTC}) < 12 THEN 'AM' ELSE 'PM' END AS clock_time,
+       strftime({_UTC}, '%A, %B ') || CAST(day({_UTC}) AS VARCHAR) AS day_label
+FROM click_feed
+"""

@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources import messages as msg
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import appended_rows, run_to_completion, split_sink
 
-CLICK_TABLE_SCHEMA = StructType.fromDDL(
-    "partition INT, offset BIGINT, arrival TIMESTAMP, event_time STRING, date STRING, "
-    "guid STRING, url STRING")
-ORDER_TABLE_SCHEMA = StructType.fromDDL(
-    "partition INT, offset BIGINT, date STRING, area_id STRING, order_id STRING, "
-    "amount BIGINT, order_time STRING")
-REJECT_SCHEMA = StructType.fromDDL(
-    "partition INT, offset BIGINT, value STRING, reason STRING")
+CLICK_TABLE_SCHEMA = struct(
+    ("partition", "int"), ("offset", "bigint"), ("arrival", "timestamp"),
+    ("event_time", "string"), ("date", "string"), ("guid", "string"), ("url", "string"))
+ORDER_TABLE_SCHEMA = struct(
+    ("partition", "int"), ("offset", "bigint"), ("date", "string"), ("area_id", "string"),
+    ("order_id", "string"), ("amount", "bigint"), ("order_time", "string"))
+REJECT_SCHEMA = struct(
+    ("partition", "int"), ("offset", "bigint"), ("value", "string"), ("reason", "string"))
 
 
 def start_click_landing(feed: DataFrame, base: str, trigger: dict | None = None) -> StreamingQuery:
@@ -56,3 +56,15 @@ def stream_order_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "stream_order_landing", data_dir)
     start_order_landing(read_topic_stream(spark, table_path(data_dir, "order_feed")), base)
     return appended_rows(spark, f"{base}/orders", ORDER_TABLE_SCHEMA)
+
+
+# DuckDB SQL for the landed tables (valid messages, redeliveries included).
+def _landing_sql():
+    from shopstream.plans.messages import VALID_CLICKS_SQL, VALID_ORDERS_SQL
+    clicks = VALID_CLICKS_SQL
+    orders = (f"SELECT partition, \"offset\", date, area_id, order_id, amount, order_time "
+              f"FROM ({VALID_ORDERS_SQL}) o")
+    return clicks, orders
+
+
+STREAM_CLICK_LANDING_SQL, STREAM_ORDER_LANDING_SQL = _landing_sql()

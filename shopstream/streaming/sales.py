@@ -10,21 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopstream.functions.text import utc_timestamp_from_text
 from shopstream.operators.sales import area_sales, with_day_area
+from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.messages import parse_order_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import (batch_table_sink, last_complete_result,
                                         latest_per_key, run_to_completion)
 
-RUNNING_SALES_SCHEMA = StructType.fromDDL(
-    "date STRING, area_id STRING, day_area STRING, total BIGINT")
-WINDOW_SALES_SCHEMA = StructType.fromDDL(
-    "window_start TIMESTAMP, window_end TIMESTAMP, date STRING, area_id STRING, total BIGINT")
-AREA_SALES_SCHEMA = StructType.fromDDL("date STRING, area_id STRING, total BIGINT")
+RUNNING_SALES_SCHEMA = struct(
+    ("date", "string"), ("area_id", "string"), ("day_area", "string"), ("total", "bigint"))
+WINDOW_SALES_SCHEMA = struct(
+    ("window_start", "timestamp"), ("window_end", "timestamp"), ("date", "string"),
+    ("area_id", "string"), ("total", "bigint"))
+AREA_SALES_SCHEMA = struct(
+    ("date", "string"), ("area_id", "string"), ("total", "bigint"))
 
 # Sliding window of the windowed sales report: 10 seconds long, every 2 seconds.
 WINDOW_LENGTH = "10 seconds"
@@ -135,3 +137,31 @@ def stream_area_sales_watermarked(spark: SparkSession, data_dir: str) -> DataFra
     base = job_dir(spark, "stream_area_sales_watermarked", data_dir)
     start_watermarked_sales(_orders(spark, data_dir), base)
     return latest_per_key(spark, f"{base}/out", AREA_SALES_SCHEMA, ["date", "area_id"])
+
+
+# DuckDB SQL for the final results of the sales streams.
+def _sales_sql():
+    from shopstream.plans.messages import VALID_ORDERS_SQL as orders
+    running = f"""
+SELECT date, area_id, date || '_' || area_id AS day_area, CAST(sum(amount) AS BIGINT) AS total
+FROM ({orders}) o GROUP BY date, area_id
+"""
+
+    def windows(epoch_expr: str, where: str) -> str:
+        return f"""
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, date, area_id,
+       CAST(sum(amount) AS BIGINT) AS total
+FROM (SELECT *, CAST(floor({epoch_expr} / 2) * 2 AS BIGINT) - 2 * k AS s
+      FROM ({orders}) o, range(0, 5) r(k) WHERE {where}) w
+GROUP BY 1, 2, 3, 4
+"""
+    exact = ("regexp_full_match(order_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} "
+             "[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+             "AND try_strptime(order_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL")
+    order_epoch = ("epoch(CAST(try_strptime(order_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP))")
+    return (running, windows(order_epoch, exact),
+            windows('epoch("timestamp")', "true"))
+
+
+(STREAM_AREA_RUNNING_SALES_SQL, STREAM_AREA_WINDOW_SALES_SQL,
+ STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL) = _sales_sql()

@@ -26,13 +26,15 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopstream.functions.text import day_area_key
+from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.messages import parse_order_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import appended_rows, batch_table_sink, run_to_completion
 
-SEEDED_TOTAL_SCHEMA = StructType.fromDDL(
-    "partition INT, offset BIGINT, day_area STRING, total BIGINT")
+SEEDED_TOTAL_SCHEMA = struct(
+    ("partition", "int"), ("offset", "bigint"), ("day_area", "string"),
+    ("total", "bigint"))
 _STATE_SCHEMA = StructType([StructField("total", LongType())])
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -98,3 +100,19 @@ def stream_area_seeded_total_job(spark: SparkSession, data_dir: str) -> DataFram
     seeds = spark.read.parquet(table_path(data_dir, "area_seed"))
     start_seeded_totals(orders, seeds, base)
     return appended_rows(spark, f"{base}/out", SEEDED_TOTAL_SCHEMA)
+
+
+def _seeded_total_sql():
+    from shopstream.plans.messages import VALID_ORDERS_SQL
+    return f"""
+SELECT o.partition, o."offset", o.day_area,
+       CAST(coalesce(s.total, 0) + sum(o.amount) OVER (
+              PARTITION BY o.day_area ORDER BY o."timestamp", o.partition, o."offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM (SELECT *, date || '_' || area_id AS day_area FROM ({VALID_ORDERS_SQL}) v) o
+LEFT JOIN area_seed s ON s.key = o.day_area
+"""
+
+
+# DuckDB SQL: running total per message, from the seed.
+STREAM_AREA_SEEDED_TOTAL_SQL = _seeded_total_sql()

@@ -14,17 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopstream.operators.traffic import APPROX_RSD
+from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.messages import parse_click_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import batch_table_sink, latest_per_key, run_to_completion
 
-DAILY_UV_SCHEMA = StructType.fromDDL("date STRING, uv BIGINT")
-APPROX_UV_SCHEMA = StructType.fromDDL("date STRING, uv_estimate DOUBLE")
-LATEST_BATCH_UV_SCHEMA = StructType.fromDDL("date STRING, batch_time TIMESTAMP, uv BIGINT")
+DAILY_UV_SCHEMA = struct(
+    ("date", "string"), ("uv", "bigint"))
+APPROX_UV_SCHEMA = struct(
+    ("date", "string"), ("uv_estimate", "double"))
+LATEST_BATCH_UV_SCHEMA = struct(
+    ("date", "string"), ("batch_time", "timestamp"), ("uv", "bigint"))
 BATCH_SECONDS = 2
 
 
@@ -133,3 +136,21 @@ def stream_latest_batch_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = per_batch.groupBy("date").agg(
         F.max_by(F.struct("batch_time", "uv"), "batch_time").alias("b"))
     return newest.select("date", "b.batch_time", "b.uv")
+
+
+# DuckDB SQL for the final results of the exact visitor streams.
+def _visitor_sql():
+    from shopstream.plans.messages import VALID_CLICKS_SQL as clicks
+    daily = f"SELECT date, count(DISTINCT guid) AS uv FROM ({clicks}) c GROUP BY date"
+    latest = f"""
+WITH b AS (SELECT date, guid,
+                  to_timestamp(CAST(floor(epoch(arrival) / 2) * 2 AS BIGINT)) AS batch_time
+           FROM ({clicks}) c),
+last AS (SELECT date, max(batch_time) AS batch_time FROM b GROUP BY date)
+SELECT b.date, b.batch_time, count(DISTINCT b.guid) AS uv
+FROM b JOIN last USING (date, batch_time) GROUP BY b.date, b.batch_time
+"""
+    return daily, latest
+
+
+STREAM_DAILY_UV_SQL, STREAM_LATEST_BATCH_UV_SQL = _visitor_sql()

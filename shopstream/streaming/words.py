@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopstream.operators.words import tokens
+from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import batch_table_sink, latest_per_key, run_to_completion
 
 BATCH_SECONDS = 2
-WORD_COUNT_SCHEMA = StructType.fromDDL("batch_time TIMESTAMP, word STRING, count BIGINT")
+WORD_COUNT_SCHEMA = struct(
+    ("batch_time", "timestamp"), ("word", "string"), ("count", "bigint"))
 
 
 def batch_word_counts(feed: DataFrame, batch_seconds: int = BATCH_SECONDS,
@@ -45,3 +46,17 @@ def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "stream_word_count_job", data_dir)
     start_batch_word_count(read_topic_stream(spark, table_path(data_dir, "word_feed")), base)
     return latest_per_key(spark, f"{base}/out", WORD_COUNT_SCHEMA, ["batch_time", "word"])
+
+
+def _word_count_sql():
+    from shopstream.plans.messages import WORD_TOKENS_SQL
+    return f"""
+SELECT to_timestamp(CAST(floor(epoch(w."timestamp") / 2) * 2 AS BIGINT)) AS batch_time,
+       t.word, count(*) AS count
+FROM ({WORD_TOKENS_SQL}) t JOIN word_feed w USING (partition, "offset")
+GROUP BY 1, 2
+"""
+
+
+# DuckDB SQL for the per-batch word counts.
+STREAM_WORD_COUNT_SQL = _word_count_sql()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import joins
 from shopstream.operators.preview import preview
+from shopstream.operators.traffic import daily_pv_uv
 from shopstream.plans.reports import track_clicks
 from shopstream.session import job_dir, source_tag, table_path
 
@@ -67,3 +69,32 @@ JOIN (VALUES ('1', '1str'), ('2', '2str'), ('3', '3str'), ('4', '4str'),
              ('5', '5str'), ('6', '6str'), ('7', '7str')) u(uid, label)
   ON c.uid = u.uid
 """
+
+
+def label_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and visitors per day and membership label.
+
+    Clicks are joined to ``site_users`` on the exact uid string; labels are
+    trimmed and lower-cased, and users without one count as ``unlabelled``.
+    Anonymous clicks and clicks of unknown users are left out.
+    """
+    clicks = track_clicks(spark, data_dir).where(F.col("url") != "")
+    users = _users(spark, data_dir).select(
+        "uid", F.coalesce(F.nullif(F.lower(F.trim("label")), F.lit("")),
+                          F.lit("unlabelled")).alias("label"))
+    joined = clicks.where(F.col("uid") != "").join(users, "uid", "inner")
+    return daily_pv_uv(joined, ("date", "label")).select("date", "label", "uv", "pv")
+
+
+LABEL_TRAFFIC_REPORT_SQL = """
+SELECT date, coalesce(nullif(lower(trim(u.label)), ''), 'unlabelled') AS label,
+       count(DISTINCT guid) AS uv, count(*) AS pv
+FROM (SELECT substr(p[18], 1, 10) AS date, p[6] AS guid, p[2] AS url,
+             coalesce(p[19], '') AS uid
+      FROM (SELECT string_split(value, chr(9)) AS p FROM track_lines
+            WHERE length(value) > 0) s
+      WHERE length(p[18]) >= 10) c
+JOIN site_users u ON c.uid = u.uid
+WHERE c.url <> '' AND c.uid <> ''
+GROUP BY 1, 2
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.operators.traffic import daily_visit_stats
 from shopstream.session import job_dir, table_path
 from shopstream.sources.track_lines import (
     parse_track_lines, read_track_lines, track_line_rejects)
@@ -84,3 +85,15 @@ FROM (SELECT log_file, line_no, string_split(value, chr(9)) AS p
       FROM track_lines WHERE length(value) > 0) s
 WHERE length(p[18]) >= 10
 """
+
+
+def daily_visit_report_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily visit report computed from the landed click table.
+
+    The log is landed (or re-landed, replacing the earlier output) and the
+    report reads only the url, guid and sessionid columns plus the date
+    partition values, so a report over some days scans only those days.
+    """
+    clicks = track_log_landing(spark, data_dir)
+    return daily_visit_stats(clicks.where(F.col("url") != "")).select(
+        "date", "uv", "pv", "second_num", "visits")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.time_labels import time_labels
 from shopstream.operators import sales, words
+from shopstream.plans.landing import TRACK_LINE_REJECTS_SQL
 from shopstream.session import job_dir, session_time_zone, table_path
 from shopstream.sources import messages as msg
+from shopstream.sources.track_lines import read_track_lines, track_line_rejects
 from shopstream.sources.topics import (CLICK_TOPIC, ORDER_TOPIC, publish_messages,
                                        published_messages, read_topic)
 from shopstream.sources.warehouse import read_track_log
@@ -158,3 +160,27 @@ SELECT partition, "offset",
        strftime({_UTC}, '%A, %B ') || CAST(day({_UTC}) AS VARCHAR) AS day_label
 FROM click_feed
 """
+
+
+def track_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined inputs per source and reason: the raw log's malformed lines
+    and the click and order topics' unreadable messages."""
+    track = track_line_rejects(read_track_lines(spark, table_path(data_dir, "track_lines")))
+    parts = [
+        track.select(F.lit("track_lines").alias("source"), "reason"),
+        msg.click_message_rejects(_feed(spark, data_dir, "click_feed"))
+           .select(F.lit("click_feed").alias("source"), "reason"),
+        msg.order_message_rejects(_feed(spark, data_dir, "order_feed"))
+           .select(F.lit("order_feed").alias("source"), "reason"),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+TRACK_REJECT_SUMMARY_SQL = f"""
+SELECT source, reason, count(*) AS rejects FROM (
+  SELECT 'track_lines' AS source, reason FROM ({TRACK_LINE_REJECTS_SQL}) a
+  UNION ALL SELECT 'click_feed', reason FROM ({CLICK_MESSAGE_REJECTS_SQL}) b
+  UNION ALL SELECT 'order_feed', reason FROM ({ORDER_MESSAGE_REJECTS_SQL}) c) r
+GROUP BY source, reason
+"""

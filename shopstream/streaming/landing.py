@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.plans.messages import VALID_CLICKS_SQL, VALID_ORDERS_SQL
 from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources import messages as msg
@@ -59,12 +60,7 @@ def stream_order_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL for the landed tables (valid messages, redeliveries included).
-def _landing_sql():
-    from shopstream.plans.messages import VALID_CLICKS_SQL, VALID_ORDERS_SQL
-    clicks = VALID_CLICKS_SQL
-    orders = (f"SELECT partition, \"offset\", date, area_id, order_id, amount, order_time "
-              f"FROM ({VALID_ORDERS_SQL}) o")
-    return clicks, orders
-
-
-STREAM_CLICK_LANDING_SQL, STREAM_ORDER_LANDING_SQL = _landing_sql()
+STREAM_CLICK_LANDING_SQL = VALID_CLICKS_SQL
+STREAM_ORDER_LANDING_SQL = (
+    f"SELECT partition, \"offset\", date, area_id, order_id, amount, order_time "
+    f"FROM ({VALID_ORDERS_SQL}) o")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.text import utc_timestamp_from_text
 from shopstream.operators.sales import area_sales, with_day_area
+from shopstream.plans.messages import VALID_ORDERS_SQL
 from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.messages import parse_order_messages
@@ -140,28 +141,27 @@ def stream_area_sales_watermarked(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # DuckDB SQL for the final results of the sales streams.
-def _sales_sql():
-    from shopstream.plans.messages import VALID_ORDERS_SQL as orders
-    running = f"""
+STREAM_AREA_RUNNING_SALES_SQL = f"""
 SELECT date, area_id, date || '_' || area_id AS day_area, CAST(sum(amount) AS BIGINT) AS total
-FROM ({orders}) o GROUP BY date, area_id
+FROM ({VALID_ORDERS_SQL}) o GROUP BY date, area_id
 """
 
-    def windows(epoch_expr: str, where: str) -> str:
-        return f"""
+
+def _window_sales_sql(epoch_expr: str, where: str) -> str:
+    """Windows [s, s + 10) with s a multiple of 2 covering each order's second."""
+    return f"""
 SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, date, area_id,
        CAST(sum(amount) AS BIGINT) AS total
 FROM (SELECT *, CAST(floor({epoch_expr} / 2) * 2 AS BIGINT) - 2 * k AS s
-      FROM ({orders}) o, range(0, 5) r(k) WHERE {where}) w
+      FROM ({VALID_ORDERS_SQL}) o, range(0, 5) r(k) WHERE {where}) w
 GROUP BY 1, 2, 3, 4
 """
-    exact = ("regexp_full_match(order_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} "
-             "[0-9]{2}:[0-9]{2}:[0-9]{2}') "
-             "AND try_strptime(order_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL")
-    order_epoch = ("epoch(CAST(try_strptime(order_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP))")
-    return (running, windows(order_epoch, exact),
-            windows('epoch("timestamp")', "true"))
 
 
-(STREAM_AREA_RUNNING_SALES_SQL, STREAM_AREA_WINDOW_SALES_SQL,
- STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL) = _sales_sql()
+_EXACT_ORDER_TIME = ("regexp_full_match(order_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} "
+                     "[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                     "AND try_strptime(order_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL")
+_ORDER_EPOCH = "epoch(CAST(try_strptime(order_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP))"
+
+STREAM_AREA_WINDOW_SALES_SQL = _window_sales_sql(_ORDER_EPOCH, _EXACT_ORDER_TIME)
+STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL = _window_sales_sql('epoch("timestamp")', "true")

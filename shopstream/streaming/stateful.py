@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopstream.functions.text import day_area_key
+from shopstream.plans.messages import VALID_ORDERS_SQL
 from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.messages import parse_order_messages
@@ -102,9 +103,8 @@ def stream_area_seeded_total_job(spark: SparkSession, data_dir: str) -> DataFram
     return appended_rows(spark, f"{base}/out", SEEDED_TOTAL_SCHEMA)
 
 
-def _seeded_total_sql():
-    from shopstream.plans.messages import VALID_ORDERS_SQL
-    return f"""
+# DuckDB SQL: running total per message, from the seed.
+STREAM_AREA_SEEDED_TOTAL_SQL = f"""
 SELECT o.partition, o."offset", o.day_area,
        CAST(coalesce(s.total, 0) + sum(o.amount) OVER (
               PARTITION BY o.day_area ORDER BY o."timestamp", o.partition, o."offset"
@@ -112,7 +112,3 @@ SELECT o.partition, o."offset", o.day_area,
 FROM (SELECT *, date || '_' || area_id AS day_area FROM ({VALID_ORDERS_SQL}) v) o
 LEFT JOIN area_seed s ON s.key = o.day_area
 """
-
-
-# DuckDB SQL: running total per message, from the seed.
-STREAM_AREA_SEEDED_TOTAL_SQL = _seeded_total_sql()

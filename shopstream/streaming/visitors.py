@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.traffic import APPROX_RSD
+from shopstream.plans.messages import VALID_CLICKS_SQL
 from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.messages import parse_click_messages
@@ -139,18 +140,14 @@ def stream_latest_batch_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL for the final results of the exact visitor streams.
-def _visitor_sql():
-    from shopstream.plans.messages import VALID_CLICKS_SQL as clicks
-    daily = f"SELECT date, count(DISTINCT guid) AS uv FROM ({clicks}) c GROUP BY date"
-    latest = f"""
+STREAM_DAILY_UV_SQL = (
+    f"SELECT date, count(DISTINCT guid) AS uv FROM ({VALID_CLICKS_SQL}) c GROUP BY date")
+
+STREAM_LATEST_BATCH_UV_SQL = f"""
 WITH b AS (SELECT date, guid,
                   to_timestamp(CAST(floor(epoch(arrival) / 2) * 2 AS BIGINT)) AS batch_time
-           FROM ({clicks}) c),
+           FROM ({VALID_CLICKS_SQL}) c),
 last AS (SELECT date, max(batch_time) AS batch_time FROM b GROUP BY date)
 SELECT b.date, b.batch_time, count(DISTINCT b.guid) AS uv
 FROM b JOIN last USING (date, batch_time) GROUP BY b.date, b.batch_time
 """
-    return daily, latest
-
-
-STREAM_DAILY_UV_SQL, STREAM_LATEST_BATCH_UV_SQL = _visitor_sql()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.words import tokens
+from shopstream.plans.messages import WORD_TOKENS_SQL
 from shopstream.schemas import struct
 from shopstream.session import job_dir, table_path
 from shopstream.sources.topics import read_topic_stream
@@ -48,15 +49,10 @@ def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{base}/out", WORD_COUNT_SCHEMA, ["batch_time", "word"])
 
 
-def _word_count_sql():
-    from shopstream.plans.messages import WORD_TOKENS_SQL
-    return f"""
+# DuckDB SQL for the per-batch word counts.
+STREAM_WORD_COUNT_SQL = f"""
 SELECT to_timestamp(CAST(floor(epoch(w."timestamp") / 2) * 2 AS BIGINT)) AS batch_time,
        t.word, count(*) AS count
 FROM ({WORD_TOKENS_SQL}) t JOIN word_feed w USING (partition, "offset")
 GROUP BY 1, 2
 """
-
-
-# DuckDB SQL for the per-batch word counts.
-STREAM_WORD_COUNT_SQL = _word_count_sql()

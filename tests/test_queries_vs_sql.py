@@ -52,6 +52,10 @@ CASES = {
     "stream_daily_uv_job": (visitors.stream_daily_uv_job, visitors.STREAM_DAILY_UV_SQL),
     "stream_latest_batch_uv_job": (visitors.stream_latest_batch_uv_job,
                                    visitors.STREAM_LATEST_BATCH_UV_SQL),
+    "daily_visit_report_landed": (landing.daily_visit_report_landed,
+                                  reports.DAILY_VISIT_REPORT_SQL),
+    "track_reject_summary": (messages.track_reject_summary, messages.TRACK_REJECT_SUMMARY_SQL),
+    "label_traffic_report": (joins.label_traffic_report, joins.LABEL_TRAFFIC_REPORT_SQL),
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.messages import encode_message
+from shopstream.operators.projection import project_once
 from shopstream.functions.text import day_key, is_int32_text, split_fields
 
 # Click message: 'time,guid,url'.  Order message: 'area_id,order_id,amount,order_time'.
@@ -25,33 +26,34 @@ REASON_BAD_AMOUNT = "bad_amount"
 REASON_BAD_TIME = "bad_time"
 
 
-def _click_reason(value):
-    p = split_fields(value, ",")
+def _click_reason(value, p):
     return (F.when(value.isNull(), F.lit(REASON_NULL))
             .when(F.size(p) != CLICK_FIELDS, F.lit(REASON_FIELD_COUNT))
             .when(F.length(F.get(p, 0)) < MIN_TIME_CHARS, F.lit(REASON_BAD_TIME)))
 
 
-def _order_reason(value):
-    p = split_fields(value, ",")
+def _order_reason(value, p):
     return (F.when(value.isNull(), F.lit(REASON_NULL))
             .when(F.size(p) < ORDER_MIN_FIELDS, F.lit(REASON_FIELD_COUNT))
             .when(~is_int32_text(F.get(p, 2)), F.lit(REASON_BAD_AMOUNT))
             .when(F.length(F.get(p, 3)) < MIN_TIME_CHARS, F.lit(REASON_BAD_TIME)))
 
 
+def _split_once(feed: DataFrame) -> DataFrame:
+    """The feed's columns plus ``_p``, the value's pieces, split once per message."""
+    return project_once(feed, feed.columns, _p=split_fields("value", ","))
+
+
 def with_click_fields(feed: DataFrame) -> DataFrame:
     """Add ``_reason`` (NULL when valid) and click fields event_time, date, guid, url."""
-    value = F.col("value")
-    p = split_fields(value, ",")
-    return (feed
-            .withColumn("_reason", _click_reason(value))
-            .withColumn("_p", p)
-            .withColumn("event_time", F.get(F.col("_p"), 0))
-            .withColumn("date", day_key(F.get(F.col("_p"), 0)))
-            .withColumn("guid", F.get(F.col("_p"), 1))
-            .withColumn("url", F.get(F.col("_p"), 2))
-            .drop("_p"))
+    p = F.col("_p")
+    return (_split_once(feed)
+            .select(*feed.columns,
+                    _click_reason(F.col("value"), p).alias("_reason"),
+                    F.get(p, 0).alias("event_time"),
+                    day_key(F.get(p, 0)).alias("date"),
+                    F.get(p, 1).alias("guid"),
+                    F.get(p, 2).alias("url")))
 
 
 def parse_click_messages(feed: DataFrame) -> DataFrame:
@@ -64,23 +66,23 @@ def parse_click_messages(feed: DataFrame) -> DataFrame:
 
 def click_message_rejects(feed: DataFrame) -> DataFrame:
     """Click messages without the 'time,guid,url' shape: partition, offset, value, reason."""
-    return (feed.select("partition", "offset", "value",
-                        _click_reason(F.col("value")).alias("reason"))
+    return (_split_once(feed)
+            .select("partition", "offset", "value",
+                    _click_reason(F.col("value"), F.col("_p")).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def with_order_fields(feed: DataFrame) -> DataFrame:
     """Add ``_reason`` (NULL when valid) and order fields."""
-    value = F.col("value")
-    return (feed
-            .withColumn("_reason", _order_reason(value))
-            .withColumn("_p", split_fields(value, ","))
-            .withColumn("area_id", F.get(F.col("_p"), 0))
-            .withColumn("order_id", F.get(F.col("_p"), 1))
-            .withColumn("amount", F.get(F.col("_p"), 2).try_cast("bigint"))
-            .withColumn("order_time", F.get(F.col("_p"), 3))
-            .withColumn("date", day_key(F.get(F.col("_p"), 3)))
-            .drop("_p"))
+    p = F.col("_p")
+    return (_split_once(feed)
+            .select(*feed.columns,
+                    _order_reason(F.col("value"), p).alias("_reason"),
+                    F.get(p, 0).alias("area_id"),
+                    F.get(p, 1).alias("order_id"),
+                    F.get(p, 2).try_cast("bigint").alias("amount"),
+                    F.get(p, 3).alias("order_time"),
+                    day_key(F.get(p, 3)).alias("date")))
 
 
 def parse_order_messages(feed: DataFrame) -> DataFrame:
@@ -98,8 +100,9 @@ def parse_order_messages(feed: DataFrame) -> DataFrame:
 
 def order_message_rejects(feed: DataFrame) -> DataFrame:
     """Order messages that cannot be read, with the first failing rule as reason."""
-    return (feed.select("partition", "offset", "value",
-                        _order_reason(F.col("value")).alias("reason"))
+    return (_split_once(feed)
+            .select("partition", "offset", "value",
+                    _order_reason(F.col("value"), F.col("_p")).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

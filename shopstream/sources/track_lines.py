@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from shopstream.operators.projection import project_once
+
 # Schema of a log as delivered: the hourly file, the line's position, the line.
 TRACK_LINE_SCHEMA = StructType([
     StructField("log_file", StringType()),
@@ -88,9 +90,8 @@ def parse_track_lines(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT,
     value = F.col("value")
     p = F.col("_p")
     time = F.get(p, layout.tracktime)
-    return (lines
-            .where(value != "")
-            .select(*keep, _pieces(value).alias("_p"))
+    pieces = project_once(lines.where(value != ""), keep, _p=_pieces(value))
+    return (pieces
             .where(_is_valid(p, layout))
             .select(*keep,
                     F.substring(time, 1, 10).alias("date"),
@@ -110,11 +111,11 @@ def track_line_rejects(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT) -
     trailing empty ones, otherwise ``bad_time`` for a short tracktime.
     """
     value = F.col("value")
-    p = _pieces(value)
     trimmed = F.split(F.regexp_replace(value, "\t+\\z", ""), "\t", -1)
-    return (lines
-            .where(value != "")
-            .where(~F.coalesce(_is_valid(p, layout), F.lit(False)))
+    pieces = project_once(lines.where(value != ""), ("log_file", "line_no", "value"),
+                          _p=_pieces(value))
+    return (pieces
+            .where(~F.coalesce(_is_valid(F.col("_p"), layout), F.lit(False)))
             .select("log_file", "line_no", "value",
                     F.when(F.size(trimmed) < layout.min_fields, F.lit(REASON_TOO_FEW_FIELDS))
                      .otherwise(F.lit(REASON_BAD_TIME)).alias("reason")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
@@ -12,3 +13,9 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     ``n`` rows.
     """
     return df.limit(n)
+
+
+def console_preview(stream: DataFrame, n: int = 10) -> DataStreamWriter:
+    """A writer printing the first ``n`` rows of every micro-batch to the console."""
+    return (stream.writeStream.format("console").option("numRows", str(n))
+            .option("truncate", "false"))

@@ -67,13 +67,21 @@ def approx_pv_uv(page_views: DataFrame, keys: Sequence[str] = ("date",),
         F.count(F.lit(1)).alias("pv"))
 
 
+def filter_url_like(page_views: DataFrame, pattern: str = "%sale%") -> DataFrame:
+    """Rows whose URL matches a SQL ``LIKE`` pattern, case-sensitively.
+
+    A ``%text%`` pattern becomes a plain substring test, which is cheap
+    enough to run before any regular expression.
+    """
+    return page_views.where(F.col("url").like(pattern))
+
+
 def campaign_views(page_views: DataFrame) -> DataFrame:
     """Page views of URLs containing 'sale' (case-sensitive), with their campaign.
 
     URLs with 'sale' but no campaign segment keep a NULL campaign.
     """
-    return (page_views.where(F.col("url").contains("sale"))
-            .withColumn("campaign", campaign_name("url")))
+    return filter_url_like(page_views, "%sale%").withColumn("campaign", campaign_name("url"))
 
 
 def campaign_traffic(page_views: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:

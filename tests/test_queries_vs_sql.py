@@ -1,4 +1,4 @@
-"""Each query's result equals its DuckDB reference SQL on two data sets:
+"""Each query's result equals the same result stated in DuckDB SQL, on two data sets:
 the smallest scale and a copy with nulls, repeated rows and repeated keys."""
 
 import pytest

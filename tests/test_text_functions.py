@@ -11,7 +11,7 @@ from shopstream.functions import (campaign_name, encode_message, is_int32_text,
 
 
 def java_split(s: str, sep: str) -> list[str]:
-    """Brute-force reference: split keeping empties, then drop trailing empty pieces."""
+    """Brute-force split keeping empties, then drop trailing empty pieces."""
     if s == "":
         return [""]
     parts = s.split(sep)
@@ -77,3 +77,9 @@ def test_time_labels(spark):
 def test_encode_keeps_positions(spark):
     df = spark.createDataFrame([("t", None, "u")], "a string, b string, c string")
     assert df.select(encode_message(["a", "b", "c"]).alias("m")).first().m == "t,,u"
+
+
+def test_url_like_filter_is_case_sensitive(spark):
+    from shopstream.operators.traffic import filter_url_like
+    df = spark.createDataFrame([("/sale/a",), ("/SALE/a",), ("/wholesale",), ("",)], "url string")
+    assert sorted(r.url for r in filter_url_like(df).collect()) == ["/sale/a", "/wholesale"]

@@ -9,7 +9,7 @@ from shopstream.operators import joins
 from shopstream.operators.preview import preview
 from shopstream.operators.traffic import daily_pv_uv
 from shopstream.plans.reports import track_clicks
-from shopstream.session import job_dir, source_tag, table_path
+from shopstream.session import run_dir, run_name, table_path
 
 # The seven literal users of the small-table join: (uid, label).
 LITERAL_USERS = [("1", "1str"), ("2", "2str"), ("3", "3str"), ("4", "4str"),
@@ -30,11 +30,12 @@ def click_user_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_user_join_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-to-user join against clicks stored once in 10 uid buckets.
 
-    The stored table (``clicks_by_uid_<tag>``) stays in the catalog for
+    The stored table (``clicks_by_uid_<run>``) stays in the catalog for
     further joins on uid.
     """
-    table = f"clicks_by_uid_{source_tag(data_dir)}"
-    path = f"{job_dir(spark, 'clicks_by_uid', data_dir)}/table"
+    base = run_dir(spark, "clicks_by_uid", data_dir)
+    table = f"clicks_by_uid_{run_name(base)}"
+    path = f"{base}/table"
     joins.store_clicks_bucketed(track_clicks(spark, data_dir), table, path, CLICK_BUCKETS)
     return joins.join_bucketed_clicks(spark, table, _users(spark, data_dir))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.traffic import daily_visit_stats
-from shopstream.session import job_dir, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources.track_lines import (
     parse_track_lines, read_track_lines, track_line_rejects)
 
@@ -55,7 +55,7 @@ def read_landed_clicks(spark: SparkSession, clicks_path: str) -> DataFrame:
 
 def track_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land ``track_lines`` and return the landed click table."""
-    base = job_dir(spark, "track_log_landing", data_dir)
+    base = run_dir(spark, "track_log_landing", data_dir)
     lines = read_track_lines(spark, table_path(data_dir, "track_lines"))
     land_track_lines(lines, f"{base}/clicks", f"{base}/rejects")
     return read_landed_clicks(spark, f"{base}/clicks")

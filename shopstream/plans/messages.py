@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.time_labels import time_labels
 from shopstream.operators import sales, words
 from shopstream.plans.landing import TRACK_LINE_REJECTS_SQL
-from shopstream.session import job_dir, session_time_zone, table_path
+from shopstream.session import run_dir, session_time_zone, table_path
 from shopstream.sources import messages as msg
 from shopstream.sources.track_lines import read_track_lines, track_line_rejects
 from shopstream.sources.topics import (CLICK_TOPIC, ORDER_TOPIC, publish_messages,
@@ -60,7 +60,7 @@ def click_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     messages are returned.
     """
     track_log = read_track_log(spark, table_path(data_dir, "track_log"))
-    folder = f"{job_dir(spark, 'published', data_dir)}/topics"
+    folder = f"{run_dir(spark, 'published', data_dir)}/topics"
     publish_messages(msg.click_messages_from_log(track_log), CLICK_TOPIC, folder=folder)
     return published_messages(spark, folder, CLICK_TOPIC)
 
@@ -68,7 +68,7 @@ def click_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish valid orders in canonical form with a full order time."""
     orders = msg.parse_order_messages(_feed(spark, data_dir, "order_feed"))
-    folder = f"{job_dir(spark, 'published', data_dir)}/topics"
+    folder = f"{run_dir(spark, 'published', data_dir)}/topics"
     publish_messages(msg.canonical_order_messages(orders), ORDER_TOPIC, folder=folder)
     return published_messages(spark, folder, ORDER_TOPIC)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import traffic
-from shopstream.session import job_dir, source_tag, table_path
+from shopstream.session import run_dir, run_name, table_path
 from shopstream.sources.warehouse import read_track_log, warehouse_page_views
 
 REPORT_COLUMNS = ["date", "uv", "pv", "second_num", "visits"]
@@ -60,11 +60,19 @@ def create_report_table(spark: SparkSession, table: str, path: str,
                         history: DataFrame | None = None) -> None:
     """Create ``table`` partitioned by date at ``path`` if absent.
 
-    A newly created, empty table is initialised from ``history`` (rows with
-    date, uv, pv, second_num, visits), e.g. the report table it replaces.
+    A table over a location that already holds report files picks up their
+    partitions; a new, empty table is initialised from ``history`` (rows
+    with date, uv, pv, second_num, visits), e.g. the report table it
+    replaces.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({REPORT_TABLE_DDL}) "
               f"USING parquet PARTITIONED BY (date) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception as err:
+        # A new location does not exist until the first write: nothing to recover.
+        if "does not exist" not in str(err):
+            raise
     if history is not None and spark.table(table).limit(1).count() == 0:
         (history.select("uv", "pv", "second_num", "visits", "date")
          .write.insertInto(table))
@@ -87,8 +95,9 @@ def load_daily_report(spark: SparkSession, table: str, track_log: DataFrame,
 
 def daily_visit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load 2026-03-01 from hour 18 into the report table; return the whole table."""
-    table = f"daily_visit_{source_tag(data_dir)}"
-    path = f"{job_dir(spark, 'daily_visit', data_dir)}/table"
+    base = run_dir(spark, "daily_visit", data_dir)
+    table = f"daily_visit_{run_name(base)}"
+    path = f"{base}/table"
     history = spark.read.parquet(table_path(data_dir, "visit_history"))
     create_report_table(spark, table, path, history)
     track_log = _track_log(spark, data_dir, ds=LOAD_DATE, hour=LOAD_HOUR)

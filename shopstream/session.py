@@ -8,9 +8,11 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -88,6 +90,22 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_dir(spark)}/{job}/{tag}"
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a job: its checkpoints, sinks and tables.
+
+    Separate runs never share state, so a run cannot resume a checkpoint or
+    read a table left behind by an earlier run (or an earlier version of the
+    job).  Jobs that must resume take a stable folder from their caller.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job_dir(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_name(folder: str) -> str:
+    """Catalog-safe suffix naming the run that owns ``folder``."""
+    return folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

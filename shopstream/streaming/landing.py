@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.plans.messages import VALID_CLICKS_SQL, VALID_ORDERS_SQL
 from shopstream.schemas import struct
-from shopstream.session import job_dir, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources import messages as msg
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import appended_rows, run_to_completion, split_sink
@@ -47,14 +47,14 @@ def start_order_landing(feed: DataFrame, base: str, trigger: dict | None = None)
 
 def stream_click_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``click_feed`` through the landing stream; return the click table."""
-    base = job_dir(spark, "stream_click_landing", data_dir)
+    base = run_dir(spark, "stream_click_landing", data_dir)
     start_click_landing(read_topic_stream(spark, table_path(data_dir, "click_feed")), base)
     return appended_rows(spark, f"{base}/clicks", CLICK_TABLE_SCHEMA)
 
 
 def stream_order_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``order_feed`` through the landing stream; return the order table."""
-    base = job_dir(spark, "stream_order_landing", data_dir)
+    base = run_dir(spark, "stream_order_landing", data_dir)
     start_order_landing(read_topic_stream(spark, table_path(data_dir, "order_feed")), base)
     return appended_rows(spark, f"{base}/orders", ORDER_TABLE_SCHEMA)
 

@@ -15,7 +15,7 @@ from shopstream.functions.text import utc_timestamp_from_text
 from shopstream.operators.sales import area_sales, with_day_area
 from shopstream.plans.messages import VALID_ORDERS_SQL
 from shopstream.schemas import struct
-from shopstream.session import job_dir, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_order_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import (batch_table_sink, last_complete_result,
@@ -54,7 +54,7 @@ def start_running_sales(orders: DataFrame, base: str, trigger: dict | None = Non
 
 def stream_area_running_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``order_feed``; return the running totals after all messages."""
-    base = job_dir(spark, "stream_area_running_sales_job", data_dir)
+    base = run_dir(spark, "stream_area_running_sales_job", data_dir)
     start_running_sales(_orders(spark, data_dir), base)
     return last_complete_result(spark, f"{base}/out", RUNNING_SALES_SCHEMA)
 
@@ -94,7 +94,7 @@ def _window_result(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_area_window_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 10 s / 2 s sales per day and area on order time (exact times only)."""
-    base = job_dir(spark, "stream_area_window_sales_job", data_dir)
+    base = run_dir(spark, "stream_area_window_sales_job", data_dir)
     orders = _orders(spark, data_dir).withColumn(
         "order_ts", utc_timestamp_from_text("order_time"))
     start_window_sales(orders, base, "order_ts")
@@ -107,7 +107,7 @@ def stream_area_window_sales_arrival(spark: SparkSession, data_dir: str) -> Data
     Arrival time only grows within a topic partition, so a short watermark
     bounds the state without dropping orders.
     """
-    base = job_dir(spark, "stream_area_window_sales_arrival", data_dir)
+    base = run_dir(spark, "stream_area_window_sales_arrival", data_dir)
     start_window_sales(_orders(spark, data_dir), base, "timestamp", late_after="10 minutes")
     return _window_result(spark, base)
 
@@ -135,7 +135,7 @@ def start_watermarked_sales(orders: DataFrame, base: str, trigger: dict | None =
 
 def stream_area_sales_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``order_feed`` through the watermarked totals; newest total per key."""
-    base = job_dir(spark, "stream_area_sales_watermarked", data_dir)
+    base = run_dir(spark, "stream_area_sales_watermarked", data_dir)
     start_watermarked_sales(_orders(spark, data_dir), base)
     return latest_per_key(spark, f"{base}/out", AREA_SALES_SCHEMA, ["date", "area_id"])
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shopstream.functions.text import day_area_key
 from shopstream.plans.messages import VALID_ORDERS_SQL
 from shopstream.schemas import struct
-from shopstream.session import job_dir, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_order_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import appended_rows, batch_table_sink, run_to_completion
@@ -96,7 +96,7 @@ def start_seeded_totals(orders: DataFrame, seeds: DataFrame, base: str,
 
 def stream_area_seeded_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``order_feed`` seeded from ``area_seed``; one running total per message."""
-    base = job_dir(spark, "stream_area_seeded_total_job", data_dir)
+    base = run_dir(spark, "stream_area_seeded_total_job", data_dir)
     orders = parse_order_messages(read_topic_stream(spark, table_path(data_dir, "order_feed")))
     seeds = spark.read.parquet(table_path(data_dir, "area_seed"))
     start_seeded_totals(orders, seeds, base)

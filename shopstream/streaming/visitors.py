@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.operators.traffic import APPROX_RSD
 from shopstream.plans.messages import VALID_CLICKS_SQL
 from shopstream.schemas import struct
-from shopstream.session import job_dir, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_click_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import batch_table_sink, latest_per_key, run_to_completion
@@ -68,7 +68,7 @@ def run_daily_uv(spark: SparkSession, source: str, base: str,
 
 def stream_daily_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``click_feed``; return exact distinct visitors per day."""
-    base = job_dir(spark, "stream_daily_uv_job", data_dir)
+    base = run_dir(spark, "stream_daily_uv_job", data_dir)
     return run_daily_uv(spark, table_path(data_dir, "click_feed"), base)
 
 
@@ -87,7 +87,7 @@ def start_daily_uv_watermarked(clicks: DataFrame, base: str, trigger: dict | Non
 
 def stream_daily_uv_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``click_feed`` through the watermarked daily visitor stream."""
-    base = job_dir(spark, "stream_daily_uv_watermarked", data_dir)
+    base = run_dir(spark, "stream_daily_uv_watermarked", data_dir)
     start_daily_uv_watermarked(_clicks(spark, table_path(data_dir, "click_feed")), base)
     return daily_uv_result(spark, base)
 
@@ -104,7 +104,7 @@ def start_approx_daily_uv(clicks: DataFrame, base: str, trigger: dict | None = N
 
 def approx_stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``click_feed``; return the estimated visitors per day."""
-    base = job_dir(spark, "approx_stream_daily_uv", data_dir)
+    base = run_dir(spark, "approx_stream_daily_uv", data_dir)
     start_approx_daily_uv(_clicks(spark, table_path(data_dir, "click_feed")), base)
     return latest_per_key(spark, f"{base}/out", APPROX_UV_SCHEMA, ["date"])
 
@@ -130,7 +130,7 @@ def start_latest_batch_uv(clicks: DataFrame, base: str, trigger: dict | None = N
 
 def stream_latest_batch_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the visitors of the latest 2-second batch that had that date."""
-    base = job_dir(spark, "stream_latest_batch_uv_job", data_dir)
+    base = run_dir(spark, "stream_latest_batch_uv_job", data_dir)
     start_latest_batch_uv(_clicks(spark, table_path(data_dir, "click_feed")), base)
     per_batch = latest_per_key(spark, f"{base}/out", LATEST_BATCH_UV_SCHEMA,
                                ["date", "batch_time"])

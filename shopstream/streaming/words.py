@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.operators.words import tokens
 from shopstream.plans.messages import WORD_TOKENS_SQL
 from shopstream.schemas import struct
-from shopstream.session import job_dir, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.sinks import batch_table_sink, latest_per_key, run_to_completion
 
@@ -44,7 +44,7 @@ def start_batch_word_count(feed: DataFrame, base: str, trigger: dict | None = No
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``word_feed``; return the word counts of every 2-second batch."""
-    base = job_dir(spark, "stream_word_count_job", data_dir)
+    base = run_dir(spark, "stream_word_count_job", data_dir)
     start_batch_word_count(read_topic_stream(spark, table_path(data_dir, "word_feed")), base)
     return latest_per_key(spark, f"{base}/out", WORD_COUNT_SCHEMA, ["batch_time", "word"])
 

@@ -1,10 +1,14 @@
 """Laws between reports, estimate accuracy, idempotent reruns and plan shape."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopstream.plans import joins, landing, reports, warehouse
 from shopstream.streaming import sales, visitors
+from shopstream.sources.track_lines import read_track_lines, track_line_rejects
+from shopstream.sources.warehouse import read_track_log
 from tests.compare import duck
 
 
@@ -64,17 +68,35 @@ def test_stream_estimates_and_watermarked_streams(spark, data_root):
 
 
 def test_landing_rerun_replaces_output(spark, tiny):
-    first = landing.track_log_landing(spark, tiny).count()
-    second = landing.track_log_landing(spark, tiny)
+    folder = tempfile.mkdtemp(prefix="landing-")
+    lines = read_track_lines(spark, f"{tiny}/track_lines.parquet")
+    landing.land_track_lines(lines, f"{folder}/clicks", f"{folder}/rejects")
+    first = landing.read_landed_clicks(spark, f"{folder}/clicks").count()
+    landing.land_track_lines(lines, f"{folder}/clicks", f"{folder}/rejects")
+    second = landing.read_landed_clicks(spark, f"{folder}/clicks")
     assert second.count() == first
     assert second.select("log_file", "line_no").distinct().count() == first
+    assert spark.read.parquet(f"{folder}/rejects").count() == (
+        track_line_rejects(lines).count())
 
 
 def test_daily_load_rerun_is_idempotent(spark, tiny):
-    a = sorted(tuple(r) for r in warehouse.daily_visit_load(spark, tiny).collect())
-    b = sorted(tuple(r) for r in warehouse.daily_visit_load(spark, tiny).collect())
-    assert a == b
-    assert len({r[0] for r in a}) == len(a)
+    folder = tempfile.mkdtemp(prefix="report-")
+    history = spark.read.parquet(f"{tiny}/visit_history.parquet")
+    log = read_track_log(spark, f"{tiny}/track_log.parquet", ds="2026-03-01", hour="18")
+    results = []
+    for attempt, table in enumerate(["report_a", "report_a", "report_b"]):
+        # The third load registers the same location under a new name, as a
+        # new session would: existing days are recovered, not re-seeded.
+        warehouse.create_report_table(spark, table, folder, history)
+        warehouse.load_daily_report(spark, table, log, "2026-03-01", "18")
+        results.append(sorted(tuple(r) for r in
+                              spark.table(table).select(*warehouse.REPORT_COLUMNS).collect()))
+    assert results[0] == results[1] == results[2]
+    assert len({r[0] for r in results[0]}) == len(results[0])
+    others = sorted(tuple(r) for r in history.where(F.col("date") != "2026-03-01")
+                    .select(*warehouse.REPORT_COLUMNS).collect())
+    assert [r for r in results[0] if r[0] != "2026-03-01"] == others
 
 
 def _plan(df) -> str:
@@ -103,7 +125,6 @@ def test_scan_reads_only_needed_columns(spark, tiny):
 
 
 def test_daily_load_reads_one_partition(spark, tiny):
-    from shopstream.sources.warehouse import read_track_log
     df = read_track_log(spark, f"{tiny}/track_log.parquet", ds="2026-03-01", hour="18")
     plan = _plan(df)
     assert "EqualTo(ds,2026-03-01)" in plan and "EqualTo(hour,18)" in plan

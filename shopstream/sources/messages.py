@@ -56,9 +56,23 @@ def with_click_fields(feed: DataFrame) -> DataFrame:
                     F.get(p, 2).alias("url")))
 
 
-def parse_click_messages(feed: DataFrame) -> DataFrame:
-    """Valid click messages: partition, offset, arrival, event_time, date, guid, url."""
-    return (with_click_fields(feed)
+def _fail_on_reject(df: DataFrame, strict: bool, what: str) -> DataFrame:
+    """With ``strict``, a rejected message fails the job, naming its reason."""
+    if not strict:
+        return df
+    message = F.concat(F.lit(f"unreadable {what} message: "), F.col("_reason"))
+    # A CASE keeps the check from being merged away with the validity filter.
+    return df.where(F.when(F.col("_reason").isNotNull(), F.raise_error(message))
+                    .otherwise(F.lit(True)))
+
+
+def parse_click_messages(feed: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid click messages: partition, offset, arrival, event_time, date, guid, url.
+
+    Invalid messages are left out (see ``click_message_rejects``); with
+    ``strict=True`` the first one fails the job instead.
+    """
+    return (_fail_on_reject(with_click_fields(feed), strict, "click")
             .where(F.col("_reason").isNull())
             .select("partition", "offset", F.col("timestamp").alias("arrival"),
                     "event_time", "date", "guid", "url"))
@@ -85,14 +99,16 @@ def with_order_fields(feed: DataFrame) -> DataFrame:
                     day_key(F.get(p, 3)).alias("date")))
 
 
-def parse_order_messages(feed: DataFrame) -> DataFrame:
+def parse_order_messages(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Valid order messages with typed amounts.
 
     Columns: partition, offset, timestamp, date, area_id, order_id, amount, order_time.
     Area and order ids are kept as written; order ids repeat and are not
-    deduplicated.
+    deduplicated.  Invalid messages are left out (see
+    ``order_message_rejects``); with ``strict=True`` the first one fails the
+    job instead.
     """
-    return (with_order_fields(feed)
+    return (_fail_on_reject(with_order_fields(feed), strict, "order")
             .where(F.col("_reason").isNull())
             .select("partition", "offset", "timestamp", "date", "area_id", "order_id",
                     "amount", "order_time"))

@@ -80,17 +80,24 @@ def _is_valid(pieces: Column, layout: TrackLayout) -> Column:
 
 
 def parse_track_lines(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT,
-                      keep: tuple[str, ...] = ()) -> DataFrame:
+                      keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Valid lines as click rows: ``keep`` columns, then date, hour, tracktime,
     url, guid, sessionid, uid.
 
     ``hour`` is characters 12-13 of tracktime, or ``''`` when it is shorter
     than 13 characters; ``uid`` is ``''`` when the line ends before it.
+    Malformed lines are left out (see ``track_line_rejects``); with
+    ``strict=True`` the first one fails the job instead.
     """
     value = F.col("value")
     p = F.col("_p")
     time = F.get(p, layout.tracktime)
     pieces = project_once(lines.where(value != ""), keep, _p=_pieces(value))
+    if strict:
+        # A CASE keeps the check from being merged away with the validity filter.
+        bad = ~F.coalesce(_is_valid(p, layout), F.lit(False))
+        pieces = pieces.where(F.when(bad, F.raise_error(F.lit("malformed track-log line")))
+                              .otherwise(F.lit(True)))
     return (pieces
             .where(_is_valid(p, layout))
             .select(*keep,

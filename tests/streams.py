@@ -41,3 +41,23 @@ def deliver(batches: list[list[str | None]], topic: str = "t", step_seconds: int
 
 def run_dir() -> str:
     return tempfile.mkdtemp(prefix="job-")
+
+
+def deliver_table(path: str, parts: int) -> str:
+    """Copy a topic table into ``parts`` files cut at arrival-time boundaries,
+    delivered in arrival order.  Returns the folder."""
+    table = pq.read_table(path).sort_by([("timestamp", "ascending")])
+    folder = tempfile.mkdtemp(prefix="topic-")
+    n = table.num_rows
+    ts = table.column("timestamp").to_pylist()
+    start = 0
+    for i in range(parts):
+        end = n if i == parts - 1 else max(start, (n * (i + 1)) // parts)
+        while 0 < end < n and ts[end] == ts[end - 1]:
+            end += 1  # keep equal arrival times in one delivery
+        file = os.path.join(folder, f"part-{i:04d}.parquet")
+        pq.write_table(table.slice(start, end - start), file)
+        stamp = 1_000_000_000 + i * 10
+        os.utime(file, (stamp, stamp))
+        start = end
+    return folder

@@ -103,3 +103,57 @@ def test_sliding_windows_on_order_time(spark):
     expected = [("1", 2, 15)] + [("1", s, 35) for s in (4, 6, 8, 10)] + [("1", 12, 20)]
     expected += [("2", s, 7) for s in (2, 4, 6, 8, 10)]
     assert got == sorted(expected) and len(rows) == 11
+
+
+def test_results_do_not_depend_on_batching(spark, tiny):
+    """Real topics delivered in four arrival-ordered parts, one per trigger,
+    end with the same results as the single-batch replays."""
+    from tests.compare import assert_same_rows, duck
+    from tests.streams import deliver_table
+    con = duck(tiny)
+    clicks_dir = deliver_table(f"{tiny}/click_feed.parquet", 4)
+    orders_dir = deliver_table(f"{tiny}/order_feed.parquet", 4)
+    words_dir = deliver_table(f"{tiny}/word_feed.parquet", 4)
+
+    def clicks():
+        return parse_click_messages(read_topic_stream(spark, clicks_dir, max_files_per_trigger=1))
+
+    def orders():
+        return orders_stream(spark, orders_dir)
+
+    base = run_dir()
+    visitors.start_daily_uv(clicks(), base)
+    assert len(read_batches(spark, f"{base}/out", visitors.DAILY_UV_SCHEMA)
+               .select("batch_id").distinct().collect()) >= 4
+    assert_same_rows(visitors.daily_uv_result(spark, base), con, visitors.STREAM_DAILY_UV_SQL)
+
+    base = run_dir()
+    visitors.start_latest_batch_uv(clicks(), base)
+    latest = visitors.latest_per_key(spark, f"{base}/out", visitors.LATEST_BATCH_UV_SCHEMA,
+                                     ["date", "batch_time"])
+    newest = latest.groupBy("date").agg(F.max_by(F.struct("batch_time", "uv"), "batch_time")
+                                        .alias("b")).select("date", "b.batch_time", "b.uv")
+    assert_same_rows(newest, con, visitors.STREAM_LATEST_BATCH_UV_SQL)
+
+    base = run_dir()
+    sales.start_running_sales(orders(), base)
+    assert_same_rows(sales.last_complete_result(spark, f"{base}/out", sales.RUNNING_SALES_SCHEMA),
+                     con, sales.STREAM_AREA_RUNNING_SALES_SQL)
+
+    base = run_dir()
+    sales.start_window_sales(orders(), base, "timestamp", late_after="10 minutes")
+    assert_same_rows(sales._window_result(spark, base), con,
+                     sales.STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL)
+
+    base = run_dir()
+    seeds = spark.read.parquet(f"{tiny}/area_seed.parquet")
+    stateful.start_seeded_totals(orders(), seeds, base)
+    assert_same_rows(read_batches(spark, f"{base}/out", stateful.SEEDED_TOTAL_SCHEMA)
+                     .drop("batch_id"), con, stateful.STREAM_AREA_SEEDED_TOTAL_SQL)
+
+    base = run_dir()
+    words.start_batch_word_count(read_topic_stream(spark, words_dir, max_files_per_trigger=1),
+                                 base)
+    assert_same_rows(words.latest_per_key(spark, f"{base}/out", words.WORD_COUNT_SCHEMA,
+                                          ["batch_time", "word"]),
+                     con, words.STREAM_WORD_COUNT_SQL)

@@ -38,6 +38,16 @@ def daily_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_pv_uv(track_page_views(spark, data_dir))
 
 
+def hourly_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors and page views per event day and hour of the raw log.
+
+    The hour is characters 12-13 of the event time (``''`` for a date-only
+    time); compare with the warehouse report, which keys on load time.
+    """
+    return traffic.daily_pv_uv(track_page_views(spark, data_dir), ("date", "hour")).select(
+        "date", "hour", "uv", "pv")
+
+
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day and session id: owning visitor and page views."""
     return (traffic.session_rollup(track_page_views(spark, data_dir))
@@ -100,6 +110,11 @@ SELECT date, count(DISTINCT guid) AS uv, count(*) AS pv
 FROM ({TRACK_CLICKS_SQL}) c WHERE url <> '' GROUP BY date
 """
 
+HOURLY_TRAFFIC_REPORT_SQL = f"""
+SELECT date, hour, count(DISTINCT guid) AS uv, count(*) AS pv
+FROM ({TRACK_CLICKS_SQL}) c WHERE url <> '' GROUP BY date, hour
+"""
+
 SESSION_ROLLUP_SQL = f"""
 SELECT date, sessionid, max(guid) AS guid, count(*) AS pv
 FROM ({TRACK_CLICKS_SQL}) c WHERE url <> '' GROUP BY date, sessionid

@@ -56,6 +56,7 @@ CASES = {
                                   reports.DAILY_VISIT_REPORT_SQL),
     "track_reject_summary": (messages.track_reject_summary, messages.TRACK_REJECT_SUMMARY_SQL),
     "label_traffic_report": (joins.label_traffic_report, joins.LABEL_TRAFFIC_REPORT_SQL),
+    "hourly_traffic_report": (reports.hourly_traffic_report, reports.HOURLY_TRAFFIC_REPORT_SQL),
 }
 
 

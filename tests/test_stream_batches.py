@@ -157,3 +157,50 @@ def test_results_do_not_depend_on_batching(spark, tiny):
     assert_same_rows(words.latest_per_key(spark, f"{base}/out", words.WORD_COUNT_SCHEMA,
                                           ["batch_time", "word"]),
                      con, words.STREAM_WORD_COUNT_SQL)
+
+
+def test_landing_restart_neither_loses_nor_repeats(spark):
+    from shopstream.streaming import landing
+    folder = deliver([[f"{T},a,u1", "bad", f"{T},b,u2"], [f"{T},c,u3", None]])
+    base = run_dir()
+    first_only = f"{folder}/batch-0000.parquet"
+    landing.start_click_landing(read_topic_stream(spark, first_only), base)
+    landing.start_click_landing(read_topic_stream(spark, folder), base)
+    clicks = landing.appended_rows(spark, f"{base}/clicks", landing.CLICK_TABLE_SCHEMA)
+    rejects = landing.appended_rows(spark, f"{base}/rejects", landing.REJECT_SCHEMA)
+    assert sorted(r.guid for r in clicks.collect()) == ["a", "b", "c"]
+    assert sorted(r.reason for r in rejects.collect()) == ["field_count", "null"]
+
+
+def test_replayed_batch_replaces_its_output(spark):
+    from shopstream.streaming.sinks import appended_rows, batch_table_sink
+    from shopstream.streaming.words import WORD_COUNT_SCHEMA
+    import datetime as dt
+    path = f"{run_dir()}/out"
+    sink = batch_table_sink(path)
+    rows = [(dt.datetime(2026, 3, 1), "a", 1)]
+    df = spark.createDataFrame(rows, WORD_COUNT_SCHEMA)
+    sink(df, 0)
+    sink(df, 0)  # the same batch again, as after a failure
+    sink(spark.createDataFrame([(dt.datetime(2026, 3, 1), "b", 2)], WORD_COUNT_SCHEMA), 1)
+    assert sorted(r.word for r in appended_rows(spark, path, WORD_COUNT_SCHEMA).collect()) == [
+        "a", "b"]
+
+
+def test_watermarked_visitors_ignore_very_late_messages(spark):
+    # Invented clicks: day 10 arrives first, then a click for day 1, nine days late.
+    late = "2016-09-01 10:00:00"
+    fresh = "2016-09-10 10:00:00"
+    folder = deliver([[f"{fresh},a,u", f"{fresh},b,u"], [f"{fresh},c,u"],
+                      [f"{late},z,u", f"{fresh},d,u"]])
+    base = run_dir()
+    clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
+    visitors.start_daily_uv_watermarked(clicks, base)
+    got = {r.date: r.uv for r in visitors.daily_uv_result(spark, base).collect()}
+    assert got == {"2016-09-10": 4}
+
+    base = run_dir()
+    clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
+    visitors.start_daily_uv(clicks, base)
+    exact = {r.date: r.uv for r in visitors.daily_uv_result(spark, base).collect()}
+    assert exact == {"2016-09-10": 4, "2016-09-01": 1}

@@ -104,3 +104,18 @@ def test_missing_uid_and_short_hour(spark):
     df = spark.createDataFrame([("f", 1, value)], "log_file string, line_no bigint, value string")
     row = parse_track_lines(df).first()
     assert (row.uid, row.hour, row.date) == ("", "", "2015-08-28")
+
+
+def test_text_files_parse_like_the_table(spark, tiny):
+    import tempfile
+    from shopstream.sources.track_lines import read_track_lines, read_track_text
+    table = read_track_lines(spark, f"{tiny}/track_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="log-text-")
+    # Lines holding a line break cannot be stored one per text line.
+    plain = table.where(~F.col("value").contains("\n") & ~F.col("value").contains("\r"))
+    plain.select("value").write.mode("overwrite").text(folder)
+    cols = ["date", "hour", "tracktime", "url", "guid", "sessionid", "uid"]
+    from_text = sorted(tuple(r) for r in parse_track_lines(read_track_text(spark, folder))
+                       .select(*cols).collect())
+    from_table = sorted(tuple(r) for r in parse_track_lines(plain).select(*cols).collect())
+    assert from_text == from_table and len(from_table) > 0

@@ -17,9 +17,21 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.campaign import campaign_name
 
-# Relative standard deviation of the distinct-visitor sketches: 1% keeps
-# every estimate well inside 5% of the exact count.
-APPROX_RSD = 0.01
+# Log2 of the number of buckets of the distinct-visitor sketches: 2^14
+# buckets give about 0.8% standard error, keeping every estimate well inside
+# 5% of the exact count, in at most 16 KiB per group.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct values of ``col`` (HyperLogLog sketch).
+
+    Values are prefixed with one character before sketching because the
+    sketch skips empty strings, while an empty value is a value here.  The
+    sketch starts sparse, so small groups stay small and cheap.
+    """
+    return F.hll_sketch_estimate(
+        F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col)), lg_k)).cast("double")
 
 
 def session_rollup(page_views: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:
@@ -56,14 +68,14 @@ def daily_pv_uv(page_views: DataFrame, keys: Sequence[str] = ("date",)) -> DataF
 
 
 def approx_pv_uv(page_views: DataFrame, keys: Sequence[str] = ("date",),
-                 rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ visitor estimate and exact page views per key.
+                 lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog visitor estimate and exact page views per key.
 
-    The sketch is a fixed-size aggregation buffer, merged map-side, so a hot
-    visitor or a huge day costs no more state than a small one.
+    Sketches of bounded size are merged map-side, so a hot visitor or a huge
+    day costs no more memory or shuffle than a small one.
     """
     return page_views.groupBy(*keys).agg(
-        F.approx_count_distinct("guid", rsd).cast("double").alias("uv_estimate"),
+        distinct_estimate("guid", lg_k).alias("uv_estimate"),
         F.count(F.lit(1)).alias("pv"))
 
 
@@ -90,6 +102,6 @@ def campaign_traffic(page_views: DataFrame, keys: Sequence[str] = ("date",)) ->
 
 
 def approx_campaign_traffic(page_views: DataFrame, keys: Sequence[str] = ("date",),
-                            rsd: float = APPROX_RSD) -> DataFrame:
+                            lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated visitors and exact page views per key and campaign."""
-    return approx_pv_uv(campaign_views(page_views), list(keys) + ["campaign"], rsd)
+    return approx_pv_uv(campaign_views(page_views), list(keys) + ["campaign"], lg_k)

@@ -73,7 +73,7 @@ def url_campaign_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily visitors (HyperLogLog++) with exact page views."""
+    """Estimated daily visitors (HyperLogLog sketch) with exact page views."""
     return traffic.approx_pv_uv(track_page_views(spark, data_dir))
 
 

@@ -5,7 +5,7 @@
   held as one set per day;
 * the same with a two-day watermark on the day, so old days' state is
   dropped (and messages later than that are ignored);
-* a fixed-size HyperLogLog++ sketch per day instead of exact state;
+* a HyperLogLog sketch of bounded size per day instead of exact state;
 * visitors per day within the latest 2-second arrival batch holding the day.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.traffic import APPROX_RSD
+from shopstream.operators.traffic import SKETCH_LG_K, distinct_estimate
 from shopstream.plans.messages import VALID_CLICKS_SQL
 from shopstream.schemas import struct
 from shopstream.session import run_dir, table_path
@@ -93,11 +93,10 @@ def stream_daily_uv_watermarked(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def start_approx_daily_uv(clicks: DataFrame, base: str, trigger: dict | None = None,
-                          rsd: float = APPROX_RSD) -> StreamingQuery:
-    """Estimated daily visitors; the state per date is one fixed-size sketch,
-    and a redelivered message cannot change a sketch."""
-    est = clicks.groupBy("date").agg(
-        F.approx_count_distinct("guid", rsd).cast("double").alias("uv_estimate"))
+                          lg_k: int = SKETCH_LG_K) -> StreamingQuery:
+    """Estimated daily visitors; the state per date is one sketch of bounded
+    size, and a redelivered message cannot change a sketch."""
+    est = clicks.groupBy("date").agg(distinct_estimate("guid", lg_k).alias("uv_estimate"))
     writer = est.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/out"))
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 

@@ -83,3 +83,12 @@ def test_url_like_filter_is_case_sensitive(spark):
     from shopstream.operators.traffic import filter_url_like
     df = spark.createDataFrame([("/sale/a",), ("/SALE/a",), ("/wholesale",), ("",)], "url string")
     assert sorted(r.url for r in filter_url_like(df).collect()) == ["/sale/a", "/wholesale"]
+
+
+def test_distinct_estimate_counts_the_empty_value(spark):
+    from shopstream.operators.traffic import distinct_estimate
+    df = spark.createDataFrame([("d1", ""), ("d1", ""), ("d2", ""), ("d2", "a"), ("d3", "a")],
+                               "date string, guid string")
+    got = {r.date: r.n for r in df.groupBy("date").agg(distinct_estimate("guid").alias("n"))
+           .collect()}
+    assert got == {"d1": 1.0, "d2": 2.0, "d3": 1.0}

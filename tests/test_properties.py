@@ -143,3 +143,15 @@ def test_preview_rows_come_from_join(spark, tiny):
 
 def test_count_check(spark, tiny):
     assert reports.daily_visit_report(spark, tiny).where(F.col("pv") < 1).count() == 0
+
+
+def test_daily_load_of_an_empty_day_removes_its_row(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="report-")
+    history = spark.read.parquet(f"{tiny}/visit_history.parquet")
+    day = sorted(r.date for r in history.collect())[0]
+    log = read_track_log(spark, f"{tiny}/track_log.parquet", ds=day)
+    assert log.count() == 0
+    warehouse.create_report_table(spark, "report_empty_day", folder, history)
+    warehouse.load_daily_report(spark, "report_empty_day", log, day)
+    dates = {r.date for r in spark.table("report_empty_day").collect()}
+    assert day not in dates and len(dates) == history.count() - 1

@@ -1,16 +1,25 @@
 """Distinct-visitor streams over click messages.
 
-* exact daily visitors so far: deduplicate (date, guid) in the state store,
-  then count per date; the state is spread over partitions by visitor, not
-  held as one set per day;
+* exact daily visitors so far;
 * the same with a two-day watermark on the day, so old days' state is
   dropped (and messages later than that are ignored);
 * a HyperLogLog sketch of bounded size per day instead of exact state;
 * visitors per day within the latest 2-second arrival batch holding the day.
+
+The exact streams keep one state row per (day, visitor) and count each
+visitor once, in the micro-batch that first sees it.  They use a streaming
+aggregation rather than ``dropDuplicates`` because an aggregation combines
+rows on the map side before its shuffle: a visitor holding a large share of
+the traffic (a crawler) reaches the state store as one row per task instead
+of all its messages landing on one partition.  Each micro-batch writes the
+number of new visitors per day; a day's visitors so far are the sum of its
+batches' counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,14 +30,13 @@ from shopstream.schemas import struct
 from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_click_messages
 from shopstream.sources.topics import read_topic_stream
-from shopstream.streaming.sinks import batch_table_sink, latest_per_key, run_to_completion
-
-DAILY_UV_SCHEMA = struct(
-    ("date", "string"), ("uv", "bigint"))
-APPROX_UV_SCHEMA = struct(
-    ("date", "string"), ("uv_estimate", "double"))
-LATEST_BATCH_UV_SCHEMA = struct(
-    ("date", "string"), ("batch_time", "timestamp"), ("uv", "bigint"))
+from shopstream.streaming.sinks import (batch_table_sink, latest_per_key, read_batches,
+                                        run_to_completion, write_batch)
+
+NEW_VISITORS_SCHEMA = struct(("date", "string"), ("new_visitors", "bigint"))
+NEW_BATCH_VISITORS_SCHEMA = struct(
+    ("date", "string"), ("batch_time", "timestamp"), ("new_visitors", "bigint"))
+APPROX_UV_SCHEMA = struct(("date", "string"), ("uv_estimate", "double"))
 BATCH_SECONDS = 2
 
 
@@ -41,21 +49,45 @@ def _day_ts(date_col: str = "date"):
                               F.lit("yyyy-MM-dd HH:mm:ssZ"))
 
 
-def daily_uv(clicks: DataFrame) -> DataFrame:
-    """Exact distinct guids per date so far (no watermark: state is kept)."""
-    return (clicks.select("date", "guid").dropDuplicates(["date", "guid"])
-            .groupBy("date").agg(F.count(F.lit(1)).alias("uv")))
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Streaming aggregation marking, for each key a micro-batch touches,
+    whether that batch is the first to see it (``_new``).
 
+    In a stream ``current_timestamp()`` is the micro-batch's time, the same
+    for all its rows; a key is new when the earliest and latest batch times
+    that saw it are equal.  Min and max combine partially before the shuffle.
+    """
+    seen = rows.select(*keys).withColumn("_seen", F.current_timestamp())
+    return (seen.groupBy(*keys)
+            .agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+            .select(*keys, (F.col("_first") == F.col("_last")).alias("_new")))
 
-def start_daily_uv(clicks: DataFrame, base: str, trigger: dict | None = None) -> StreamingQuery:
-    """Exact daily visitors in update mode: each batch emits the dates it changed."""
-    writer = daily_uv(clicks).writeStream.outputMode("update").foreachBatch(
-        batch_table_sink(f"{base}/out"))
+
+def new_visitor_sink(path: str, count_keys: Sequence[str]):
+    """``foreachBatch`` function writing the batch's new visitors per ``count_keys``."""
+    def sink(df: DataFrame, batch_id: int) -> None:
+        counts = (df.where(F.col("_new")).groupBy(*count_keys)
+                  .agg(F.count(F.lit(1)).alias("new_visitors")))
+        write_batch(counts, path, batch_id)
+    return sink
+
+
+def _start_new_visitors(rows: DataFrame, keys: Sequence[str], count_keys: Sequence[str],
+                        base: str, trigger: dict | None) -> StreamingQuery:
+    writer = first_sightings(rows, keys).writeStream.outputMode("update").foreachBatch(
+        new_visitor_sink(f"{base}/out", count_keys))
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 
+def start_daily_uv(clicks: DataFrame, base: str, trigger: dict | None = None) -> StreamingQuery:
+    """Exact daily visitors: each batch writes its new visitors per date."""
+    return _start_new_visitors(clicks, ["date", "guid"], ["date"], base, trigger)
+
+
 def daily_uv_result(spark: SparkSession, base: str) -> DataFrame:
-    return latest_per_key(spark, f"{base}/out", DAILY_UV_SCHEMA, ["date"])
+    """Visitors per date so far: the sum of every batch's new visitors."""
+    rows = read_batches(spark, f"{base}/out", NEW_VISITORS_SCHEMA)
+    return rows.groupBy("date").agg(F.sum("new_visitors").cast("bigint").alias("uv"))
 
 
 def run_daily_uv(spark: SparkSession, source: str, base: str,
@@ -75,14 +107,11 @@ def stream_daily_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_daily_uv_watermarked(clicks: DataFrame, base: str, trigger: dict | None = None,
                                late_after: str = "2 days") -> StreamingQuery:
     """Daily visitors with a watermark on the day: state for days older than
-    ``late_after`` behind the newest day seen is dropped."""
-    keyed = clicks.withColumn("day", _day_ts()).where(F.col("day").isNotNull())
-    uv = (keyed.withWatermark("day", late_after)
-          .dropDuplicates(["day", "date", "guid"])
-          .groupBy("day", "date").agg(F.count(F.lit(1)).alias("uv"))
-          .select("date", "uv"))
-    writer = uv.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/out"))
-    return run_to_completion(writer, f"{base}/checkpoint", trigger)
+    ``late_after`` behind the newest day seen is dropped, and messages for
+    such days are ignored."""
+    keyed = (clicks.withColumn("day", _day_ts()).where(F.col("day").isNotNull())
+             .withWatermark("day", late_after))
+    return _start_new_visitors(keyed, ["day", "date", "guid"], ["date"], base, trigger)
 
 
 def stream_daily_uv_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,31 +140,33 @@ def approx_stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_latest_batch_uv(clicks: DataFrame, base: str, trigger: dict | None = None,
                           batch_seconds: int = BATCH_SECONDS,
                           late_after: str = "1 minute") -> StreamingQuery:
-    """Distinct visitors per (2-second arrival batch, date), written per batch."""
-    # The batch start is the watermarked column and a key of both stateful
-    # steps, so a batch's state is dropped once the watermark passes it.
+    """New visitors per (2-second arrival batch, date), written per micro-batch.
+
+    The batch start is the watermarked column and a grouping key, so a
+    batch's state is dropped once the watermark passes it.
+    """
     micros = batch_seconds * 1_000_000
     batch_time = F.timestamp_seconds(F.floor(F.unix_micros("arrival") / micros) * batch_seconds)
-    per_batch = (clicks.withColumn("batch_time", batch_time)
-                 .withWatermark("batch_time", late_after)
-                 .dropDuplicates(["batch_time", "date", "guid"])
-                 .groupBy("batch_time", "date")
-                 .agg(F.count(F.lit(1)).alias("uv"))
-                 .select("date", "batch_time", "uv"))
-    writer = per_batch.writeStream.outputMode("update").foreachBatch(
-        batch_table_sink(f"{base}/out"))
-    return run_to_completion(writer, f"{base}/checkpoint", trigger)
+    keyed = clicks.withColumn("batch_time", batch_time).withWatermark("batch_time", late_after)
+    return _start_new_visitors(keyed, ["batch_time", "date", "guid"], ["date", "batch_time"],
+                               base, trigger)
+
+
+def latest_batch_uv_result(spark: SparkSession, base: str) -> DataFrame:
+    """Per date, the latest arrival batch holding it and its distinct visitors."""
+    rows = read_batches(spark, f"{base}/out", NEW_BATCH_VISITORS_SCHEMA)
+    per_batch = rows.groupBy("date", "batch_time").agg(
+        F.sum("new_visitors").cast("bigint").alias("uv"))
+    newest = per_batch.groupBy("date").agg(
+        F.max_by(F.struct("batch_time", "uv"), "batch_time").alias("b"))
+    return newest.select("date", "b.batch_time", "b.uv")
 
 
 def stream_latest_batch_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the visitors of the latest 2-second batch that had that date."""
     base = run_dir(spark, "stream_latest_batch_uv_job", data_dir)
     start_latest_batch_uv(_clicks(spark, table_path(data_dir, "click_feed")), base)
-    per_batch = latest_per_key(spark, f"{base}/out", LATEST_BATCH_UV_SCHEMA,
-                               ["date", "batch_time"])
-    newest = per_batch.groupBy("date").agg(
-        F.max_by(F.struct("batch_time", "uv"), "batch_time").alias("b"))
-    return newest.select("date", "b.batch_time", "b.uv")
+    return latest_batch_uv_result(spark, base)
 
 
 # DuckDB SQL for the final results of the exact visitor streams.

@@ -41,16 +41,22 @@ def test_daily_uv_cumulative_and_latest_batch(spark):
     base = run_dir()
     clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
     visitors.start_daily_uv(clicks, base)
-    assert by_batch(spark, f"{base}/out", visitors.DAILY_UV_SCHEMA, ["date", "uv"]) == {
-        0: [("2016-09-04", 2)], 1: [("2016-09-04", 3)], 2: [("2016-09-04", 4)]}
+    # Each batch writes the visitors it sees first; the day's count is their sum.
+    assert by_batch(spark, f"{base}/out", visitors.NEW_VISITORS_SCHEMA,
+                    ["date", "new_visitors"]) == {
+        0: [("2016-09-04", 2)], 1: [("2016-09-04", 1)], 2: [("2016-09-04", 1)]}
+    assert [tuple(r) for r in visitors.daily_uv_result(spark, base).collect()] == [
+        ("2016-09-04", 4)]
 
     base2 = run_dir()
     clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
     visitors.start_latest_batch_uv(clicks, base2)
-    per_batch = by_batch(spark, f"{base2}/out", visitors.LATEST_BATCH_UV_SCHEMA,
-                         ["date", "uv"])
+    per_batch = by_batch(spark, f"{base2}/out", visitors.NEW_BATCH_VISITORS_SCHEMA,
+                         ["date", "new_visitors"])
     assert [v for _, v in sorted(per_batch.items())] == [
         [("2016-09-04", 2)], [("2016-09-04", 2)], [("2016-09-04", 1)]]
+    latest = visitors.latest_batch_uv_result(spark, base2).collect()
+    assert [(r.date, r.batch_time.second, r.uv) for r in latest] == [("2016-09-04", 4, 1)]
 
 
 def test_daily_uv_restart_resumes(spark):
@@ -123,17 +129,14 @@ def test_results_do_not_depend_on_batching(spark, tiny):
 
     base = run_dir()
     visitors.start_daily_uv(clicks(), base)
-    assert len(read_batches(spark, f"{base}/out", visitors.DAILY_UV_SCHEMA)
+    assert len(read_batches(spark, f"{base}/out", visitors.NEW_VISITORS_SCHEMA)
                .select("batch_id").distinct().collect()) >= 4
     assert_same_rows(visitors.daily_uv_result(spark, base), con, visitors.STREAM_DAILY_UV_SQL)
 
     base = run_dir()
     visitors.start_latest_batch_uv(clicks(), base)
-    latest = visitors.latest_per_key(spark, f"{base}/out", visitors.LATEST_BATCH_UV_SCHEMA,
-                                     ["date", "batch_time"])
-    newest = latest.groupBy("date").agg(F.max_by(F.struct("batch_time", "uv"), "batch_time")
-                                        .alias("b")).select("date", "b.batch_time", "b.uv")
-    assert_same_rows(newest, con, visitors.STREAM_LATEST_BATCH_UV_SQL)
+    assert_same_rows(visitors.latest_batch_uv_result(spark, base), con,
+                     visitors.STREAM_LATEST_BATCH_UV_SQL)
 
     base = run_dir()
     sales.start_running_sales(orders(), base)

@@ -87,13 +87,24 @@ WHERE length(p[18]) >= 10
 """
 
 
+def visit_report_from_landed(spark: SparkSession, clicks_path: str,
+                             dates: list[str] | None = None) -> DataFrame:
+    """The daily visit report from a landed click table, optionally for some
+    days only; a day filter prunes the scan to those days' partitions."""
+    clicks = read_landed_clicks(spark, clicks_path)
+    if dates is not None:
+        clicks = clicks.where(F.col("date").isin(dates))
+    return daily_visit_stats(clicks.where(F.col("url") != "")).select(
+        "date", "uv", "pv", "second_num", "visits")
+
+
 def daily_visit_report_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily visit report computed from the landed click table.
 
-    The log is landed (or re-landed, replacing the earlier output) and the
-    report reads only the url, guid and sessionid columns plus the date
-    partition values, so a report over some days scans only those days.
+    The log is landed and the report reads only the url, guid and sessionid
+    columns plus the date partition values.
     """
-    clicks = track_log_landing(spark, data_dir)
-    return daily_visit_stats(clicks.where(F.col("url") != "")).select(
-        "date", "uv", "pv", "second_num", "visits")
+    base = run_dir(spark, "daily_visit_report_landed", data_dir)
+    lines = read_track_lines(spark, table_path(data_dir, "track_lines"))
+    land_track_lines(lines, f"{base}/clicks", f"{base}/rejects")
+    return visit_report_from_landed(spark, f"{base}/clicks")

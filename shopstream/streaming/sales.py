@@ -87,7 +87,8 @@ def start_window_sales(orders: DataFrame, base: str, time_col: str,
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 
-def _window_result(spark: SparkSession, base: str) -> DataFrame:
+def window_sales_result(spark: SparkSession, base: str) -> DataFrame:
+    """Final window totals of a window-sales stream: the newest row per window and key."""
     return latest_per_key(spark, f"{base}/out", WINDOW_SALES_SCHEMA,
                           ["window_start", "date", "area_id"])
 
@@ -98,7 +99,7 @@ def stream_area_window_sales_job(spark: SparkSession, data_dir: str) -> DataFram
     orders = _orders(spark, data_dir).withColumn(
         "order_ts", utc_timestamp_from_text("order_time"))
     start_window_sales(orders, base, "order_ts")
-    return _window_result(spark, base)
+    return window_sales_result(spark, base)
 
 
 def stream_area_window_sales_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def stream_area_window_sales_arrival(spark: SparkSession, data_dir: str) -> Data
     """
     base = run_dir(spark, "stream_area_window_sales_arrival", data_dir)
     start_window_sales(_orders(spark, data_dir), base, "timestamp", late_after="10 minutes")
-    return _window_result(spark, base)
+    return window_sales_result(spark, base)
 
 
 # ---- watermarked running totals -------------------------------------------------

@@ -1,5 +1,6 @@
 """Laws between reports, estimate accuracy, idempotent reruns and plan shape."""
 
+import re
 import tempfile
 
 import pytest
@@ -155,3 +156,17 @@ def test_daily_load_of_an_empty_day_removes_its_row(spark, tiny):
     warehouse.load_daily_report(spark, "report_empty_day", log, day)
     dates = {r.date for r in spark.table("report_empty_day").collect()}
     assert day not in dates and len(dates) == history.count() - 1
+
+
+def test_landed_report_prunes_to_requested_days(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    lines = read_track_lines(spark, f"{tiny}/track_lines.parquet")
+    landing.land_track_lines(lines, f"{folder}/clicks", f"{folder}/rejects")
+    full = {r.date: tuple(r) for r in
+            landing.visit_report_from_landed(spark, f"{folder}/clicks").collect()}
+    day = sorted(full)[0]
+    some = landing.visit_report_from_landed(spark, f"{folder}/clicks", [day])
+    assert [tuple(r) for r in some.collect()] == [full[day]]
+    plan = _plan(some)
+    assert re.search(r"PartitionFilters: \[[^\]]*date[^\]]*" + day, plan), plan
+    assert "ReadSchema: struct<url:string,guid:string,sessionid:string>" in plan

@@ -104,7 +104,7 @@ def test_sliding_windows_on_order_time(spark):
     orders = orders_stream(spark, folder).withColumn(
         "order_ts", F.to_timestamp("order_time"))
     sales.start_window_sales(orders, base, "order_ts")
-    rows = sales._window_result(spark, base).collect()
+    rows = sales.window_sales_result(spark, base).collect()
     got = sorted((r.area_id, r.window_end.second, r.total) for r in rows)
     expected = [("1", 2, 15)] + [("1", s, 35) for s in (4, 6, 8, 10)] + [("1", 12, 20)]
     expected += [("2", s, 7) for s in (2, 4, 6, 8, 10)]
@@ -145,7 +145,7 @@ def test_results_do_not_depend_on_batching(spark, tiny):
 
     base = run_dir()
     sales.start_window_sales(orders(), base, "timestamp", late_after="10 minutes")
-    assert_same_rows(sales._window_result(spark, base), con,
+    assert_same_rows(sales.window_sales_result(spark, base), con,
                      sales.STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL)
 
     base = run_dir()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.time_labels import time_labels
 from shopstream.operators import sales, words
 from shopstream.plans.landing import TRACK_LINE_REJECTS_SQL
-from shopstream.session import run_dir, session_time_zone, table_path
+from shopstream.session import run_dir, table_path
 from shopstream.sources import messages as msg
 from shopstream.sources.track_lines import read_track_lines, track_line_rejects
 from shopstream.sources.topics import (CLICK_TOPIC, ORDER_TOPIC, publish_messages,
@@ -50,7 +50,7 @@ def click_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full time, 12-hour clock time and day label of each click message's arrival."""
     feed = _feed(spark, data_dir, "click_feed")
     return feed.select("partition", "offset",
-                       *time_labels(F.col("timestamp"), session_time_zone(spark)))
+                       *time_labels(F.col("timestamp")))
 
 
 def click_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:

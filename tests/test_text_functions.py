@@ -69,7 +69,7 @@ def test_exact_time_parse(spark):
 def test_time_labels(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 12, 19, 5),),
                                 (dt.datetime(2026, 3, 2, 0, 5, 0),)], "ts timestamp")
-    rows = df.select(*time_labels("ts", "UTC")).collect()
+    rows = df.select(*time_labels("ts")).collect()
     assert [tuple(r) for r in rows] == [("2026-03-01 12:19:05", "0:19 PM", "Sunday, March 1"),
                                         ("2026-03-02 00:05:00", "0:05 AM", "Monday, March 2")]
 
@@ -92,3 +92,16 @@ def test_distinct_estimate_counts_the_empty_value(spark):
     got = {r.date: r.n for r in df.groupBy("date").agg(distinct_estimate("guid").alias("n"))
            .collect()}
     assert got == {"d1": 1.0, "d2": 2.0, "d3": 1.0}
+
+
+def test_time_labels_ignore_the_session_zone(spark):
+    # 02:09 UTC on 8 March falls in the spring-forward gap of Los Angeles time.
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 9, 58),),
+                                (dt.datetime(2026, 3, 8, 10, 30, 0),)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = [tuple(r) for r in df.select(*time_labels("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == [("2026-03-08 02:09:58", "2:09 AM", "Sunday, March 8"),
+                    ("2026-03-08 10:30:00", "10:30 AM", "Sunday, March 8")]

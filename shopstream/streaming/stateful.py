@@ -40,8 +40,19 @@ _STATE_SCHEMA = StructType([StructField("total", LongType())])
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Order of a key's messages within a micro-batch: arrival time, then position.
+DEFAULT_ORDER = ("timestamp", "partition", "offset")
+
+
 class SeededRunningTotal(StatefulProcessor):
-    """Keeps one running total per key and emits it after every message."""
+    """Keeps one running total per key and emits it after every message.
+
+    ``order_by`` names the columns that order a key's messages within a
+    micro-batch; across micro-batches the stream's own order applies.
+    """
+
+    def __init__(self, order_by: tuple[str, ...] = DEFAULT_ORDER) -> None:
+        self.order_by = list(order_by)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.total = handle.getValueState("total", _STATE_SCHEMA)
@@ -53,7 +64,7 @@ class SeededRunningTotal(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["timestamp", "partition", "offset"], kind="stable")
+        batch = batch.sort_values(self.order_by, kind="stable")
         start = self.total.get()[0] if self.total.exists() else 0
         totals = batch["amount"].astype("int64").cumsum() + int(start)
         self.total.update((int(totals.iloc[-1]),))
@@ -74,17 +85,19 @@ def seed_state(seeds: DataFrame) -> DataFrame:
 
 
 def start_seeded_totals(orders: DataFrame, seeds: DataFrame, base: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        order_by: tuple[str, ...] = DEFAULT_ORDER) -> StreamingQuery:
     """Start the seeded running-total stream; the state store must be RocksDB."""
     spark = orders.sparkSession
     # Ship the processor by value: executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    extra = [c for c in order_by if c not in ("partition", "offset")]
     keyed = orders.select(day_area_key("date", "area_id").alias("day_area"),
-                          "timestamp", "partition", "offset", "amount")
+                          "partition", "offset", *extra, "amount")
     totals = keyed.groupBy("day_area").transformWithStateInPandas(
-        statefulProcessor=SeededRunningTotal(),
+        statefulProcessor=SeededRunningTotal(tuple(order_by)),
         outputStructType=SEEDED_TOTAL_SCHEMA,
         outputMode="Append",
         timeMode="None",

@@ -36,6 +36,14 @@ def area_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.area_sales(orders).select("date", "area_id", "total")
 
 
+def area_seeded_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid order message, the running total of its day-and-area key from
+    the seed totals, recomputed in batch over the whole order topic."""
+    orders = msg.parse_order_messages(_feed(spark, data_dir, "order_feed"))
+    seeds = spark.read.parquet(table_path(data_dir, "area_seed"))
+    return sales.seeded_running_totals(orders, seeds)
+
+
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of each word message, with its position."""
     return words.tokens(_feed(spark, data_dir, "word_feed"))

@@ -170,3 +170,24 @@ def test_landed_report_prunes_to_requested_days(spark, tiny):
     plan = _plan(some)
     assert re.search(r"PartitionFilters: \[[^\]]*date[^\]]*" + day, plan), plan
     assert "ReadSchema: struct<url:string,guid:string,sessionid:string>" in plan
+
+
+def test_chunked_running_totals_match_brute_force(spark):
+    import datetime as dt
+    import random
+    from shopstream.operators.sales import running_totals
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(3000):
+        key = "hot" if rng.random() < 0.7 else rng.choice(["a", "b", "c"])
+        ts = t0 + dt.timedelta(seconds=rng.randrange(0, 600))  # many equal times
+        rows.append((key, ts, rng.randrange(4), i, rng.randrange(-5, 100)))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, p int, o bigint, v bigint")
+    got = {r.o: r.running_total for r in
+           running_totals(df, "k", ["ts", "p", "o"], "v", chunk_seconds=7).collect()}
+    expected, acc = {}, {}
+    for key, ts, p, o, v in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
+        acc[key] = acc.get(key, 0) + v
+        expected[o] = acc[key]
+    assert got == expected

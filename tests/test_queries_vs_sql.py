@@ -57,6 +57,8 @@ CASES = {
     "track_reject_summary": (messages.track_reject_summary, messages.TRACK_REJECT_SUMMARY_SQL),
     "label_traffic_report": (joins.label_traffic_report, joins.LABEL_TRAFFIC_REPORT_SQL),
     "hourly_traffic_report": (reports.hourly_traffic_report, reports.HOURLY_TRAFFIC_REPORT_SQL),
+    "area_seeded_totals_batch": (messages.area_seeded_totals_batch,
+                                 stateful.STREAM_AREA_SEEDED_TOTAL_SQL),
 }
 
 

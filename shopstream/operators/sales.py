@@ -43,6 +43,8 @@ def running_totals(rows: DataFrame, key: str, order: Sequence[str], value: str,
     local = chunked.withColumn("_local", F.sum(value).over(within))
     earlier = (Window.partitionBy(key).orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
+    # Chunk totals are summed map-side from the input, so this branch shuffles
+    # one row per (task, key, chunk), not the rows themselves.
     offsets = (chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
                .select(key, "_chunk",
                        F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_before")))

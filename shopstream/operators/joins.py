@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.session import new_version
+
 JOIN_COLUMNS = ["uid", "guid", "url", "label"]
 
 
@@ -44,18 +46,21 @@ def users_from_values(spark: SparkSession, rows: list[tuple[str, str]]) -> DataF
     return spark.createDataFrame(rows, "uid string, label string")
 
 
-def store_clicks_bucketed(clicks: DataFrame, table: str, path: str, buckets: int = 10) -> None:
-    """Store clicks once, hash-bucketed by uid, as catalog table ``table`` at ``path``.
+def store_clicks_bucketed(clicks: DataFrame, table: str, base: str, buckets: int = 10) -> str:
+    """Store clicks once, hash-bucketed by uid, as catalog table ``table``.
 
+    The files go to a new version folder under ``base`` (returned); a rerun
+    points the table at the new version and leaves the old files in place.
     Later joins on uid read the buckets in place and shuffle only the other
     side.  Anonymous clicks go to their own partition (``has_uid = false``),
     so they neither form one oversized bucket nor get read by uid joins.
-    A rerun replaces the stored table.
     """
+    path = new_version(base)
     (clicks.select("uid", "guid", "url", (F.col("uid") != "").alias("has_uid"))
      .write.mode("overwrite").format("parquet")
      .partitionBy("has_uid").bucketBy(buckets, "uid").sortBy("uid")
      .option("path", path).saveAsTable(table))
+    return path
 
 
 def join_bucketed_clicks(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def click_user_join_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = run_dir(spark, "clicks_by_uid", data_dir)
     table = f"clicks_by_uid_{run_name(base)}"
-    path = f"{base}/table"
-    joins.store_clicks_bucketed(track_clicks(spark, data_dir), table, path, CLICK_BUCKETS)
+    joins.store_clicks_bucketed(track_clicks(spark, data_dir), table, base, CLICK_BUCKETS)
     return joins.join_bucketed_clicks(spark, table, _users(spark, data_dir))
 
 

@@ -1,8 +1,10 @@
 """Landing the raw tracking log as a partitioned click table plus a quarantine.
 
 The click table is Parquet partitioned by event ``date`` and ``hour``; lines
-that cannot be parsed go to a quarantine table with the reason.  A rerun
-replaces both outputs, so reprocessing the same input never duplicates rows.
+that cannot be parsed go to a quarantine table with the reason.  Each landing
+writes a new version folder and readers use the newest one, so a rerun
+replaces the output (reprocessing never duplicates rows) without deleting
+anything.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.traffic import daily_visit_stats
-from shopstream.session import run_dir, table_path
+from shopstream.session import new_version, run_dir, table_path
 from shopstream.sources.track_lines import (
     parse_track_lines, read_track_lines, track_line_rejects)
 
@@ -27,22 +29,25 @@ OUTPUT_COLUMNS = ["log_file", "line_no", "date", "hour", "tracktime", "url", "gu
 EMPTY_PARTITION_VALUE = "__empty__"
 
 
-def land_track_lines(lines: DataFrame, clicks_path: str, rejects_path: str) -> None:
-    """Write valid lines to ``clicks_path`` (partitioned by date, hour) and the
-    rest to ``rejects_path``, replacing earlier output.
+def land_track_lines(lines: DataFrame, base: str) -> tuple[str, str]:
+    """Land ``lines`` as a new version under ``base``: valid lines partitioned
+    by date and hour, and the quarantine.  Returns (clicks path, rejects path).
 
     Rows are rebalanced on the partition columns first, so each (date, hour)
     is written by few tasks (no small-file explosion) while adaptive
     execution splits an oversized hour across several files.
     """
+    version = new_version(base)
+    clicks_path, rejects_path = f"{version}/clicks", f"{version}/rejects"
     clicks = parse_track_lines(lines, keep=("log_file", "line_no"))
     out = clicks.select(
         "log_file", "line_no", "tracktime", "url", "guid", "sessionid", "uid",
         *[F.when(F.col(c) == "", F.lit(EMPTY_PARTITION_VALUE)).otherwise(F.col(c)).alias(c)
           for c in ("date", "hour")])
     (out.hint("rebalance", "date", "hour")
-     .write.mode("overwrite").partitionBy("date", "hour").parquet(clicks_path))
-    track_line_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+     .write.mode("errorifexists").partitionBy("date", "hour").parquet(clicks_path))
+    track_line_rejects(lines).write.mode("errorifexists").parquet(rejects_path)
+    return clicks_path, rejects_path
 
 
 def read_landed_clicks(spark: SparkSession, clicks_path: str) -> DataFrame:
@@ -57,8 +62,8 @@ def track_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land ``track_lines`` and return the landed click table."""
     base = run_dir(spark, "track_log_landing", data_dir)
     lines = read_track_lines(spark, table_path(data_dir, "track_lines"))
-    land_track_lines(lines, f"{base}/clicks", f"{base}/rejects")
-    return read_landed_clicks(spark, f"{base}/clicks")
+    clicks_path, _ = land_track_lines(lines, base)
+    return read_landed_clicks(spark, clicks_path)
 
 
 def track_line_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +111,5 @@ def daily_visit_report_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = run_dir(spark, "daily_visit_report_landed", data_dir)
     lines = read_track_lines(spark, table_path(data_dir, "track_lines"))
-    land_track_lines(lines, f"{base}/clicks", f"{base}/rejects")
-    return visit_report_from_landed(spark, f"{base}/clicks")
+    clicks_path, _ = land_track_lines(lines, base)
+    return visit_report_from_landed(spark, clicks_path)

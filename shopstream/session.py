@@ -101,6 +101,16 @@ def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{job_dir(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version(base: str) -> str:
+    """A new, not yet existing folder under ``base`` for one version of an output.
+
+    Outputs are replaced by writing a new version and reading that one;
+    earlier versions are left in place, never deleted.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def run_name(folder: str) -> str:
     """Catalog-safe suffix naming the run that owns ``folder``."""
     return folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")

@@ -78,9 +78,9 @@ def publish_messages(messages: DataFrame, topic: str, *, folder: str | None = No
                      servers: str | None = None) -> None:
     """Publish (key, value) rows to a topic.
 
-    With ``servers`` the rows go to Kafka; otherwise they are written as
-    Parquet message files under ``folder/<topic>``, replacing an earlier
-    publication there so that a rerun does not duplicate messages.
+    With ``servers`` the rows go to Kafka; otherwise they are added as
+    Parquet message files under ``folder/<topic>``.  As with a broker,
+    publishing the same rows again adds them again.
     """
     rows = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if servers:
@@ -89,7 +89,7 @@ def publish_messages(messages: DataFrame, topic: str, *, folder: str | None = No
         return
     if not folder:
         raise ValueError("give either servers or folder")
-    rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{topic}")
+    rows.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
 
 
 def published_messages(spark: SparkSession, folder: str, topic: str) -> DataFrame:

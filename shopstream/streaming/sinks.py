@@ -1,28 +1,35 @@
 """Idempotent micro-batch sinks and readers of their output.
 
-Each micro-batch is written to ``<path>/batch_id=<n>`` in overwrite mode.  If
-a batch is replayed after a failure it replaces its own earlier attempt, so
-the table holds every batch exactly once.  Readers reconstruct the stream's
-result: all rows (append), the rows of the last batch (complete mode) or the
-newest row per key (update mode).
+Each micro-batch is written to ``<path>/batch_id=<n>/attempt=<id>``.  Files
+become visible only when a write commits, and a micro-batch replayed after a
+failure produces the same rows, so readers keep exactly one committed
+attempt per batch: the table holds every batch exactly once and nothing is
+ever deleted or overwritten.  Readers reconstruct the stream's result: all
+rows (append), the rows of the last batch (complete mode) or the newest row
+per key (update mode).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a replayed attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    """Write one attempt at a micro-batch's rows to a folder of its own."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(
+        f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
 
 
 def batch_table_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -50,14 +57,19 @@ def split_sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by a batch sink, with their ``batch_id``."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    """All rows written by a batch sink, with their ``batch_id``; of a batch
+    written more than once (a replay), only the first committed attempt."""
+    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType()),
+                                             StructField(ATTEMPT_COLUMN, StringType())])
     try:
-        return spark.read.schema(full).parquet(path)
+        rows = spark.read.schema(full).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], StructType(full.fields[:-1]))
+    first = rows.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return rows.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN]).select(
+        *schema.fieldNames(), BATCH_COLUMN)
 
 
 def appended_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

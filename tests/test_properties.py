@@ -71,14 +71,15 @@ def test_stream_estimates_and_watermarked_streams(spark, data_root):
 def test_landing_rerun_replaces_output(spark, tiny):
     folder = tempfile.mkdtemp(prefix="landing-")
     lines = read_track_lines(spark, f"{tiny}/track_lines.parquet")
-    landing.land_track_lines(lines, f"{folder}/clicks", f"{folder}/rejects")
-    first = landing.read_landed_clicks(spark, f"{folder}/clicks").count()
-    landing.land_track_lines(lines, f"{folder}/clicks", f"{folder}/rejects")
-    second = landing.read_landed_clicks(spark, f"{folder}/clicks")
-    assert second.count() == first
-    assert second.select("log_file", "line_no").distinct().count() == first
-    assert spark.read.parquet(f"{folder}/rejects").count() == (
-        track_line_rejects(lines).count())
+    clicks1, _ = landing.land_track_lines(lines, folder)
+    first = sorted(tuple(r) for r in landing.read_landed_clicks(spark, clicks1).collect())
+    clicks2, rejects2 = landing.land_track_lines(lines, folder)
+    second = landing.read_landed_clicks(spark, clicks2)
+    assert sorted(tuple(r) for r in second.collect()) == first
+    assert second.select("log_file", "line_no").distinct().count() == len(first)
+    assert spark.read.parquet(rejects2).count() == track_line_rejects(lines).count()
+    # The earlier version is still there: replacing never deletes.
+    assert landing.read_landed_clicks(spark, clicks1).count() == len(first)
 
 
 def test_daily_load_rerun_is_idempotent(spark, tiny):
@@ -161,11 +162,10 @@ def test_daily_load_of_an_empty_day_removes_its_row(spark, tiny):
 def test_landed_report_prunes_to_requested_days(spark, tiny):
     folder = tempfile.mkdtemp(prefix="landing-")
     lines = read_track_lines(spark, f"{tiny}/track_lines.parquet")
-    landing.land_track_lines(lines, f"{folder}/clicks", f"{folder}/rejects")
-    full = {r.date: tuple(r) for r in
-            landing.visit_report_from_landed(spark, f"{folder}/clicks").collect()}
+    clicks, _ = landing.land_track_lines(lines, folder)
+    full = {r.date: tuple(r) for r in landing.visit_report_from_landed(spark, clicks).collect()}
     day = sorted(full)[0]
-    some = landing.visit_report_from_landed(spark, f"{folder}/clicks", [day])
+    some = landing.visit_report_from_landed(spark, clicks, [day])
     assert [tuple(r) for r in some.collect()] == [full[day]]
     plan = _plan(some)
     assert re.search(r"PartitionFilters: \[[^\]]*date[^\]]*" + day, plan), plan
@@ -191,3 +191,16 @@ def test_chunked_running_totals_match_brute_force(spark):
         acc[key] = acc.get(key, 0) + v
         expected[o] = acc[key]
     assert got == expected
+
+
+def test_bucketed_store_rerun_keeps_old_files(spark, tiny):
+    from shopstream.operators.joins import join_bucketed_clicks, store_clicks_bucketed
+    folder = tempfile.mkdtemp(prefix="buckets-")
+    clicks = reports.track_clicks(spark, tiny)
+    users = spark.read.parquet(f"{tiny}/site_users.parquet")
+    first = store_clicks_bucketed(clicks, "clicks_rerun_check", folder)
+    a = sorted(tuple(r) for r in join_bucketed_clicks(spark, "clicks_rerun_check", users).collect())
+    second = store_clicks_bucketed(clicks, "clicks_rerun_check", folder)
+    b = sorted(tuple(r) for r in join_bucketed_clicks(spark, "clicks_rerun_check", users).collect())
+    assert first != second and a == b
+    assert spark.read.parquet(first).count() == clicks.count()

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -87,11 +87,18 @@ def last_complete_result(spark: SparkSession, path: str, schema: StructType) ->
 
 def latest_per_key(spark: SparkSession, path: str, schema: StructType,
                    keys: Sequence[str]) -> DataFrame:
-    """Result of an update-mode stream: the newest row emitted for each key."""
+    """Result of an update-mode stream: the newest row emitted for each key.
+
+    ``max_by`` combines map-side, so a key updated by every micro-batch (such
+    as the current day) does not gather all its rows in one task.
+    """
     rows = read_batches(spark, path, schema)
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_COLUMN).desc())
-    return (rows.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).select(*schema.fieldNames()))
+    values = [c for c in schema.fieldNames() if c not in keys]
+    newest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), BATCH_COLUMN).alias("_newest"))
+    return newest.select(*[F.col(k) for k in keys],
+                         *[F.col(f"_newest.{c}").alias(c) for c in values]).select(
+        *schema.fieldNames())
 
 
 def run_to_completion(writer: DataStreamWriter, checkpoint: str,

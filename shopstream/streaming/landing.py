@@ -45,6 +45,17 @@ def start_order_landing(feed: DataFrame, base: str, trigger: dict | None = None)
     return run_to_completion(feed.writeStream.foreachBatch(sink), f"{base}/checkpoint", trigger)
 
 
+def start_order_quarantine(feed: DataFrame, base: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Write the unreadable messages of an order stream to ``base/rejects``.
+
+    Runs beside jobs whose own sink sees only aggregates (such as the
+    running totals), so invalid orders are kept rather than silently lost.
+    """
+    sink = split_sink({"rejects": (f"{base}/rejects", msg.order_message_rejects)})
+    return run_to_completion(feed.writeStream.foreachBatch(sink), f"{base}/checkpoint", trigger)
+
+
 def stream_click_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``click_feed`` through the landing stream; return the click table."""
     base = run_dir(spark, "stream_click_landing", data_dir)

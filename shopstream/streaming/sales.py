@@ -18,6 +18,7 @@ from shopstream.schemas import struct
 from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_order_messages
 from shopstream.sources.topics import read_topic_stream
+from shopstream.streaming.landing import start_order_quarantine
 from shopstream.streaming.sinks import (batch_table_sink, last_complete_result,
                                         latest_per_key, run_to_completion)
 
@@ -53,8 +54,14 @@ def start_running_sales(orders: DataFrame, base: str, trigger: dict | None = Non
 
 
 def stream_area_running_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``order_feed``; return the running totals after all messages."""
+    """Replay ``order_feed``; return the running totals after all messages.
+
+    A second query on the same topic quarantines invalid messages under
+    ``quarantine/rejects`` with its own checkpoint.
+    """
     base = run_dir(spark, "stream_area_running_sales_job", data_dir)
+    feed = table_path(data_dir, "order_feed")
+    start_order_quarantine(read_topic_stream(spark, feed), f"{base}/quarantine")
     start_running_sales(_orders(spark, data_dir), base)
     return last_complete_result(spark, f"{base}/out", RUNNING_SALES_SCHEMA)
 

@@ -207,3 +207,16 @@ def test_watermarked_visitors_ignore_very_late_messages(spark):
     visitors.start_daily_uv(clicks, base)
     exact = {r.date: r.uv for r in visitors.daily_uv_result(spark, base).collect()}
     assert exact == {"2016-09-10": 4, "2016-09-01": 1}
+
+
+def test_running_sales_job_quarantines_invalid_orders(spark, tiny):
+    from shopstream.streaming.landing import REJECT_SCHEMA
+    from shopstream.streaming.sinks import appended_rows
+    from tests.compare import assert_same_rows, duck
+    from shopstream.plans.messages import ORDER_MESSAGE_REJECTS_SQL
+    import glob
+    sales.stream_area_running_sales_job(spark, tiny).collect()
+    work = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    runs = sorted(glob.glob(f"{work}/stream_area_running_sales_job/*/run-*"))
+    rejects = appended_rows(spark, f"{runs[-1]}/quarantine/rejects", REJECT_SCHEMA)
+    assert_same_rows(rejects, duck(tiny), ORDER_MESSAGE_REJECTS_SQL)

@@ -63,3 +63,10 @@ def test_strict_order_parse_names_the_reason(spark):
     assert msg.parse_order_messages(feed).count() == 1
     with pytest.raises(PySparkException, match="unreadable order message: bad_amount"):
         msg.parse_order_messages(feed, strict=True).collect()
+
+
+def test_every_job_is_listed_with_a_description():
+    from shopstream.jobs import JOBS
+    assert len(JOBS) >= 40
+    for name, job in JOBS.items():
+        assert (job.__doc__ or "").strip(), name

@@ -105,3 +105,23 @@ def test_time_labels_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows == [("2026-03-08 02:09:58", "2:09 AM", "Sunday, March 8"),
                     ("2026-03-08 10:30:00", "10:30 AM", "Sunday, March 8")]
+
+
+def test_split_property_random_strings(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples: list[str] = []
+
+    @settings(max_examples=400, database=None)
+    @given(st.text(alphabet=[" ", ",", "\t", "a", "b", "é", "\n"], max_size=12))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    rows = df.select("v", split_fields("v", " ").alias("sp"),
+                     split_fields("v", ",").alias("cm")).collect()
+    for r in rows:
+        assert r.sp == java_split(r.v, " "), repr(r.v)
+        assert r.cm == java_split(r.v, ","), repr(r.v)

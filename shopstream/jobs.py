@@ -15,6 +15,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_pv_uv": reports.daily_pv_uv,
     "hourly_traffic_report": reports.hourly_traffic_report,
     "session_rollup": reports.session_rollup,
+    "session_length_report": reports.session_length_report,
     "campaign_traffic_report": reports.campaign_traffic_report,
     "url_campaign_lookup": reports.url_campaign_lookup,
     "approx_daily_uv": reports.approx_daily_uv,

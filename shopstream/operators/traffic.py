@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.campaign import campaign_name
+from shopstream.functions.text import utc_timestamp_from_text
 
 # Log2 of the number of buckets of the distinct-visitor sketches: 2^14
 # buckets give about 0.8% standard error, keeping every estimate well inside
@@ -47,6 +48,24 @@ def session_rollup(page_views: DataFrame, keys: Sequence[str] = ("date",)) -> Da
                                  F.sum("pv").cast("bigint").alias("pv"))
 
 
+def session_lengths(page_views: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:
+    """Per key: sessions, single-page sessions, and the average and longest
+    session length in seconds, from each session's first to last page view.
+
+    Event times are exact ``YYYY-MM-DD HH:MM:SS`` strings read as UTC; page
+    views with other times count as views but not toward a length.
+    """
+    ts = utc_timestamp_from_text("tracktime")
+    sessions = (page_views.groupBy(*keys, "sessionid")
+                .agg(F.count(F.lit(1)).alias("pv"),
+                     (F.unix_seconds(F.max(ts)) - F.unix_seconds(F.min(ts))).alias("seconds")))
+    return sessions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("pv") == 1, F.lit(1))).alias("single_page_sessions"),
+        F.avg("seconds").alias("avg_seconds"),
+        F.max("seconds").alias("max_seconds"))
+
+
 def visit_stats(sessions: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:
     """Roll sessions up to uv, pv, second_num (sessions with >= 2 page views), visits."""
     return sessions.groupBy(*keys).agg(

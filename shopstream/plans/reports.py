@@ -48,6 +48,13 @@ def hourly_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "date", "hour", "uv", "pv")
 
 
+def session_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: sessions, single-page sessions, average and longest session
+    length in seconds (first to last page view of a day's session id)."""
+    return traffic.session_lengths(track_page_views(spark, data_dir)).select(
+        "date", "sessions", "single_page_sessions", "avg_seconds", "max_seconds")
+
+
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day and session id: owning visitor and page views."""
     return (traffic.session_rollup(track_page_views(spark, data_dir))
@@ -115,6 +122,21 @@ SELECT date, hour, count(DISTINCT guid) AS uv, count(*) AS pv
 FROM ({TRACK_CLICKS_SQL}) c WHERE url <> '' GROUP BY date, hour
 """
 
+SESSION_LENGTH_REPORT_SQL = f"""
+WITH s AS (
+  SELECT date, sessionid, count(*) AS pv,
+         epoch(max(t)) - epoch(min(t)) AS seconds
+  FROM (SELECT *, CASE WHEN regexp_full_match(tracktime,
+                         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                       THEN CAST(try_strptime(tracktime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)
+                  END AS t
+        FROM ({TRACK_CLICKS_SQL}) c WHERE url <> '') v
+  GROUP BY date, sessionid)
+SELECT date, count(*) AS sessions, count(CASE WHEN pv = 1 THEN 1 END) AS single_page_sessions,
+       avg(seconds) AS avg_seconds, CAST(max(seconds) AS BIGINT) AS max_seconds
+FROM s GROUP BY date
+"""
+
 SESSION_ROLLUP_SQL = f"""
 SELECT date, sessionid, max(guid) AS guid, count(*) AS pv
 FROM ({TRACK_CLICKS_SQL}) c WHERE url <> '' GROUP BY date, sessionid

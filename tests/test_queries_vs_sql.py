@@ -59,6 +59,7 @@ CASES = {
     "hourly_traffic_report": (reports.hourly_traffic_report, reports.HOURLY_TRAFFIC_REPORT_SQL),
     "area_seeded_totals_batch": (messages.area_seeded_totals_batch,
                                  stateful.STREAM_AREA_SEEDED_TOTAL_SQL),
+    "session_length_report": (reports.session_length_report, reports.SESSION_LENGTH_REPORT_SQL),
 }
 
 

@@ -56,6 +56,8 @@ def store_clicks_bucketed(clicks: DataFrame, table: str, base: str, buckets: int
     so they neither form one oversized bucket nor get read by uid joins.
     """
     path = new_version(base)
+    # Overwrite replaces only the catalog entry: the table is external, its
+    # earlier version's files stay where they are, and ``path`` is new.
     (clicks.select("uid", "guid", "url", (F.col("uid") != "").alias("has_uid"))
      .write.mode("overwrite").format("parquet")
      .partitionBy("has_uid").bucketBy(buckets, "uid").sortBy("uid")

@@ -204,3 +204,16 @@ def test_bucketed_store_rerun_keeps_old_files(spark, tiny):
     b = sorted(tuple(r) for r in join_bucketed_clicks(spark, "clicks_rerun_check", users).collect())
     assert first != second and a == b
     assert spark.read.parquet(first).count() == clicks.count()
+
+
+def test_partitioned_warehouse_log_prunes_to_one_hour(spark, tiny):
+    folder = f"{tempfile.mkdtemp(prefix='warehouse-')}/track_log"
+    flat = read_track_log(spark, f"{tiny}/track_log.parquet")
+    flat.write.partitionBy("ds", "hour").parquet(folder)
+    one = read_track_log(spark, folder, ds="2026-03-01", hour="18")
+    plan = _plan(one)
+    assert re.search(r"PartitionFilters: \[[^\]]*ds[^\]]*2026-03-01", plan), plan
+    assert re.search(r"PartitionFilters: \[[^\]]*hour[^\]]*18", plan), plan
+    expected = flat.where("ds = '2026-03-01' AND hour = '18'")
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, expected.collect()))
+    assert one.count() > 0

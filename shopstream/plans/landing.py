@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.traffic import daily_visit_stats
 from shopstream.session import new_version, run_dir, table_path
 from shopstream.sources.track_lines import (
-    parse_track_lines, read_track_lines, track_line_rejects)
+    classify_track_lines, read_track_lines, track_line_rejects)
 
 LANDED_CLICK_SCHEMA = (
     "log_file STRING, line_no BIGINT, tracktime STRING, url STRING, guid STRING, "
@@ -33,21 +33,31 @@ def land_track_lines(lines: DataFrame, base: str) -> tuple[str, str]:
     """Land ``lines`` as a new version under ``base``: valid lines partitioned
     by date and hour, and the quarantine.  Returns (clicks path, rejects path).
 
+    Each line is read and split once: one write job puts valid lines under
+    ``kind=clicks/date=/hour=`` and rejected ones under ``kind=rejects``.
     Rows are rebalanced on the partition columns first, so each (date, hour)
     is written by few tasks (no small-file explosion) while adaptive
     execution splits an oversized hour across several files.
     """
     version = new_version(base)
-    clicks_path, rejects_path = f"{version}/clicks", f"{version}/rejects"
-    clicks = parse_track_lines(lines, keep=("log_file", "line_no"))
-    out = clicks.select(
-        "log_file", "line_no", "tracktime", "url", "guid", "sessionid", "uid",
+    rows = classify_track_lines(lines)
+    rejected = F.col("reason").isNotNull()
+    out = rows.select(
+        F.when(rejected, F.lit("rejects")).otherwise(F.lit("clicks")).alias("kind"),
+        "log_file", "line_no",
+        F.when(rejected, F.col("value")).alias("value"), "reason",
+        "tracktime", "url", "guid", "sessionid", "uid",
         *[F.when(F.col(c) == "", F.lit(EMPTY_PARTITION_VALUE)).otherwise(F.col(c)).alias(c)
           for c in ("date", "hour")])
-    (out.hint("rebalance", "date", "hour")
-     .write.mode("errorifexists").partitionBy("date", "hour").parquet(clicks_path))
-    track_line_rejects(lines).write.mode("errorifexists").parquet(rejects_path)
-    return clicks_path, rejects_path
+    (out.hint("rebalance", "kind", "date", "hour")
+     .write.mode("errorifexists").partitionBy("kind", "date", "hour").parquet(version))
+    return f"{version}/kind=clicks", f"{version}/kind=rejects"
+
+
+def read_landed_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Read the quarantine written by ``land_track_lines``."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path).select(
+        "log_file", "line_no", "value", "reason")
 
 
 def read_landed_clicks(spark: SparkSession, clicks_path: str) -> DataFrame:

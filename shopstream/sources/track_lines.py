@@ -128,6 +128,40 @@ def track_line_rejects(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT) -
                      .otherwise(F.lit(REASON_BAD_TIME)).alias("reason")))
 
 
+def classify_track_lines(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every non-empty line, split once, with ``reason`` (NULL when valid) and
+    the click fields (NULL for rejected lines).
+
+    Columns: log_file, line_no, value, reason, date, hour, tracktime, url,
+    guid, sessionid, uid.  One pass serves both the click table and the
+    quarantine.
+    """
+    value = F.col("value")
+    p = F.col("_p")
+    time = F.get(p, layout.tracktime)
+    valid = F.coalesce(_is_valid(p, layout), F.lit(False))
+    trimmed = F.split(F.regexp_replace(value, "\t+\\z", ""), "\t", -1)
+    pieces = project_once(lines.where(value != ""), ("log_file", "line_no", "value"),
+                          _p=_pieces(value))
+
+    def field(c):
+        return F.when(valid, c)
+
+    return pieces.select(
+        "log_file", "line_no", "value",
+        F.when(valid, F.lit(None).cast("string"))
+         .when(F.size(trimmed) < layout.min_fields, F.lit(REASON_TOO_FEW_FIELDS))
+         .otherwise(F.lit(REASON_BAD_TIME)).alias("reason"),
+        field(F.substring(time, 1, 10)).alias("date"),
+        field(F.when(F.length(time) >= 13, F.substring(time, 12, 2))
+              .otherwise(F.lit(""))).alias("hour"),
+        field(time).alias("tracktime"),
+        field(F.get(p, layout.url)).alias("url"),
+        field(F.get(p, layout.guid)).alias("guid"),
+        field(F.get(p, layout.sessionid)).alias("sessionid"),
+        field(_field(p, layout.uid)).alias("uid"))
+
+
 def page_views(clicks: DataFrame) -> DataFrame:
     """Clicks that are page views: a non-empty URL.
 

@@ -77,7 +77,8 @@ def test_landing_rerun_replaces_output(spark, tiny):
     second = landing.read_landed_clicks(spark, clicks2)
     assert sorted(tuple(r) for r in second.collect()) == first
     assert second.select("log_file", "line_no").distinct().count() == len(first)
-    assert spark.read.parquet(rejects2).count() == track_line_rejects(lines).count()
+    landed_rejects = sorted(tuple(r) for r in landing.read_landed_rejects(spark, rejects2).collect())
+    assert landed_rejects == sorted(tuple(r) for r in track_line_rejects(lines).collect())
     # The earlier version is still there: replacing never deletes.
     assert landing.read_landed_clicks(spark, clicks1).count() == len(first)
 

@@ -119,3 +119,13 @@ def test_text_files_parse_like_the_table(spark, tiny):
                        .select(*cols).collect())
     from_table = sorted(tuple(r) for r in parse_track_lines(plain).select(*cols).collect())
     assert from_text == from_table and len(from_table) > 0
+
+
+def test_one_pass_classification_agrees(lines):
+    from shopstream.sources.track_lines import classify_track_lines
+    rows = classify_track_lines(lines)
+    cols = ["date", "hour", "tracktime", "url", "guid", "sessionid", "uid"]
+    valid = sorted(tuple(r) for r in rows.where("reason IS NULL").select(*cols).collect())
+    assert valid == sorted(tuple(r) for r in parse_track_lines(lines).select(*cols).collect())
+    bad = {r.line_no: r.reason for r in rows.where("reason IS NOT NULL").collect()}
+    assert bad == {r.line_no: r.reason for r in track_line_rejects(lines).collect()}

@@ -9,6 +9,7 @@ anything.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +55,25 @@ def land_track_lines(lines: DataFrame, base: str) -> tuple[str, str]:
     return f"{version}/kind=clicks", f"{version}/kind=rejects"
 
 
+def _read_kind(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    # A landing without rejects (or without valid lines) writes no folder for them.
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_landed_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """Read the quarantine written by ``land_track_lines``."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path).select(
+    return _read_kind(spark, rejects_path, REJECT_SCHEMA).select(
         "log_file", "line_no", "value", "reason")
 
 
 def read_landed_clicks(spark: SparkSession, clicks_path: str) -> DataFrame:
     """Read the landed click table with partition values kept as strings."""
-    df = spark.read.schema(LANDED_CLICK_SCHEMA).parquet(clicks_path)
+    df = _read_kind(spark, clicks_path, LANDED_CLICK_SCHEMA)
     return df.select(*[
         F.when(F.col(c) == EMPTY_PARTITION_VALUE, F.lit("")).otherwise(F.col(c)).alias(c)
         if c in ("date", "hour") else F.col(c) for c in OUTPUT_COLUMNS])

@@ -129,3 +129,12 @@ def test_one_pass_classification_agrees(lines):
     assert valid == sorted(tuple(r) for r in parse_track_lines(lines).select(*cols).collect())
     bad = {r.line_no: r.reason for r in rows.where("reason IS NOT NULL").collect()}
     assert bad == {r.line_no: r.reason for r in track_line_rejects(lines).collect()}
+
+
+def test_landing_without_rejects(spark, lines):
+    import tempfile
+    from shopstream.plans import landing
+    good_only = lines.where("line_no < 100")
+    clicks, rejects = landing.land_track_lines(good_only, tempfile.mkdtemp(prefix="land-"))
+    assert landing.read_landed_rejects(spark, rejects).count() == 0
+    assert landing.read_landed_clicks(spark, clicks).count() == len(GOOD)

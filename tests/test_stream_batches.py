@@ -220,3 +220,21 @@ def test_running_sales_job_quarantines_invalid_orders(spark, tiny):
     runs = sorted(glob.glob(f"{work}/stream_area_running_sales_job/*/run-*"))
     rejects = appended_rows(spark, f"{runs[-1]}/quarantine/rejects", REJECT_SCHEMA)
     assert_same_rows(rejects, duck(tiny), ORDER_MESSAGE_REJECTS_SQL)
+
+
+def test_landing_streams_account_for_every_message(spark, odd):
+    from shopstream.sources.topics import read_topic
+    from shopstream.streaming import landing
+    from shopstream.streaming.sinks import appended_rows
+    for topic, start, table, schema in [
+            ("click_feed", landing.start_click_landing, "clicks", landing.CLICK_TABLE_SCHEMA),
+            ("order_feed", landing.start_order_landing, "orders", landing.ORDER_TABLE_SCHEMA)]:
+        base = run_dir()
+        start(read_topic_stream(spark, f"{odd}/{topic}.parquet"), base)
+        landed = [(r.partition, r.offset) for r in
+                  appended_rows(spark, f"{base}/{table}", schema).collect()]
+        rejected = [(r.partition, r.offset) for r in
+                    appended_rows(spark, f"{base}/rejects", landing.REJECT_SCHEMA).collect()]
+        feed = [(r.partition, r.offset) for r in
+                read_topic(spark, f"{odd}/{topic}.parquet").collect()]
+        assert sorted(landed + rejected) == sorted(feed), topic

@@ -218,3 +218,19 @@ def test_partitioned_warehouse_log_prunes_to_one_hour(spark, tiny):
     expected = flat.where("ds = '2026-03-01' AND hour = '18'")
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, expected.collect()))
     assert one.count() > 0
+
+
+def test_landing_and_rejects_partition_the_input(spark, odd):
+    lines = read_track_lines(spark, f"{odd}/track_lines.parquet")
+    clicks, rejects = landing.land_track_lines(lines, tempfile.mkdtemp(prefix="landing-"))
+    keys = ([(r.log_file, r.line_no) for r in landing.read_landed_clicks(spark, clicks).collect()]
+            + [(r.log_file, r.line_no) for r in landing.read_landed_rejects(spark, rejects).collect()]
+            + [(r.log_file, r.line_no) for r in lines.where(F.col("value") == "").collect()])
+    assert sorted(keys) == sorted((r.log_file, r.line_no) for r in lines.collect())
+
+
+def test_latest_batch_visitors_never_exceed_the_day(spark, odd):
+    latest = {r.date: r.uv for r in visitors.stream_latest_batch_uv_job(spark, odd).collect()}
+    daily = {r.date: r.uv for r in visitors.stream_daily_uv_job(spark, odd).collect()}
+    assert latest.keys() == daily.keys()
+    assert all(latest[d] <= daily[d] for d in daily)

@@ -70,6 +70,7 @@ def test_daily_uv_restart_resumes(spark):
     assert [tuple(r) for r in second.collect()] == [("2016-09-04", 3)]
 
 
+# Order messages made up for the test.
 ORDER_BATCHES = [["1,7,10,2016-09-04 00:00:01", "1,8,5,2016-09-04 00:00:01",
                   "2,9,7,2016-09-04 00:00:01"],
                  ["1,7,20,2016-09-04 00:00:03"]]
@@ -164,6 +165,7 @@ def test_results_do_not_depend_on_batching(spark, tiny):
 
 def test_landing_restart_neither_loses_nor_repeats(spark):
     from shopstream.streaming import landing
+    # Made-up clicks, one malformed and one NULL message among them.
     folder = deliver([[f"{T},a,u1", "bad", f"{T},b,u2"], [f"{T},c,u3", None]])
     base = run_dir()
     first_only = f"{folder}/batch-0000.parquet"

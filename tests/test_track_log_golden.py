@@ -23,6 +23,7 @@ def line(url, guid, sessionid, tracktime, uid):
     return "\t".join(fields)
 
 
+# Log lines made up for the test.
 GOOD = [
     line("/sale/Aa1", "g1", "s1", f"{D1} 18:00:01", "1"),
     line("/sale/aA1?x=1", "g2", "s1", f"{D1} 18:00:02", "1"),
@@ -33,6 +34,7 @@ GOOD = [
     line("/home", "g5", "", f"{D1} 20:00:01", ""),
     line("/sale/aa1", "g1", "s1", f"{D2} 00:00:01", "7"),
 ]
+# Deliberately malformed lines, made up for the test.
 BAD = [
     ("short", "a\tb\tc"),
     ("spaces", "   "),

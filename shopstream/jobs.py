@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import formats, joins, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import sales, stateful, visitors, words
+from shopstream.streaming import campaigns, sales, stateful, visitors, words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_visit_report": reports.daily_visit_report,
@@ -55,4 +55,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_daily_uv_watermarked": visitors.stream_daily_uv_watermarked,
     "approx_stream_daily_uv": visitors.approx_stream_daily_uv,
     "stream_latest_batch_uv_job": visitors.stream_latest_batch_uv_job,
+    "stream_campaign_traffic": campaigns.stream_campaign_traffic,
 }

@@ -5,7 +5,7 @@ import pytest
 
 from shopstream.plans import formats, joins, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import sales, stateful, visitors, words
+from shopstream.streaming import campaigns, sales, stateful, visitors, words
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -60,6 +60,8 @@ CASES = {
     "area_seeded_totals_batch": (messages.area_seeded_totals_batch,
                                  stateful.STREAM_AREA_SEEDED_TOTAL_SQL),
     "session_length_report": (reports.session_length_report, reports.SESSION_LENGTH_REPORT_SQL),
+    "stream_campaign_traffic": (campaigns.stream_campaign_traffic,
+                                campaigns.STREAM_CAMPAIGN_TRAFFIC_SQL),
 }
 
 

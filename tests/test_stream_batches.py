@@ -139,6 +139,12 @@ def test_results_do_not_depend_on_batching(spark, tiny):
     assert_same_rows(visitors.latest_batch_uv_result(spark, base), con,
                      visitors.STREAM_LATEST_BATCH_UV_SQL)
 
+    from shopstream.streaming import campaigns
+    base = run_dir()
+    campaigns.start_campaign_traffic(clicks(), base)
+    assert_same_rows(campaigns.campaign_traffic_result(spark, base), con,
+                     campaigns.STREAM_CAMPAIGN_TRAFFIC_SQL)
+
     base = run_dir()
     sales.start_running_sales(orders(), base)
     assert_same_rows(sales.last_complete_result(spark, f"{base}/out", sales.RUNNING_SALES_SCHEMA),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,9 +27,18 @@ def read_json_lines(spark: SparkSession, path: str,
     return reader.json(path)
 
 
+CORRUPT_RECORD = "_corrupt_record"
+
+
 def query_json_people(spark: SparkSession, path: str, view: str = "people") -> DataFrame:
-    """People records from JSON lines, registered as ``view`` and selected with SQL."""
+    """People records from JSON lines, registered as ``view`` and selected with SQL.
+
+    Columns are the inferred keys in name order plus ``_corrupt_record``,
+    which is present (all NULL) even when every line is well-formed.
+    """
     people = read_json_lines(spark, path)
+    if CORRUPT_RECORD not in people.columns:
+        people = people.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
     cols = ", ".join(f"`{c}`" for c in sorted(people.columns))
     return sql_over_view(people, view, f"SELECT {cols} FROM {view}")
 

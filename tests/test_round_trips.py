@@ -70,3 +70,16 @@ def test_every_job_is_listed_with_a_description():
     assert len(JOBS) >= 40
     for name, job in JOBS.items():
         assert (job.__doc__ or "").strip(), name
+
+
+def test_json_people_always_has_the_corrupt_record_column(spark):
+    import tempfile
+    from shopstream.sources.formats import query_json_people
+    folder = tempfile.mkdtemp(prefix="json-")
+    # Made-up people, all well-formed.
+    with open(f"{folder}/people.json", "w", encoding="utf-8") as f:
+        f.write('{"name":"Ann","age":3}\n{"name":"Bo"}\n\n')
+    df = query_json_people(spark, folder)
+    assert df.columns == ["_corrupt_record", "age", "name"]
+    assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted(
+        [(None, None, "Bo"), (None, 3, "Ann")], key=repr)

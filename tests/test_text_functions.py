@@ -125,3 +125,28 @@ def test_split_property_random_strings(spark):
     for r in rows:
         assert r.sp == java_split(r.v, " "), repr(r.v)
         assert r.cm == java_split(r.v, ","), repr(r.v)
+
+
+def test_campaign_names_random_urls(spark):
+    import re
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["sale/", "SALE/", "sale", "/", "a", "Z", "7", "-", "é", "?x=1",
+                              "whole", "pre"])
+    samples: list[str] = []
+
+    @settings(max_examples=400, database=None)
+    @given(st.lists(pieces, max_size=8).map("".join))
+    def collect(url):
+        samples.append(url)
+
+    collect()
+
+    def expected(url):
+        m = re.search(r"sale/([a-zA-Z0-9]+)", url)
+        return m.group(1).lower() if m else None
+
+    df = spark.createDataFrame([(u,) for u in samples], "url string")
+    for r in df.select("url", campaign_name("url").alias("c")).collect():
+        assert r.c == expected(r.url), r.url

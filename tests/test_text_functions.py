@@ -150,3 +150,27 @@ def test_campaign_names_random_urls(spark):
     df = spark.createDataFrame([(u,) for u in samples], "url string")
     for r in df.select("url", campaign_name("url").alias("c")).collect():
         assert r.c == expected(r.url), r.url
+
+
+def test_int32_text_random_strings(spark):
+    import re
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples: list[str] = []
+
+    @settings(max_examples=400, database=None)
+    @given(st.one_of(
+        st.text(alphabet=["+", "-", "0", "1", "9", " ", ".", "e"], max_size=12),
+        st.integers(min_value=-2**33, max_value=2**33).map(str)))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+
+    def expected(s):
+        return bool(re.fullmatch(r"[+-]?[0-9]+", s)) and -2**31 <= int(s) < 2**31
+
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    for r in df.select("t", is_int32_text("t").alias("ok")).collect():
+        assert r.ok is expected(r.t), repr(r.t)

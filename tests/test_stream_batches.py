@@ -246,3 +246,16 @@ def test_landing_streams_account_for_every_message(spark, odd):
         feed = [(r.partition, r.offset) for r in
                 read_topic(spark, f"{odd}/{topic}.parquet").collect()]
         assert sorted(landed + rejected) == sorted(feed), topic
+
+
+def test_watermarked_sales_ignore_very_late_orders(spark):
+    # Made-up orders: day 10 first, then an order for day 1, nine days late.
+    fresh, late = "2016-09-10 10:00:00", "2016-09-01 10:00:00"
+    folder = deliver([[f"1,1,10,{fresh}", f"2,2,5,{fresh}"], [f"1,3,7,{fresh}"],
+                      [f"1,4,100,{late}", f"1,5,1,{fresh}"]])
+    base = run_dir()
+    sales.start_watermarked_sales(orders_stream(spark, folder), base)
+    got = {(r.date, r.area_id): r.total for r in
+           sales.latest_per_key(spark, f"{base}/out", sales.AREA_SALES_SCHEMA,
+                                ["date", "area_id"]).collect()}
+    assert got == {("2016-09-10", "1"): 18, ("2016-09-10", "2"): 5}

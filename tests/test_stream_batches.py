@@ -259,3 +259,17 @@ def test_watermarked_sales_ignore_very_late_orders(spark):
            sales.latest_per_key(spark, f"{base}/out", sales.AREA_SALES_SCHEMA,
                                 ["date", "area_id"]).collect()}
     assert got == {("2016-09-10", "1"): 18, ("2016-09-10", "2"): 5}
+
+
+def test_window_sales_late_after_drops_only_with_a_watermark(spark):
+    # Made-up orders: the third delivery carries an order an hour behind the others.
+    t1, t2, old = "2016-09-04 10:00:01", "2016-09-04 10:00:03", "2016-09-04 09:00:01"
+    folder = deliver([[f"1,1,10,{t1}"], [f"1,2,5,{t2}"], [f"1,3,100,{old}"]])
+    totals = {}
+    for late_after in (None, "1 minute"):
+        base = run_dir()
+        orders = orders_stream(spark, folder).withColumn("order_ts", F.to_timestamp("order_time"))
+        sales.start_window_sales(orders, base, "order_ts", late_after=late_after)
+        totals[late_after] = sum(r.total for r in sales.window_sales_result(spark, base).collect())
+    assert totals[None] == 5 * (10 + 5 + 100)
+    assert totals["1 minute"] == 5 * (10 + 5)

@@ -83,3 +83,13 @@ def test_json_people_always_has_the_corrupt_record_column(spark):
     assert df.columns == ["_corrupt_record", "age", "name"]
     assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted(
         [(None, None, "Bo"), (None, 3, "Ann")], key=repr)
+
+
+def test_command_line_writes_a_job_result(spark, tiny):
+    import tempfile
+    from shopstream.__main__ import main
+    out = f"{tempfile.mkdtemp(prefix='cli-')}/report"
+    assert main(["daily_pv_uv", tiny, "--output", out]) == 0
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    from shopstream.plans.reports import daily_pv_uv
+    assert written == sorted(tuple(r) for r in daily_pv_uv(spark, tiny).collect())

@@ -93,3 +93,16 @@ def test_command_line_writes_a_job_result(spark, tiny):
     written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     from shopstream.plans.reports import daily_pv_uv
     assert written == sorted(tuple(r) for r in daily_pv_uv(spark, tiny).collect())
+
+
+def test_json_lines_with_a_declared_schema(spark):
+    import tempfile
+    from shopstream.sources.formats import read_json_lines
+    folder = tempfile.mkdtemp(prefix="json-")
+    # Made-up people; the extra key is not in the declared schema.
+    with open(f"{folder}/people.json", "w", encoding="utf-8") as f:
+        f.write('{"name":"Ann","age":3,"city":"X"}\n{"name":"Bo"}\n')
+    df = read_json_lines(spark, folder, "name string, age bigint")
+    assert df.columns == ["name", "age"]
+    assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted(
+        [("Ann", 3), ("Bo", None)], key=repr)

@@ -168,14 +168,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .agg(F.min("id").alias("class"), F.first("bands").alias("bands")))
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("class").alias("b"), F.max("class").alias("top")).where("b < top")
-    candidates = (banded.join(shared, "band").where("class != b")
-                  .select(F.col("class").alias("a"), "b").distinct())
+    # A class has a first member in each of its bands at most.  Tying the others to the
+    # smallest of them connects the same classes with far fewer distinct pairs.
+    firsts = (banded.join(shared, "band").where("class != b")
+              .groupBy("class").agg(F.collect_set("b").alias("firsts")))
+    candidates = (firsts.select(F.array_min("firsts").alias("a"),
+                                F.explode(F.concat("firsts", F.array("class"))).alias("b"))
+                  .where("a != b").distinct())
     clusters = connected_components(candidates, f"{folder}/clusters")
 
     blocks = (clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     members = clusters.join(blocks, "component").select(
         F.col("node").alias("id"), F.col("component").alias("cluster"), "blocks")
-    sets = (texts.join(members, "id")
+    # A merge join at every size: the number of members grows with the corpus.
+    sets = (texts.join(members.hint("merge"), "id")
             .mapInArrow(lambda b: _sets(b, size), "id long, cluster long, blocks int, shingles binary"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     links = (sets.withColumn("own", own)

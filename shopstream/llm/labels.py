@@ -19,17 +19,30 @@ def training_labels(labels: DataFrame, label_col: str, folds: int, fold: int, id
             .where("label = most").select(id_col, F.col("label").cast("int").alias("label")))
 
 
-def fit_logistic(features: np.ndarray, label: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights (the first for the constant) of a ridge logistic regression, by Newton's method."""
+def fit_logistic(features: np.ndarray, label: np.ndarray, penalty: float = 1.0,
+                 known: np.ndarray | float = 0.0) -> np.ndarray:
+    """Weights (the first for the constant) of a ridge logistic regression, by Newton's method.
+
+    ``known`` are log odds that each row has apart from its features.
+    """
     x = np.column_stack([np.ones(len(features)), features])
     weights = np.zeros(x.shape[1])
     ridge = penalty * np.eye(x.shape[1])
     ridge[0, 0] = 1e-3
+
+    def loss(w: np.ndarray) -> float:
+        odds = x @ w + known
+        return np.logaddexp(0, odds).sum() - label @ odds + w @ ridge @ w / 2
+
+    now = loss(weights)
     for _ in range(50):
-        p = logistic(x @ weights)
+        p = logistic(x @ weights + known)
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (label - p) - ridge @ weights)
-        weights += step
-        if np.abs(step).max() < 1e-8:
+        # Halve steps that overshoot.
+        while (then := loss(weights + step)) > now and np.abs(step).max() > 1e-8:
+            step /= 2
+        weights, now = weights + step, then
+        if np.abs(step).max() < 1e-6:
             break
     return weights
 

@@ -200,6 +200,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one document of each near-duplicate group, that with the smallest id, with all its columns.
+
+    Of rows that share an id only one is kept, and rows with a null id all are.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col)
+    dropped = groups.where(~F.col("kept")).select(id_col).distinct()
+    others = docs.join(dropped.hint("merge"), id_col, "left_anti").select(*docs.columns)
+    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+    if repeated.isEmpty():
+        return others
+    first = others.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
+    return first.union(others.where(F.col(id_col).isNull()))
+
+
 def near_duplicate_report(spark, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))

@@ -177,6 +177,29 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules=RULES, min_word
                     (~failed & (F.col("quality") >= keep_from)).alias("kept")))
 
 
+def keep_good(docs: DataFrame, text_col: str = "text", rules=RULES, min_words: int = 50, max_repeated: int = 50,
+              keep_from: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` would keep, with all their columns.
+
+    Texts are read twice, once to learn from all votes and once to filter, and never shuffled.
+    """
+    counted = "votes long"
+    seen = (docs.select(text_col).mapInArrow(
+        lambda b: (x.select(["votes"]) for x in _votes(b, text_col, rules, [])), counted).groupBy("votes").count().toPandas())
+    patterns = seen["votes"].to_numpy(np.int64)
+    quality = fit_votes(patterns, seen["count"].to_numpy(float), len(rules))
+    good = patterns[quality >= keep_from]
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            voted = next(_votes(iter([batch]), text_col, rules, []))
+            words, repeated, votes = (voted.column(c).to_numpy() for c in ("n_words", "n_repeat_words", "votes"))
+            passes = (words >= min_words) & (100 * repeated <= max_repeated * words) & np.isin(votes, good)
+            yield batch.filter(pa.array(passes))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def quality_rule_report(spark, data_dir: str) -> DataFrame:
     """Counts, probability of good quality and verdict for every document."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")

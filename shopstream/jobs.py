@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import formats, joins, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, sales, stateful, visitors, words
+from shopstream.streaming import campaigns, sales, seeded, visitors, words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_visit_report": reports.daily_visit_report,
@@ -50,7 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_area_window_sales_job": sales.stream_area_window_sales_job,
     "stream_area_window_sales_arrival": sales.stream_area_window_sales_arrival,
     "stream_area_sales_watermarked": sales.stream_area_sales_watermarked,
-    "stream_area_seeded_total_job": stateful.stream_area_seeded_total_job,
+    "stream_area_seeded_total_job": seeded.stream_area_seeded_total_job,
     "stream_daily_uv_job": visitors.stream_daily_uv_job,
     "stream_daily_uv_watermarked": visitors.stream_daily_uv_watermarked,
     "approx_stream_daily_uv": visitors.approx_stream_daily_uv,

@@ -19,8 +19,9 @@ from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_order_messages
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming.landing import start_order_quarantine
-from shopstream.streaming.sinks import (batch_table_sink, last_complete_result,
-                                        latest_per_key, run_to_completion)
+from shopstream.streaming.quarantine import split_future_days
+from shopstream.streaming.sinks import (batch_table_sink, last_complete_result, latest_per_key,
+                                        read_batches, run_to_completion, write_batch)
 
 RUNNING_SALES_SCHEMA = struct(
     ("date", "string"), ("area_id", "string"), ("day_area", "string"), ("total", "bigint"))
@@ -69,35 +70,48 @@ def stream_area_running_sales_job(spark: SparkSession, data_dir: str) -> DataFra
 # ---- sliding windows ----------------------------------------------------------
 
 def window_sales(orders: DataFrame, time_col: str, length: str = WINDOW_LENGTH,
-                 slide: str = WINDOW_SLIDE, late_after: str | None = None) -> DataFrame:
+                 slide: str = WINDOW_SLIDE) -> DataFrame:
     """Sums per (window, date, area_id) over sliding windows of ``time_col``.
 
-    Each order lands in length/slide windows; partial sums combine map-side
-    before the shuffle.  Only windows holding an order produce a row.  With
-    ``late_after`` a watermark lets Spark drop closed windows' state (and
-    ignore orders later than that); without it every order counts.
+    Only windows holding an order produce a row.
     """
-    src = orders.where(F.col(time_col).isNotNull())
-    if late_after:
-        src = src.withWatermark(time_col, late_after)
-    sums = src.groupBy(F.window(time_col, length, slide).alias("w"), "date", "area_id").agg(
+    sums = orders.where(F.col(time_col).isNotNull()).groupBy(
+        F.window(time_col, length, slide).alias("w"), "date", "area_id").agg(
         F.sum("amount").cast("bigint").alias("total"))
     return sums.select(F.col("w.start").alias("window_start"),
                        F.col("w.end").alias("window_end"), "date", "area_id", "total")
 
 
-def start_window_sales(orders: DataFrame, base: str, time_col: str,
-                       trigger: dict | None = None, late_after: str | None = None) -> StreamingQuery:
-    windows = window_sales(orders, time_col, late_after=late_after)
-    writer = windows.writeStream.outputMode("update").foreachBatch(
-        batch_table_sink(f"{base}/out"))
+def start_window_sales(orders: DataFrame, base: str, time_col: str, trigger: dict | None = None,
+                       late_after: str | None = None) -> StreamingQuery:
+    """Write the sales of each slide interval (a pane); ``window_sales_result`` builds the windows.
+
+    Without ``late_after`` every micro-batch writes its own sums and no state
+    is kept, so no order is lost however late it or its topic partition is.
+    With it, a pane closes that long after the newest time seen in any topic
+    partition, and later orders for it are ignored.
+    """
+    if late_after:
+        panes = window_sales(orders.withWatermark(time_col, late_after), time_col, WINDOW_SLIDE)
+        writer = panes.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/totals"))
+    else:
+        def sink(df: DataFrame, batch_id: int) -> None:
+            write_batch(window_sales(df, time_col, WINDOW_SLIDE), f"{base}/out", batch_id)
+        writer = orders.writeStream.foreachBatch(sink)
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 
 def window_sales_result(spark: SparkSession, base: str) -> DataFrame:
-    """Final window totals of a window-sales stream: the newest row per window and key."""
-    return latest_per_key(spark, f"{base}/out", WINDOW_SALES_SCHEMA,
-                          ["window_start", "date", "area_id"])
+    """Total of every sliding window, from the panes written so far.
+
+    Sums of single micro-batches (``out``) add up; of totals kept in state
+    (``totals``) the newest of each pane counts.
+    """
+    keys = ["window_start", "date", "area_id"]
+    parts = read_batches(spark, f"{base}/out", WINDOW_SALES_SCHEMA).select(*keys, "total")
+    kept = latest_per_key(spark, f"{base}/totals", WINDOW_SALES_SCHEMA, keys).select(*keys, "total")
+    panes = parts.union(kept).groupBy(*keys).agg(F.sum("total").alias("amount"))
+    return window_sales(panes, "window_start")
 
 
 def stream_area_window_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +124,9 @@ def stream_area_window_sales_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_area_window_sales_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding 10 s / 2 s sales per day and area on arrival time.
-
-    Arrival time only grows within a topic partition, so a short watermark
-    bounds the state without dropping orders.
-    """
+    """Sliding 10 s / 2 s sales per day and area on arrival time."""
     base = run_dir(spark, "stream_area_window_sales_arrival", data_dir)
-    start_window_sales(_orders(spark, data_dir), base, "timestamp", late_after="10 minutes")
+    start_window_sales(_orders(spark, data_dir), base, "timestamp")
     return window_sales_result(spark, base)
 
 
@@ -128,11 +138,14 @@ def start_watermarked_sales(orders: DataFrame, base: str, trigger: dict | None =
 
     The key carries the day as a timestamp; once the watermark passes a day
     its totals are final, its state is dropped and later orders for it are
-    ignored.  Only keys changed by a batch are emitted.
+    ignored.  Only keys changed by a batch are emitted.  Orders dated more
+    than a day after their arrival go to ``base/rejects``, as one of them
+    would otherwise close all present days.
     """
     day = F.try_to_timestamp(F.concat(F.col("date"), F.lit(" 00:00:00+0000")),
                              F.lit("yyyy-MM-dd HH:mm:ssZ"))
     keyed = orders.withColumn("day", day).where(F.col("day").isNotNull())
+    keyed = split_future_days(keyed, "timestamp", base, trigger)
     totals = (keyed.withWatermark("day", late_after)
               .groupBy("day", "date", "area_id")
               .agg(F.sum("amount").cast("bigint").alias("total"))

@@ -1,10 +1,11 @@
 """Idempotent micro-batch sinks and readers of their output.
 
-Each micro-batch is written to ``<path>/batch_id=<n>/attempt=<id>``.  Files
-become visible only when a write commits, and a micro-batch replayed after a
-failure produces the same rows, so readers keep exactly one committed
-attempt per batch: the table holds every batch exactly once and nothing is
-ever deleted or overwritten.  Readers reconstruct the stream's result: all
+Each micro-batch is written to ``<path>/batch_id=<n>/attempt=<id>``, and only
+when that write has returned is its attempt recorded in ``<path>-commits``.
+A driver that dies while files are being moved leaves an unrecorded attempt,
+which no reader sees.  A micro-batch replayed after a failure has the same
+rows, so readers keep one recorded attempt per batch: the table holds every
+batch exactly once and nothing is ever deleted or overwritten.  Readers reconstruct the stream's result: all
 rows (append), the rows of the last batch (complete mode) or the newest row
 per key (update mode).
 """
@@ -23,13 +24,20 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+COMMIT_SCHEMA = StructType([StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one attempt at a micro-batch's rows to a folder of its own."""
+    """Write one attempt at a micro-batch's rows to a folder of its own, then record it.
+
+    Rows are rebalanced first, so a small batch is one file however many
+    shuffle partitions the stream has.
+    """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(
+    df.hint("rebalance").write.mode("errorifexists").parquet(
         f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    record = df.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{path}-commits")
 
 
 def batch_table_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -58,18 +66,17 @@ def split_sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by a batch sink, with their ``batch_id``; of a batch
-    written more than once (a replay), only the first committed attempt."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType()),
-                                             StructField(ATTEMPT_COLUMN, StringType())])
+    recorded more than once (a replay), only the first attempt."""
+    full = StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
     try:
-        rows = spark.read.schema(full).parquet(path)
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}-commits")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], StructType(full.fields[:-1]))
-    first = rows.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return rows.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN]).select(
-        *schema.fieldNames(), BATCH_COLUMN)
+    first = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return (spark.read.schema(full).parquet(path).join(first, [BATCH_COLUMN, ATTEMPT_COLUMN])
+            .select(*schema.fieldNames(), BATCH_COLUMN))
 
 
 def appended_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,7 +6,7 @@
 * a HyperLogLog sketch of bounded size per day instead of exact state;
 * visitors per day within the latest 2-second arrival batch holding the day.
 
-The exact streams keep one state row per (day, visitor) and count each
+The exact daily streams keep one state row per (day, visitor) and count each
 visitor once, in the micro-batch that first sees it.  They use a streaming
 aggregation rather than ``dropDuplicates`` because an aggregation combines
 rows on the map side before its shuffle: a visitor holding a large share of
@@ -30,12 +30,12 @@ from shopstream.schemas import struct
 from shopstream.session import run_dir, table_path
 from shopstream.sources.messages import parse_click_messages
 from shopstream.sources.topics import read_topic_stream
+from shopstream.streaming.quarantine import split_future_days
 from shopstream.streaming.sinks import (batch_table_sink, latest_per_key, read_batches,
                                         run_to_completion, write_batch)
 
 NEW_VISITORS_SCHEMA = struct(("date", "string"), ("new_visitors", "bigint"))
-NEW_BATCH_VISITORS_SCHEMA = struct(
-    ("date", "string"), ("batch_time", "timestamp"), ("new_visitors", "bigint"))
+BATCH_VISITORS_SCHEMA = struct(("date", "string"), ("batch_time", "timestamp"), ("guid", "string"))
 APPROX_UV_SCHEMA = struct(("date", "string"), ("uv_estimate", "double"))
 BATCH_SECONDS = 2
 
@@ -108,9 +108,10 @@ def start_daily_uv_watermarked(clicks: DataFrame, base: str, trigger: dict | Non
                                late_after: str = "2 days") -> StreamingQuery:
     """Daily visitors with a watermark on the day: state for days older than
     ``late_after`` behind the newest day seen is dropped, and messages for
-    such days are ignored."""
-    keyed = (clicks.withColumn("day", _day_ts()).where(F.col("day").isNotNull())
-             .withWatermark("day", late_after))
+    such days are ignored.  Clicks dated more than a day after their arrival
+    go to ``base/rejects``, as one of them would close all present days."""
+    keyed = (clicks.withColumn("day", _day_ts()).where(F.col("day").isNotNull()))
+    keyed = split_future_days(keyed, "arrival", base, trigger).withWatermark("day", late_after)
     return _start_new_visitors(keyed, ["day", "date", "guid"], ["date"], base, trigger)
 
 
@@ -137,26 +138,35 @@ def approx_stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{base}/out", APPROX_UV_SCHEMA, ["date"])
 
 
+def latest_batch_visitors(clicks: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Distinct visitors of each date in the latest arrival interval that holds the date."""
+    micros = batch_seconds * 1_000_000
+    batch_time = F.timestamp_seconds(F.floor(F.unix_micros("arrival") / micros) * batch_seconds)
+    timed = clicks.withColumn("batch_time", batch_time)
+    last = timed.groupBy("date").agg(F.max("batch_time").alias("batch_time"))
+    return timed.join(last, ["date", "batch_time"]).select(*BATCH_VISITORS_SCHEMA.names).distinct()
+
+
 def start_latest_batch_uv(clicks: DataFrame, base: str, trigger: dict | None = None,
-                          batch_seconds: int = BATCH_SECONDS,
-                          late_after: str = "1 minute") -> StreamingQuery:
-    """New visitors per (2-second arrival batch, date), written per micro-batch.
+                          batch_seconds: int = BATCH_SECONDS) -> StreamingQuery:
+    """Write, for every micro-batch, the visitors of each date's latest arrival interval in it.
 
-    The batch start is the watermarked column and a grouping key, so a
-    batch's state is dropped once the watermark passes it.
+    No state is kept.  The latest interval of all is the latest one of some
+    micro-batch, so no other interval is ever needed.
     """
-    micros = batch_seconds * 1_000_000
-    batch_time = F.timestamp_seconds(F.floor(F.unix_micros("arrival") / micros) * batch_seconds)
-    keyed = clicks.withColumn("batch_time", batch_time).withWatermark("batch_time", late_after)
-    return _start_new_visitors(keyed, ["batch_time", "date", "guid"], ["date", "batch_time"],
-                               base, trigger)
+    def sink(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            write_batch(latest_batch_visitors(df, batch_seconds), f"{base}/out", batch_id)
+        finally:
+            df.unpersist()
+    return run_to_completion(clicks.writeStream.foreachBatch(sink), f"{base}/checkpoint", trigger)
 
 
 def latest_batch_uv_result(spark: SparkSession, base: str) -> DataFrame:
-    """Per date, the latest arrival batch holding it and its distinct visitors."""
-    rows = read_batches(spark, f"{base}/out", NEW_BATCH_VISITORS_SCHEMA)
-    per_batch = rows.groupBy("date", "batch_time").agg(
-        F.sum("new_visitors").cast("bigint").alias("uv"))
+    """Per date, the latest arrival interval holding it and its distinct visitors."""
+    rows = read_batches(spark, f"{base}/out", BATCH_VISITORS_SCHEMA)
+    per_batch = rows.groupBy("date", "batch_time").agg(F.count_distinct("guid").alias("uv"))
     newest = per_batch.groupBy("date").agg(
         F.max_by(F.struct("batch_time", "uv"), "batch_time").alias("b"))
     return newest.select("date", "b.batch_time", "b.uv")

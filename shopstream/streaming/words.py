@@ -2,9 +2,10 @@
 
 A batch is the set of messages whose arrival timestamp lies in
 ``[t, t + 2 s)`` with ``t`` a multiple of 2 seconds; counts never carry over
-from one batch to the next.  The stream aggregates on that tumbling arrival
-window, so the result does not depend on how the engine cuts micro-batches,
-and a watermark on arrival time lets it drop the state of closed batches.
+from one batch to the next.  The stream keeps no state: every micro-batch
+writes its own counts for each arrival interval, and readers add them up.  So
+the result does not depend on how the engine cuts micro-batches, and topic
+partitions may lag behind each other by any time.
 """
 
 from __future__ import annotations
@@ -18,35 +19,39 @@ from shopstream.plans.messages import WORD_TOKENS_SQL
 from shopstream.schemas import struct
 from shopstream.session import run_dir, table_path
 from shopstream.sources.topics import read_topic_stream
-from shopstream.streaming.sinks import batch_table_sink, latest_per_key, run_to_completion
+from shopstream.streaming.sinks import read_batches, run_to_completion, write_batch
 
 BATCH_SECONDS = 2
 WORD_COUNT_SCHEMA = struct(
     ("batch_time", "timestamp"), ("word", "string"), ("count", "bigint"))
 
 
-def batch_word_counts(feed: DataFrame, batch_seconds: int = BATCH_SECONDS,
-                      late_after: str = "1 minute") -> DataFrame:
-    """Streaming counts per (batch_time, word)."""
-    toks = tokens(feed.withWatermark("timestamp", late_after), keep=("timestamp",))
-    # Grouping on the window of the watermarked column lets closed batches' state go.
-    counts = toks.groupBy(F.window("timestamp", f"{batch_seconds} seconds").alias("w"),
-                          "word").agg(F.count(F.lit(1)).alias("count"))
+def batch_word_counts(feed: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Counts per (batch_time, word) of the given messages."""
+    window = F.window("timestamp", f"{batch_seconds} seconds").alias("w")
+    counts = tokens(feed, keep=("timestamp",)).groupBy(window, "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("w.start").alias("batch_time"), "word", "count")
 
 
 def start_batch_word_count(feed: DataFrame, base: str, trigger: dict | None = None,
                            batch_seconds: int = BATCH_SECONDS) -> StreamingQuery:
-    counts = batch_word_counts(feed, batch_seconds)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/out"))
-    return run_to_completion(writer, f"{base}/checkpoint", trigger)
+    """Write the counts of every micro-batch to ``base/out``."""
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch(batch_word_counts(df, batch_seconds), f"{base}/out", batch_id)
+    return run_to_completion(feed.writeStream.foreachBatch(sink), f"{base}/checkpoint", trigger)
+
+
+def batch_word_count_result(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts of every arrival interval, over all micro-batches."""
+    return (read_batches(spark, f"{base}/out", WORD_COUNT_SCHEMA).groupBy("batch_time", "word")
+            .agg(F.sum("count").cast("bigint").alias("count")))
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``word_feed``; return the word counts of every 2-second batch."""
     base = run_dir(spark, "stream_word_count_job", data_dir)
     start_batch_word_count(read_topic_stream(spark, table_path(data_dir, "word_feed")), base)
-    return latest_per_key(spark, f"{base}/out", WORD_COUNT_SCHEMA, ["batch_time", "word"])
+    return batch_word_count_result(spark, base)
 
 
 # DuckDB SQL for the per-batch word counts.

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 T0 = dt.datetime(2016, 9, 4, 0, 0, 1, tzinfo=dt.timezone.utc)
@@ -61,3 +62,21 @@ def deliver_table(path: str, parts: int) -> str:
         os.utime(file, (stamp, stamp))
         start = end
     return folder
+
+
+def deliver_by_partition(path: str, parts: int = 2) -> str:
+    """Copy a topic table so that one topic partition comes after the other, each
+    in ``parts`` files: the last one lags behind by the whole topic.  Returns the folder."""
+    table = pq.read_table(path)
+    folder = tempfile.mkdtemp(prefix="topic-")
+    number = 0
+    for partition in sorted(set(table.column("partition").to_pylist()), reverse=True):
+        rows = table.filter(pc.equal(table.column("partition"), partition)).sort_by("offset")
+        size = -(-rows.num_rows // parts)
+        for start in range(0, rows.num_rows, size):
+            file = os.path.join(folder, f"part-{number:04d}.parquet")
+            pq.write_table(rows.slice(start, size), file)
+            stamp = 1_000_000_000 + number * 10
+            os.utime(file, (stamp, stamp))
+            number += 1
+    return folder

@@ -60,12 +60,12 @@ def test_stream_estimates_and_watermarked_streams(spark, data_root):
     # with the exact results.
     wm = {r.date: r.uv for r in visitors.stream_daily_uv_watermarked(spark, data_dir).collect()}
     parsable = {d: u for d, u in exact.items() if len(d) == 10 and d[:2] == "20"}
-    assert {d: wm[d] for d in parsable if d in wm} == parsable
+    assert {d: u for d, u in wm.items() if d in parsable} == parsable
     totals = {(r.date, r.area_id): r.total
               for r in sales.stream_area_sales_watermarked(spark, data_dir).collect()}
     batch = {(r.date, r.area_id): r.total
              for r in sales.stream_area_running_sales_job(spark, data_dir).collect()}
-    assert totals == {k: v for k, v in batch.items() if k in totals}
+    assert totals == {k: v for k, v in batch.items() if k[0] in parsable}
 
 
 def test_landing_rerun_replaces_output(spark, tiny):

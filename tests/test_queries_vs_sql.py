@@ -5,7 +5,7 @@ import pytest
 
 from shopstream.plans import formats, joins, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, sales, stateful, visitors, words
+from shopstream.streaming import campaigns, sales, seeded, visitors, words
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -47,8 +47,8 @@ CASES = {
                                      sales.STREAM_AREA_WINDOW_SALES_SQL),
     "stream_area_window_sales_arrival": (sales.stream_area_window_sales_arrival,
                                          sales.STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL),
-    "stream_area_seeded_total_job": (stateful.stream_area_seeded_total_job,
-                                     stateful.STREAM_AREA_SEEDED_TOTAL_SQL),
+    "stream_area_seeded_total_job": (seeded.stream_area_seeded_total_job,
+                                     seeded.STREAM_AREA_SEEDED_TOTAL_SQL),
     "stream_daily_uv_job": (visitors.stream_daily_uv_job, visitors.STREAM_DAILY_UV_SQL),
     "stream_latest_batch_uv_job": (visitors.stream_latest_batch_uv_job,
                                    visitors.STREAM_LATEST_BATCH_UV_SQL),
@@ -58,7 +58,7 @@ CASES = {
     "label_traffic_report": (joins.label_traffic_report, joins.LABEL_TRAFFIC_REPORT_SQL),
     "hourly_traffic_report": (reports.hourly_traffic_report, reports.HOURLY_TRAFFIC_REPORT_SQL),
     "area_seeded_totals_batch": (messages.area_seeded_totals_batch,
-                                 stateful.STREAM_AREA_SEEDED_TOTAL_SQL),
+                                 seeded.STREAM_AREA_SEEDED_TOTAL_SQL),
     "session_length_report": (reports.session_length_report, reports.SESSION_LENGTH_REPORT_SQL),
     "stream_campaign_traffic": (campaigns.stream_campaign_traffic,
                                 campaigns.STREAM_CAMPAIGN_TRAFFIC_SQL),

@@ -4,11 +4,12 @@ Messages are invented for the test.  One batch cannot tell a per-batch count
 from a cumulative one, so every case has at least two batches.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.sources.messages import parse_click_messages, parse_order_messages
 from shopstream.sources.topics import read_topic_stream
-from shopstream.streaming import sales, stateful, visitors, words
+from shopstream.streaming import sales, seeded, visitors, words
 from shopstream.streaming.sinks import read_batches
 from tests.streams import deliver, run_dir
 
@@ -27,8 +28,7 @@ def test_word_count_per_batch(spark):
     base = run_dir()
     words.start_batch_word_count(read_topic_stream(spark, folder, max_files_per_trigger=1), base)
     got = sorted((r.batch_time.second, r.word, r["count"]) for r in
-                 words.latest_per_key(spark, f"{base}/out", words.WORD_COUNT_SCHEMA,
-                                      ["batch_time", "word"]).collect())
+                 words.batch_word_count_result(spark, base).collect())
     assert got == sorted([(0, "a", 2), (0, "b", 2), (0, "c", 1), (0, "", 1),
                           (2, "a", 1), (2, "", 1)])
 
@@ -51,10 +51,10 @@ def test_daily_uv_cumulative_and_latest_batch(spark):
     base2 = run_dir()
     clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
     visitors.start_latest_batch_uv(clicks, base2)
-    per_batch = by_batch(spark, f"{base2}/out", visitors.NEW_BATCH_VISITORS_SCHEMA,
-                         ["date", "new_visitors"])
+    per_batch = by_batch(spark, f"{base2}/out", visitors.BATCH_VISITORS_SCHEMA, ["date", "guid"])
     assert [v for _, v in sorted(per_batch.items())] == [
-        [("2016-09-04", 2)], [("2016-09-04", 2)], [("2016-09-04", 1)]]
+        [("2016-09-04", "a"), ("2016-09-04", "b")], [("2016-09-04", "b"), ("2016-09-04", "c")],
+        [("2016-09-04", "")]]
     latest = visitors.latest_batch_uv_result(spark, base2).collect()
     assert [(r.date, r.batch_time.second, r.uv) for r in latest] == [("2016-09-04", 4, 1)]
 
@@ -93,10 +93,11 @@ def test_seeded_totals_per_message(spark):
     base = run_dir()
     seeds = spark.createDataFrame([("2016-09-04_1", 100), ("2016-09-04_9", 1),
                                    ("warmup", None)], "key string, total bigint")
-    stateful.start_seeded_totals(orders_stream(spark, folder), seeds, base)
-    got = by_batch(spark, f"{base}/out", stateful.SEEDED_TOTAL_SCHEMA, ["day_area", "total"])
-    assert got == {0: [("2016-09-04_1", 110), ("2016-09-04_1", 115), ("2016-09-04_2", 7)],
-                   1: [("2016-09-04_1", 135)]}
+    seeded.start_seeded_totals(orders_stream(spark, folder), base)
+    assert {k: len(v) for k, v in by_batch(spark, f"{base}/out", seeded.AMOUNT_SCHEMA, ["offset"]).items()} == {0: 3, 1: 1}
+    got = [(r.offset, r.day_area, r.total) for r in seeded.seeded_totals_result(spark, base, seeds).collect()]
+    assert sorted(got) == [(0, "2016-09-04_1", 110), (1, "2016-09-04_1", 115), (2, "2016-09-04_2", 7),
+                           (3, "2016-09-04_1", 135)]
 
 
 def test_sliding_windows_on_order_time(spark):
@@ -112,15 +113,17 @@ def test_sliding_windows_on_order_time(spark):
     assert got == sorted(expected) and len(rows) == 11
 
 
-def test_results_do_not_depend_on_batching(spark, tiny):
-    """Real topics delivered in four arrival-ordered parts, one per trigger,
-    end with the same results as the single-batch replays."""
+@pytest.mark.parametrize("delivery", ["by arrival", "by partition"])
+def test_results_do_not_depend_on_batching(spark, tiny, delivery):
+    """Topics delivered in parts, one per trigger, end with the same results
+    as the single-batch replays, also if one topic partition comes after the other."""
     from tests.compare import assert_same_rows, duck
-    from tests.streams import deliver_table
+    from tests.streams import deliver_by_partition, deliver_table
     con = duck(tiny)
-    clicks_dir = deliver_table(f"{tiny}/click_feed.parquet", 4)
-    orders_dir = deliver_table(f"{tiny}/order_feed.parquet", 4)
-    words_dir = deliver_table(f"{tiny}/word_feed.parquet", 4)
+    clicks_dir, orders_dir, words_dir = (
+        deliver_table(f"{tiny}/{topic}.parquet", 4) if delivery == "by arrival"
+        else deliver_by_partition(f"{tiny}/{topic}.parquet")
+        for topic in ("click_feed", "order_feed", "word_feed"))
 
     def clicks():
         return parse_click_messages(read_topic_stream(spark, clicks_dir, max_files_per_trigger=1))
@@ -151,22 +154,19 @@ def test_results_do_not_depend_on_batching(spark, tiny):
                      con, sales.STREAM_AREA_RUNNING_SALES_SQL)
 
     base = run_dir()
-    sales.start_window_sales(orders(), base, "timestamp", late_after="10 minutes")
+    sales.start_window_sales(orders(), base, "timestamp")
     assert_same_rows(sales.window_sales_result(spark, base), con,
                      sales.STREAM_AREA_WINDOW_SALES_ARRIVAL_SQL)
 
     base = run_dir()
     seeds = spark.read.parquet(f"{tiny}/area_seed.parquet")
-    stateful.start_seeded_totals(orders(), seeds, base)
-    assert_same_rows(read_batches(spark, f"{base}/out", stateful.SEEDED_TOTAL_SCHEMA)
-                     .drop("batch_id"), con, stateful.STREAM_AREA_SEEDED_TOTAL_SQL)
+    seeded.start_seeded_totals(orders(), base)
+    assert_same_rows(seeded.seeded_totals_result(spark, base, seeds), con, seeded.STREAM_AREA_SEEDED_TOTAL_SQL)
 
     base = run_dir()
     words.start_batch_word_count(read_topic_stream(spark, words_dir, max_files_per_trigger=1),
                                  base)
-    assert_same_rows(words.latest_per_key(spark, f"{base}/out", words.WORD_COUNT_SCHEMA,
-                                          ["batch_time", "word"]),
-                     con, words.STREAM_WORD_COUNT_SQL)
+    assert_same_rows(words.batch_word_count_result(spark, base), con, words.STREAM_WORD_COUNT_SQL)
 
 
 def test_landing_restart_neither_loses_nor_repeats(spark):
@@ -198,23 +198,55 @@ def test_replayed_batch_replaces_its_output(spark):
         "a", "b"]
 
 
+def test_unrecorded_attempt_is_not_read(spark):
+    import glob
+    import shutil
+    from shopstream.streaming.sinks import appended_rows, batch_table_sink
+    from shopstream.streaming.visitors import NEW_VISITORS_SCHEMA as schema
+    path = f"{run_dir()}/out"
+    # A first attempt that stopped halfway: some of its files are there, but no record.
+    half = f"{run_dir()}/half"
+    spark.createDataFrame([("2026-03-01", 1)], schema).write.parquet(half)
+    shutil.copytree(half, f"{path}/batch_id=0/attempt=00000000000000000000-dead")
+    batch_table_sink(path)(spark.createDataFrame([("2026-03-01", 1), ("2026-03-02", 2)], schema).repartition(8), 0)
+    assert sorted(r.date for r in appended_rows(spark, path, schema).collect()) == ["2026-03-01", "2026-03-02"]
+    assert len(glob.glob(f"{path}/batch_id=0/attempt=*-*[!d]/part-*")) <= 2
+
+
+def test_future_dates_close_no_days(spark):
+    from shopstream.streaming.quarantine import FUTURE_SCHEMA
+    from shopstream.streaming.sinks import appended_rows
+    # Made-up clicks and orders; one of each is dated 2099.
+    folder = deliver([[f"{T},a,u", "2099-01-01 00:00:00,b,u"], [f"{T},c,u"], [f"{T},d,u"]])
+    base = run_dir()
+    clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
+    visitors.start_daily_uv_watermarked(clicks, base)
+    assert {r.date: r.uv for r in visitors.daily_uv_result(spark, base).collect()} == {"2016-09-04": 3}
+    assert [r.date for r in appended_rows(spark, f"{base}/rejects", FUTURE_SCHEMA).collect()] == ["2099-01-01"]
+    folder = deliver([[f"1,1,10,{T}", "1,2,5,2099-01-01 00:00:00"], [f"1,3,7,{T}"], [f"1,4,1,{T}"]])
+    base = run_dir()
+    sales.start_watermarked_sales(orders_stream(spark, folder), base)
+    got = sales.latest_per_key(spark, f"{base}/out", sales.AREA_SALES_SCHEMA, ["date", "area_id"]).collect()
+    assert [tuple(r) for r in got] == [("2016-09-04", "1", 18)]
+
+
 def test_watermarked_visitors_ignore_very_late_messages(spark):
-    # Invented clicks: day 10 arrives first, then a click for day 1, nine days late.
-    late = "2016-09-01 10:00:00"
-    fresh = "2016-09-10 10:00:00"
+    # Invented clicks: day 4 arrives first, then a click for 26 August, nine days late.
+    late = "2016-08-26 10:00:00"
+    fresh = "2016-09-04 10:00:00"
     folder = deliver([[f"{fresh},a,u", f"{fresh},b,u"], [f"{fresh},c,u"],
                       [f"{late},z,u", f"{fresh},d,u"]])
     base = run_dir()
     clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
     visitors.start_daily_uv_watermarked(clicks, base)
     got = {r.date: r.uv for r in visitors.daily_uv_result(spark, base).collect()}
-    assert got == {"2016-09-10": 4}
+    assert got == {"2016-09-04": 4}
 
     base = run_dir()
     clicks = parse_click_messages(read_topic_stream(spark, folder, max_files_per_trigger=1))
     visitors.start_daily_uv(clicks, base)
     exact = {r.date: r.uv for r in visitors.daily_uv_result(spark, base).collect()}
-    assert exact == {"2016-09-10": 4, "2016-09-01": 1}
+    assert exact == {"2016-09-04": 4, "2016-08-26": 1}
 
 
 def test_running_sales_job_quarantines_invalid_orders(spark, tiny):
@@ -222,10 +254,10 @@ def test_running_sales_job_quarantines_invalid_orders(spark, tiny):
     from shopstream.streaming.sinks import appended_rows
     from tests.compare import assert_same_rows, duck
     from shopstream.plans.messages import ORDER_MESSAGE_REJECTS_SQL
+    from shopstream.session import job_dir
     import glob
     sales.stream_area_running_sales_job(spark, tiny).collect()
-    work = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    runs = sorted(glob.glob(f"{work}/stream_area_running_sales_job/*/run-*"))
+    runs = sorted(glob.glob(f"{job_dir(spark, 'stream_area_running_sales_job', tiny)}/run-*"))
     rejects = appended_rows(spark, f"{runs[-1]}/quarantine/rejects", REJECT_SCHEMA)
     assert_same_rows(rejects, duck(tiny), ORDER_MESSAGE_REJECTS_SQL)
 
@@ -249,8 +281,8 @@ def test_landing_streams_account_for_every_message(spark, odd):
 
 
 def test_watermarked_sales_ignore_very_late_orders(spark):
-    # Made-up orders: day 10 first, then an order for day 1, nine days late.
-    fresh, late = "2016-09-10 10:00:00", "2016-09-01 10:00:00"
+    # Made-up orders: day 4 first, then an order for 26 August, nine days late.
+    fresh, late = "2016-09-04 10:00:00", "2016-08-26 10:00:00"
     folder = deliver([[f"1,1,10,{fresh}", f"2,2,5,{fresh}"], [f"1,3,7,{fresh}"],
                       [f"1,4,100,{late}", f"1,5,1,{fresh}"]])
     base = run_dir()
@@ -258,7 +290,7 @@ def test_watermarked_sales_ignore_very_late_orders(spark):
     got = {(r.date, r.area_id): r.total for r in
            sales.latest_per_key(spark, f"{base}/out", sales.AREA_SALES_SCHEMA,
                                 ["date", "area_id"]).collect()}
-    assert got == {("2016-09-10", "1"): 18, ("2016-09-10", "2"): 5}
+    assert got == {("2016-09-04", "1"): 18, ("2016-09-04", "2"): 5}
 
 
 def test_window_sales_late_after_drops_only_with_a_watermark(spark):

@@ -88,7 +88,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
                        F.col(text_col).alias("text")).withColumn("at", F.col("id").cast("double"))
     cuts = sorted(set(rows.approxQuantile("at", [k / parts for k in range(1, parts)], 0.2 / parts)))
-    dealt = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="range").transform(rows)
+    dealt = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="at", outputCol="range").transform(rows)
     # One row for each range: its smallest id, and the range before it.
     firsts = dealt.groupBy("range").agg(F.min("id").alias("id")).orderBy("range").collect()
     before = [(first.id, float(firsts[k - 1].range)) for k, first in enumerate(firsts)]

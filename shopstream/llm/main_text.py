@@ -52,11 +52,15 @@ class Tree:
     traits: list[list[str]] = field(default_factory=lambda: [["tag:root"]])
     #: Text of a text node, None for an element.
     text: list[str | None] = field(default_factory=lambda: [None])
+    #: Whether a node lies within ``<x-main>``, which only training pages have.
+    main: list[bool] = field(default_factory=lambda: [False])
+    in_main: bool = False
 
     def add(self, parent: int, traits: list[str], text: str | None = None) -> int:
         self.parent.append(parent)
         self.traits.append(traits)
         self.text.append(text)
+        self.main.append(self.in_main)
         return len(self.parent) - 1
 
 
@@ -97,6 +101,9 @@ def parse(page: str) -> Tree:
             continue
         flush()
         in_link = 0
+        if name == "x-main":
+            tree.in_main = not token[2]
+            continue
         if token[2]:
             if name in open_tags:
                 keep = len(open_tags) - 1 - open_tags[::-1].index(name)
@@ -165,26 +172,20 @@ def train(pages: tuple[str, ...] = PAGES) -> TreeModel:
     """
     nodes: list[tuple[list[str], bool, int, int]] = []
     pairs = np.ones((2, 2))
+    labelled: list[tuple[Tree, list[int]]] = []
     for page in pages:
         tree = parse(page)
-        inside = [False] * len(tree.parent)
-        for k in range(1, len(inside)):
-            inside[k] = inside[tree.parent[k]] or "tag:x-main" in tree.traits[k]
-        letters = np.zeros((len(inside), 2))
-        for k in range(len(inside) - 1, -1, -1):
+        letters = np.zeros((len(tree.parent), 2))
+        for k in range(len(letters) - 1, 0, -1):
             if tree.text[k] is not None:
-                letters[k, int(inside[k])] += len(tree.text[k])
-            if k:
-                letters[tree.parent[k]] += letters[k]
+                letters[k, int(tree.main[k])] += len(tree.text[k])
+            letters[tree.parent[k]] += letters[k]
         state = [int(b > 0 == a) for a, b in letters]
-        for k in range(1, len(inside)):
-            if "tag:x-main" in tree.traits[k]:
-                continue
-            parent = tree.parent[k]
-            while "tag:x-main" in tree.traits[parent]:
-                parent = tree.parent[parent]
-            nodes.append((tree.traits[k], tree.text[k] is not None, state[k], state[parent]))
-            pairs[state[parent], state[k]] += 1
+        labelled.append((tree, state))
+        for k in range(1, len(letters)):
+            above = state[tree.parent[k]]
+            nodes.append((tree.traits[k], tree.text[k] is not None, state[k], above))
+            pairs[above, state[k]] += 1
     names = sorted({t for traits, *_ in nodes for t in traits})
     column = {t: k for k, t in enumerate(names)}
     x = np.zeros((len(nodes), len(names) + 1))
@@ -195,9 +196,27 @@ def train(pages: tuple[str, ...] = PAGES) -> TreeModel:
     edges = np.log(0.95 * pairs / pairs.sum(axis=1, keepdims=True) + 0.025)
     own, above = np.array([n[2:] for n in nodes]).T
     # What the parent's state says already is left to the edges.
-    weights = fit_logistic(x, own.astype(float), penalty=0.1, known=edges[above, 1] - edges[above, 0])
-    return TreeModel({False: float(weights[0]), True: float(weights[0] + weights[-1])},
-                     dict(zip(names, weights[1:-1].tolist())), edges.tolist())
+    weights = fit_logistic(x, own.astype(float), penalty=0.01, known=edges[above, 1] - edges[above, 0])
+    model = TreeModel({False: float(weights[0]), True: float(weights[0] + weights[-1])},
+                      dict(zip(names, weights[1:-1].tolist())), edges.tolist())
+    refine(model, labelled)
+    return model
+
+
+def refine(model: TreeModel, labelled: list[tuple[Tree, list[int]]], rounds: int = 40, rate: float = 0.3) -> None:
+    """Raise the likelihood of whole trees: a trait's gradient is what its nodes' states exceed their marginals by."""
+    seen: dict[str, float] = {}
+    for _ in range(rounds):
+        for tree, state in labelled:
+            errors: dict[str, float] = {}
+            for traits, right, odds in zip(tree.traits, state, model.marginals(tree)):
+                missing = right - 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
+                if abs(missing) > 0.01:
+                    for trait in traits:
+                        errors[trait] = errors.get(trait, 0.0) + missing
+            for trait, error in errors.items():
+                seen[trait] = seen.get(trait, 1.0) + error * error
+                model.traits[trait] = model.traits.get(trait, 0.0) + rate * error / seen[trait] ** 0.5
 
 
 def marked(page: str | None) -> str | None:
@@ -215,16 +234,16 @@ def main_text(page: str | None, model: TreeModel) -> str:
     return "\n".join(text for text, odds in zip(tree.text, model.marginals(tree)) if text is not None and odds >= 0)
 
 
-def train_on(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", training_pages: int = 300) -> TreeModel:
+def train_on(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", training_pages: int = 60) -> TreeModel:
     """Learn from the example pages and about ``training_pages`` of the given ones that mark their article.
 
-    The pages are chosen by a hash of their id.  The examples count thirty times,
+    The pages are chosen by a hash of their id.  The examples count three times,
     because they show kinds of elements that the others may lack.
     """
     share = min(1.0, training_pages / max(pages.count(), 1))
     chosen = pages.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(html_col)
     own = [page for page in (marked(row[0]) for row in chosen.collect()) if page]
-    return train(PAGES * 30 + tuple(own))
+    return train(PAGES * 3 + tuple(own))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", model: TreeModel | None = None) -> DataFrame:

@@ -87,16 +87,16 @@ def mix_documents(docs: DataFrame, targets: dict[str, float | dict[str, float]],
     raked = rake(cells, targets, folder).withColumn(
         "ratio", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0))
     most = raked.agg(F.max("ratio")).first()[0] or 1.0
-    names = {c: f"cell_{k}" for k, c in enumerate(targets)}
+    names = {c: f"_cell_{k}" for k, c in enumerate(targets)}
     ratios = raked.select(*(F.col(c).alias(n) for c, n in names.items()),
-                          F.when(F.col("tokens") > 0, F.col("ratio") / F.lit(most)).otherwise(1.0).alias("cell_ratio"))
+                          F.when(F.col("tokens") > 0, F.col("ratio") / F.lit(most)).otherwise(1.0).alias("_cell_ratio"))
     same = F.lit(True)
     for column, name in names.items():
         same = same & counted[column].eqNullSafe(ratios[name])
     chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (counted.drop("probability", "sampled").join(ratios, same)
-            .withColumn("probability", F.col("cell_ratio")).withColumn("sampled", chance < F.col("cell_ratio"))
-            .drop("cell_ratio", *names.values()))
+            .withColumn("probability", F.col("_cell_ratio")).withColumn("sampled", chance < F.col("_cell_ratio"))
+            .drop("_cell_ratio", *names.values()))
 
 
 #: Shares to the power 0.85: large sources, languages and topics shrink a little.

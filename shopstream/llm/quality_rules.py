@@ -140,7 +140,7 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rules: int, rounds: int
             prior = (weight.sum() + 1) / (counts.sum() + 2)
             likelihood.append(np.log(prior) + np.einsum("prv,rv->p", cast, np.log(table)))
         now = 1 / (1 + np.exp(np.clip(likelihood[1] - likelihood[0], -700, 700)))
-        done = np.abs(now - good).max() < 1e-9
+        done = np.allclose(now, good, rtol=0, atol=1e-9)
         good = now
         if done:
             break

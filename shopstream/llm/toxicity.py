@@ -27,6 +27,8 @@ from shopstream.session import table_path
 #: A window ends at the first space from this many bytes on.
 WINDOW = 80
 STEMS, COMMON = 160, 900
+#: Log odds against chance that a term must show, documents taken as independent.
+EVIDENCE = 15
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -62,7 +64,9 @@ def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
              .groupBy("term").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     ratio = (F.col("toxic") / toxic) / ((F.col("ordinary") + 0.5) / ordinary)
     whole = F.col("term").endswith(" ")
-    stems = (terms.where(~whole & (F.col("toxic") >= max(3, 0.01 * toxic)) & (ratio >= 20))
+    # Among very many terms some occur in toxic documents only by chance; EVIDENCE rules that out.
+    purity = F.col("toxic") / (F.col("toxic") + F.col("ordinary")) * ((toxic + ordinary) / toxic)
+    stems = (terms.where(~whole & (F.col("toxic") * F.log(purity) >= EVIDENCE) & (ratio >= 20))
              .orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").limit(STEMS).collect())
     words = terms.where(whole & (F.col("ordinary") > 0)).orderBy(F.desc("ordinary"), "term").limit(3 * COMMON).collect()
     words = [row["term"].strip() for row in words]

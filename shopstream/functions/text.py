@@ -22,17 +22,15 @@ def _col(c: Column | str) -> Column:
 def split_fields(value: Column | str, sep: str) -> Column:
     """Split on one separator character, dropping trailing empty pieces.
 
-    NULL stays NULL.  ``\\z`` anchors at the true end of the text, so a
-    trailing newline is not mistaken for the end of the value.
+    NULL stays NULL.
     """
     if len(sep) != 1:
         raise ValueError("separator must be a single character")
     v = _col(value)
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(v, F.lit(quoted + "+\\z"), F.lit(""))
+    stripped = F.rtrim(v, F.lit(sep))
     return (F.when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, quoted)))
+            .otherwise(F.split(stripped, re.escape(sep))))
 
 
 def day_key(time_text: Column | str) -> Column:

@@ -51,15 +51,18 @@ def store_clicks_bucketed(clicks: DataFrame, table: str, base: str, buckets: int
 
     The files go to a new version folder under ``base`` (returned); a rerun
     points the table at the new version and leaves the old files in place.
-    Later joins on uid read the buckets in place and shuffle only the other
+    ``date`` is kept, so daily reports can use the store too.  Later joins on uid read the buckets in place and shuffle only the other
     side.  Anonymous clicks go to their own partition (``has_uid = false``),
     so they neither form one oversized bucket nor get read by uid joins.
     """
     path = new_version(base)
+    # Gathered by bucket first, a bucket is a few files and not one for each task of the scan.
+    gathered = (clicks.select("uid", "date", "guid", "url", (F.col("uid") != "").alias("has_uid"),
+                              F.pmod(F.hash("uid"), F.lit(buckets)).alias("_bucket"))
+                .hint("rebalance", "has_uid", "_bucket").drop("_bucket"))
     # Overwrite replaces only the catalog entry: the table is external, its
     # earlier version's files stay where they are, and ``path`` is new.
-    (clicks.select("uid", "guid", "url", (F.col("uid") != "").alias("has_uid"))
-     .write.mode("overwrite").format("parquet")
+    (gathered.write.mode("overwrite").format("parquet")
      .partitionBy("has_uid").bucketBy(buckets, "uid").sortBy("uid")
      .option("path", path).saveAsTable(table))
     return path

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.traffic import daily_visit_stats
-from shopstream.session import new_version, run_dir, table_path
+from shopstream.session import new_version, job_dir, table_path
 from shopstream.sources.track_lines import (
     classify_track_lines, read_track_lines, track_line_rejects)
 
 LANDED_CLICK_SCHEMA = (
     "log_file STRING, line_no BIGINT, tracktime STRING, url STRING, guid STRING, "
     "sessionid STRING, uid STRING, date STRING, hour STRING")
+VERSION_SCHEMA = "clicks STRING, source STRING"
 REJECT_SCHEMA = "log_file STRING, line_no BIGINT, value STRING, reason STRING"
 OUTPUT_COLUMNS = ["log_file", "line_no", "date", "hour", "tracktime", "url", "guid",
                   "sessionid", "uid"]
@@ -79,12 +80,37 @@ def read_landed_clicks(spark: SparkSession, clicks_path: str) -> DataFrame:
         if c in ("date", "hour") else F.col(c) for c in OUTPUT_COLUMNS])
 
 
+def source_state(spark: SparkSession, path: str) -> str:
+    """What tells whether files at ``path`` have changed: their number, names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("sum")).first()
+    return f"{state.n}:{state.sum}"
+
+
+def land_log(spark: SparkSession, data_dir: str) -> str:
+    """Land ``track_lines`` of a data folder and make that the current version; returns its clicks path."""
+    base, source = job_dir(spark, "track_log", data_dir), table_path(data_dir, "track_lines")
+    state = source_state(spark, source)
+    clicks_path, _ = land_track_lines(read_track_lines(spark, source), base)
+    # Recorded only now, so readers never see a landing that did not finish.
+    spark.createDataFrame([(clicks_path, state)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{base}/versions")
+    return clicks_path
+
+
+def current_landing(spark: SparkSession, data_dir: str) -> str | None:
+    """Clicks path of the newest landing of a data folder, or None if its log has changed since."""
+    versions = _read_kind(spark, f"{job_dir(spark, 'track_log', data_dir)}/versions", VERSION_SCHEMA)
+    newest = versions.agg(F.max_by(F.struct("clicks", "source"), "clicks").alias("v")).first().v
+    if newest is None or newest.source != source_state(spark, table_path(data_dir, "track_lines")):
+        return None
+    return newest.clicks
+
+
 def track_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land ``track_lines`` and return the landed click table."""
-    base = run_dir(spark, "track_log_landing", data_dir)
-    lines = read_track_lines(spark, table_path(data_dir, "track_lines"))
-    clicks_path, _ = land_track_lines(lines, base)
-    return read_landed_clicks(spark, clicks_path)
+    """Land ``track_lines`` and return the landed click table; later readers find it as the current one."""
+    return read_landed_clicks(spark, land_log(spark, data_dir))
 
 
 def track_line_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +151,10 @@ def visit_report_from_landed(spark: SparkSession, clicks_path: str,
 
 
 def daily_visit_report_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily visit report computed from the landed click table.
+    """The daily visit report computed from the current landed click table.
 
-    The log is landed and the report reads only the url, guid and sessionid
-    columns plus the date partition values.
+    Only the columns of the report and the date partitions are read.  The log
+    is landed first if it never was, or has changed since.
     """
-    base = run_dir(spark, "daily_visit_report_landed", data_dir)
-    lines = read_track_lines(spark, table_path(data_dir, "track_lines"))
-    clicks_path, _ = land_track_lines(lines, base)
+    clicks_path = current_landing(spark, data_dir) or land_log(spark, data_dir)
     return visit_report_from_landed(spark, clicks_path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +70,9 @@ def create_report_table(spark: SparkSession, table: str, path: str,
               f"USING parquet PARTITIONED BY (date) LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    except Exception as err:
+    except Py4JJavaError as err:
         # A new location does not exist until the first write: nothing to recover.
-        if "does not exist" not in str(err):
+        if "java.io.FileNotFoundException" not in err.java_exception.toString():
             raise
     if history is not None and spark.table(table).limit(1).count() == 0:
         (history.select("uv", "pv", "second_num", "visits", "date")

@@ -118,7 +118,7 @@ def track_line_rejects(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT) -
     trailing empty ones, otherwise ``bad_time`` for a short tracktime.
     """
     value = F.col("value")
-    trimmed = F.split(F.regexp_replace(value, "\t+\\z", ""), "\t", -1)
+    trimmed = F.split(F.rtrim(value, F.lit("\t")), "\t", -1)
     pieces = project_once(lines.where(value != ""), ("log_file", "line_no", "value"),
                           _p=_pieces(value))
     return (pieces
@@ -140,7 +140,7 @@ def classify_track_lines(lines: DataFrame, layout: TrackLayout = DEFAULT_LAYOUT)
     p = F.col("_p")
     time = F.get(p, layout.tracktime)
     valid = F.coalesce(_is_valid(p, layout), F.lit(False))
-    trimmed = F.split(F.regexp_replace(value, "\t+\\z", ""), "\t", -1)
+    trimmed = F.split(F.rtrim(value, F.lit("\t")), "\t", -1)
     pieces = project_once(lines.where(value != ""), ("log_file", "line_no", "value"),
                           _p=_pieces(value))
 

@@ -234,3 +234,20 @@ def test_latest_batch_visitors_never_exceed_the_day(spark, odd):
     daily = {r.date: r.uv for r in visitors.stream_daily_uv_job(spark, odd).collect()}
     assert latest.keys() == daily.keys()
     assert all(latest[d] <= daily[d] for d in daily)
+
+
+def test_reports_reuse_the_current_landing(spark, tiny):
+    import shutil
+    folder = tempfile.mkdtemp(prefix="shop-")
+    shutil.copy(f"{tiny}/track_lines.parquet", folder)
+    assert landing.current_landing(spark, folder) is None
+    report = landing.daily_visit_report_landed(spark, folder).collect()
+    first = landing.current_landing(spark, folder)
+    assert first and landing.daily_visit_report_landed(spark, folder).collect() == report
+    assert landing.current_landing(spark, folder) == first
+    landing.track_log_landing(spark, folder)
+    second = landing.current_landing(spark, folder)
+    assert second > first
+    # Another log in the same place makes the landing stale.
+    read_track_lines(spark, f"{tiny}/track_lines.parquet").limit(50).toPandas().to_parquet(f"{folder}/track_lines.parquet")
+    assert landing.current_landing(spark, folder) is None

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.plans import formats, joins, landing, messages, reports, warehouse
+from shopstream.plans import formats, joins, journeys, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
 from shopstream.streaming import campaigns, sales, seeded, visitors, words
 
@@ -43,6 +43,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "click_time_labels": messages.click_time_labels,
     "click_message_publish": messages.click_message_publish,
     "order_message_publish": messages.order_message_publish,
+    "crawler_traffic_report": journeys.crawler_traffic_report,
+    "session_funnel_report": journeys.session_funnel_report,
+    "visitor_retention_report": journeys.visitor_retention_report,
+    "order_campaign_credit": journeys.order_campaign_credit,
     "stream_click_landing": stream_landing.stream_click_landing,
     "stream_order_landing": stream_landing.stream_order_landing,
     "stream_word_count_job": words.stream_word_count_job,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import formats, joins, journeys, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, sales, seeded, visitors, words
+from shopstream.streaming import campaigns, cities, sales, seeded, visitors, words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_visit_report": reports.daily_visit_report,
@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "click_time_labels": messages.click_time_labels,
     "click_message_publish": messages.click_message_publish,
     "order_message_publish": messages.order_message_publish,
+    "stream_city_sales_job": cities.stream_city_sales_job,
     "crawler_traffic_report": journeys.crawler_traffic_report,
     "session_funnel_report": journeys.session_funnel_report,
     "visitor_retention_report": journeys.visitor_retention_report,

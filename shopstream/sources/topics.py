@@ -9,8 +9,6 @@ the same schema, so every job runs unchanged on either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -31,10 +29,12 @@ ORDER_TOPIC = "shop_orders"
 WORD_TOPIC = "word_lines"
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    """A message folder, or one file given as its folder plus a name filter."""
-    if path.endswith(".parquet") and os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
+def _folder_and_glob(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A message folder, or one file given as its folder plus a name filter, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
+        return place.getParent().toString(), place.getName()
     return path, None
 
 
@@ -44,14 +44,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      schema: StructType = TOPIC_SCHEMA) -> DataFrame:
     """Stream the messages of a Parquet message folder as files arrive.
 
     Offsets are the processed file names, kept in the query's checkpoint, so
     a restart reads each file once.
     """
-    folder, glob = _folder_and_glob(path)
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    folder, glob = _folder_and_glob(spark, path)
+    reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

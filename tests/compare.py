@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["track_lines", "track_log", "click_feed", "order_feed", "word_feed", "site_users",
-          "profile_lines", "area_seed", "visit_history", "visitor_agents"]
+          "profile_lines", "area_seed", "visit_history", "visitor_agents",
+          "city_order_feed"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

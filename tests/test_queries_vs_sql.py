@@ -5,7 +5,7 @@ import pytest
 
 from shopstream.plans import formats, joins, journeys, landing, messages, reports, warehouse
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, sales, seeded, visitors, words
+from shopstream.streaming import campaigns, cities, sales, seeded, visitors, words
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -62,6 +62,7 @@ CASES = {
     "session_length_report": (reports.session_length_report, reports.SESSION_LENGTH_REPORT_SQL),
     "stream_campaign_traffic": (campaigns.stream_campaign_traffic,
                                 campaigns.STREAM_CAMPAIGN_TRAFFIC_SQL),
+    "stream_city_sales_job": (cities.stream_city_sales_job, cities.STREAM_CITY_SALES_SQL),
     "crawler_traffic_report": (journeys.crawler_traffic_report, journeys.CRAWLER_TRAFFIC_SQL),
     "session_funnel_report": (journeys.session_funnel_report, journeys.SESSION_FUNNEL_SQL),
     "visitor_retention_report": (journeys.visitor_retention_report, journeys.VISITOR_RETENTION_SQL),

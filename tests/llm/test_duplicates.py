@@ -45,6 +45,16 @@ def test_groups_match_brute_force_on_documents(spark, tiny):
     assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == want
 
 
+def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
+    from shopstream.llm import near_duplicates
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    # Made-up copies of one text, each with two other words.
+    words = [f"w{k}" for k in range(200)]
+    copies = [(k, " ".join(words[:k * 4] + ["x", f"y{k}"] + words[k * 4 + 2:])) for k in range(40)]
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == groups_by_force(copies)
+
+
 def test_links_reach_documents_that_only_others_connect():
     import numpy as np
     chain = [np.arange(k, k + 100, dtype=np.uint64) for k in range(0, 60, 10)]

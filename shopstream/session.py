@@ -120,3 +120,11 @@ def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'folder' or None for a path in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return "file" if store.getFileStatus(place).isFile() else "folder"

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from shopstream.session import path_kind
+
 TOPIC_SCHEMA = StructType([
     StructField("topic", StringType()),
     StructField("partition", IntegerType()),
@@ -31,10 +33,9 @@ WORD_TOPIC = "word_lines"
 
 def _folder_and_glob(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A message folder, or one file given as its folder plus a name filter, in any store that Spark reads."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    if store.exists(place) and store.getFileStatus(place).isFile():
-        return place.getParent().toString(), place.getName()
+    if path_kind(spark, path) == "file":
+        folder, _, name = path.rpartition("/")
+        return folder or ".", name
     return path, None
 
 

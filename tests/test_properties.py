@@ -251,3 +251,15 @@ def test_reports_reuse_the_current_landing(spark, tiny):
     # Another log in the same place makes the landing stale.
     read_track_lines(spark, f"{tiny}/track_lines.parquet").limit(50).toPandas().to_parquet(f"{folder}/track_lines.parquet")
     assert landing.current_landing(spark, folder) is None
+
+
+def test_reports_read_plain_text_logs(spark, tiny):
+    import os
+    folder = tempfile.mkdtemp(prefix="logs-")
+    os.mkdir(f"{folder}/track_lines")
+    lines = [r.value for r in read_track_lines(spark, f"{tiny}/track_lines.parquet").collect()]
+    for part in range(2):
+        with open(f"{folder}/track_lines/log-{part}.txt", "w", encoding="utf-8", newline="") as out:
+            out.writelines(line + "\n" for line in lines[part::2])
+    from shopstream.plans.reports import daily_visit_report
+    assert sorted(daily_visit_report(spark, folder).collect()) == sorted(daily_visit_report(spark, tiny).collect())

@@ -305,3 +305,16 @@ def test_window_sales_late_after_drops_only_with_a_watermark(spark):
         totals[late_after] = sum(r.total for r in sales.window_sales_result(spark, base).collect())
     assert totals[None] == 5 * (10 + 5 + 100)
     assert totals["1 minute"] == 5 * (10 + 5)
+
+
+def test_command_line_reads_only_new_messages(spark):
+    import shutil
+    from shopstream.streaming.__main__ import main
+    # Made-up clicks; the second delivery arrives after the first run.
+    folder = deliver([[f"{T},a,u", f"{T},b,u"], [f"{T},b,u", f"{T},c,u"]])
+    growing, base = run_dir(), run_dir()
+    for part, uv in (("batch-0000.parquet", 2), ("batch-0001.parquet", 3)):
+        shutil.copy(f"{folder}/{part}", growing)
+        assert main(["daily_uv", base, "--messages", growing]) == 0
+        assert [r.uv for r in visitors.daily_uv_result(spark, base).collect()] == [uv]
+    assert by_batch(spark, f"{base}/out", visitors.NEW_VISITORS_SCHEMA, ["new_visitors"]) == {0: [(2,)], 1: [(1,)]}

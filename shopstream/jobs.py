@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.plans import formats, joins, journeys, landing, messages, reports, warehouse
+from shopstream.plans import (
+    formats, joins, journeys, landing, messages, people, reports, restatements, warehouse)
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, cities, sales, seeded, visitors, words
+from shopstream.streaming import campaigns, cities, sales, seeded, visitors, visits, words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_visit_report": reports.daily_visit_report,
@@ -61,4 +62,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_stream_daily_uv": visitors.approx_stream_daily_uv,
     "stream_latest_batch_uv_job": visitors.stream_latest_batch_uv_job,
     "stream_campaign_traffic": campaigns.stream_campaign_traffic,
+    "visitor_identity_groups": people.visitor_identity_groups,
+    "user_activity_profile": people.user_activity_profile,
+    "daily_visit_restatements": restatements.daily_visit_restatements,
+    "stream_click_sessions": visits.stream_click_sessions,
+    "stream_new_visitor_runs": visits.stream_new_visitor_runs,
 }

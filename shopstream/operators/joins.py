@@ -68,7 +68,6 @@ def store_clicks_bucketed(clicks: DataFrame, table: str, base: str, buckets: int
     return path
 
 
-def join_bucketed_clicks(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
+def join_bucketed_clicks(clicks: DataFrame, users: DataFrame) -> DataFrame:
     """Join the stored, bucketed clicks to users without reshuffling the clicks."""
-    clicks = spark.table(table).where(F.col("has_uid"))
-    return clicks.join(_users(users), "uid", "inner").select(*JOIN_COLUMNS)
+    return clicks.where(F.col("has_uid")).join(_users(users), "uid", "inner").select(*JOIN_COLUMNS)

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from shopstream.operators import joins
 from shopstream.operators.preview import preview
 from shopstream.operators.traffic import daily_pv_uv
+from shopstream.plans.click_store import stored_clicks
 from shopstream.plans.reports import track_clicks
-from shopstream.session import run_dir, run_name, table_path
+from shopstream.session import table_path
 
 # The seven literal users of the small-table join: (uid, label).
 LITERAL_USERS = [("1", "1str"), ("2", "2str"), ("3", "3str"), ("4", "4str"),
                  ("5", "5str"), ("6", "6str"), ("7", "7str")]
 
-CLICK_BUCKETS = 10
-
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "site_users"))
@@ -30,13 +29,9 @@ def click_user_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_user_join_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-to-user join against clicks stored once in 10 uid buckets.
 
-    The stored table (``clicks_by_uid_<run>``) stays in the catalog for
-    further joins on uid.
+    The store serves all further joins on uid, also those of later sessions.
     """
-    base = run_dir(spark, "clicks_by_uid", data_dir)
-    table = f"clicks_by_uid_{run_name(base)}"
-    joins.store_clicks_bucketed(track_clicks(spark, data_dir), table, base, CLICK_BUCKETS)
-    return joins.join_bucketed_clicks(spark, table, _users(spark, data_dir))
+    return joins.join_bucketed_clicks(stored_clicks(spark, data_dir), _users(spark, data_dir))
 
 
 def click_join_literal_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ anything.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.traffic import daily_visit_stats
 from shopstream.session import new_version, job_dir, table_path
 from shopstream.sources.track_lines import (
-    classify_track_lines, read_track_lines, track_line_rejects)
+    classify_track_lines, read_log, read_track_lines, track_line_rejects, track_log_path)
 
 LANDED_CLICK_SCHEMA = (
     "log_file STRING, line_no BIGINT, tracktime STRING, url STRING, guid STRING, "
@@ -56,25 +56,25 @@ def land_track_lines(lines: DataFrame, base: str) -> tuple[str, str]:
     return f"{version}/kind=clicks", f"{version}/kind=rejects"
 
 
-def _read_kind(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    # A landing without rejects (or without valid lines) writes no folder for them.
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet files, or no rows if there are none: a landing without rejects writes no folder for them."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
 def read_landed_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """Read the quarantine written by ``land_track_lines``."""
-    return _read_kind(spark, rejects_path, REJECT_SCHEMA).select(
+    return read_if_present(spark, rejects_path, REJECT_SCHEMA).select(
         "log_file", "line_no", "value", "reason")
 
 
 def read_landed_clicks(spark: SparkSession, clicks_path: str) -> DataFrame:
     """Read the landed click table with partition values kept as strings."""
-    df = _read_kind(spark, clicks_path, LANDED_CLICK_SCHEMA)
+    df = read_if_present(spark, clicks_path, LANDED_CLICK_SCHEMA)
     return df.select(*[
         F.when(F.col(c) == EMPTY_PARTITION_VALUE, F.lit("")).otherwise(F.col(c)).alias(c)
         if c in ("date", "hour") else F.col(c) for c in OUTPUT_COLUMNS])
@@ -89,21 +89,26 @@ def source_state(spark: SparkSession, path: str) -> str:
 
 
 def land_log(spark: SparkSession, data_dir: str) -> str:
-    """Land ``track_lines`` of a data folder and make that the current version; returns its clicks path."""
-    base, source = job_dir(spark, "track_log", data_dir), table_path(data_dir, "track_lines")
+    """Land the log of a data folder and make that the current version; returns its clicks path."""
+    base, source = job_dir(spark, "track_log", data_dir), track_log_path(spark, data_dir)
     state = source_state(spark, source)
-    clicks_path, _ = land_track_lines(read_track_lines(spark, source), base)
+    clicks_path, _ = land_track_lines(read_log(spark, source), base)
     # Recorded only now, so readers never see a landing that did not finish.
     spark.createDataFrame([(clicks_path, state)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{base}/versions")
     return clicks_path
 
 
+def read_versions(spark: SparkSession, base: str) -> Row | None:
+    """The newest recorded version (clicks, source) below ``base``, if any."""
+    versions = read_if_present(spark, f"{base}/versions", VERSION_SCHEMA)
+    return versions.agg(F.max_by(F.struct("clicks", "source"), "clicks").alias("v")).first().v
+
+
 def current_landing(spark: SparkSession, data_dir: str) -> str | None:
     """Clicks path of the newest landing of a data folder, or None if its log has changed since."""
-    versions = _read_kind(spark, f"{job_dir(spark, 'track_log', data_dir)}/versions", VERSION_SCHEMA)
-    newest = versions.agg(F.max_by(F.struct("clicks", "source"), "clicks").alias("v")).first().v
-    if newest is None or newest.source != source_state(spark, table_path(data_dir, "track_lines")):
+    newest = read_versions(spark, job_dir(spark, "track_log", data_dir))
+    if newest is None or newest.source != source_state(spark, track_log_path(spark, data_dir)):
         return None
     return newest.clicks
 

@@ -13,21 +13,12 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.campaign import register_campaign_function
 from shopstream.operators import traffic
-from shopstream.session import path_kind, table_path
-from shopstream.sources.track_lines import (page_views, parse_track_lines, read_track_lines,
-                                            read_track_text)
+from shopstream.sources.track_lines import page_views, parse_track_lines, read_log, track_log_path
 
 
 def track_clicks(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid clicks of the raw log in ``data_dir``.
-
-    The log is the table ``track_lines.parquet`` or, without one, the folder
-    ``track_lines`` of plain-text log files.
-    """
-    table = table_path(data_dir, "track_lines")
-    text = table.removesuffix(".parquet")
-    plain = path_kind(spark, table) is None and path_kind(spark, text) is not None
-    return parse_track_lines(read_track_text(spark, text) if plain else read_track_lines(spark, table), keep=keep)
+    """Valid clicks of the raw log in ``data_dir``, a table or a folder of text files."""
+    return parse_track_lines(read_log(spark, track_log_path(spark, data_dir)), keep=keep)
 
 
 def track_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopstream.operators.projection import project_once
+from shopstream.session import path_kind, table_path
 
 # Schema of a log as delivered: the hourly file, the line's position, the line.
 TRACK_LINE_SCHEMA = StructType([
@@ -56,13 +57,27 @@ def read_track_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRACK_LINE_SCHEMA).parquet(path)
 
 
-def read_track_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain-text log files, one row per line, keeping the file name."""
-    return (spark.read.text(path)
+def read_track_text(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """Read plain-text log files in a folder and those below it, one row per line, keeping the file name."""
+    return (spark.read.text(path, pathGlobFilter=names, recursiveFileLookup=True)
             .select(F.input_file_name().alias("log_file"),
                     F.lit(None).cast("bigint").alias("line_no"), "value"))
 
 
+def track_log_path(spark: SparkSession, data_dir: str) -> str:
+    """The log of a data folder: the table ``track_lines.parquet`` or, without one, the folder
+    ``track_lines`` of plain-text log files."""
+    table = table_path(data_dir, "track_lines")
+    text = table.removesuffix(".parquet")
+    plain = path_kind(spark, table) is None and path_kind(spark, text) is not None
+    return text if plain else table
+
+
+def read_log(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """Read the log that ``track_log_path`` names, whichever form it has; of text files, those whose names fit."""
+    return read_track_lines(spark, path) if path.endswith(".parquet") else read_track_text(spark, path, names)
+
+
 def _pieces(value: Column) -> Column:
     # All pieces, trailing empties included; positions before the last
     # non-empty piece are the same as with trailing empties dropped.

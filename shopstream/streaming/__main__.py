@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.session import build_session
 from shopstream.sources.messages import parse_click_messages, parse_order_messages
 from shopstream.sources.topics import read_kafka_stream, read_topic_stream
-from shopstream.streaming import campaigns, landing, sales, seeded, visitors, words
+from shopstream.streaming import campaigns, landing, sales, seeded, visitors, visits, words
 
 #: Each takes (messages, job folder, trigger).
 STREAMS: dict[str, Callable[[DataFrame, str, dict | None], StreamingQuery]] = {
@@ -32,6 +32,9 @@ STREAMS: dict[str, Callable[[DataFrame, str, dict | None], StreamingQuery]] = {
         parse_click_messages(feed), base, trigger),
     "campaign_traffic": lambda feed, base, trigger: campaigns.start_campaign_traffic(
         parse_click_messages(feed), base, trigger),
+    "click_sessions": lambda feed, base, trigger: visits.start_click_sessions(
+        parse_click_messages(feed), base, trigger),
+    "visitor_runs": visits.start_visitor_runs,
     "running_sales": lambda feed, base, trigger: sales.start_running_sales(parse_order_messages(feed), base, trigger),
     "window_sales": lambda feed, base, trigger: sales.start_window_sales(
         parse_order_messages(feed), base, "timestamp", trigger),

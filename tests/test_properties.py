@@ -200,9 +200,9 @@ def test_bucketed_store_rerun_keeps_old_files(spark, tiny):
     clicks = reports.track_clicks(spark, tiny)
     users = spark.read.parquet(f"{tiny}/site_users.parquet")
     first = store_clicks_bucketed(clicks, "clicks_rerun_check", folder)
-    a = sorted(tuple(r) for r in join_bucketed_clicks(spark, "clicks_rerun_check", users).collect())
+    a = sorted(tuple(r) for r in join_bucketed_clicks(spark.table("clicks_rerun_check"), users).collect())
     second = store_clicks_bucketed(clicks, "clicks_rerun_check", folder)
-    b = sorted(tuple(r) for r in join_bucketed_clicks(spark, "clicks_rerun_check", users).collect())
+    b = sorted(tuple(r) for r in join_bucketed_clicks(spark.table("clicks_rerun_check"), users).collect())
     assert first != second and a == b
     assert spark.read.parquet(first).count() == clicks.count()
 

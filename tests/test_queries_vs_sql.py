@@ -3,9 +3,10 @@ the smallest scale and a copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from shopstream.plans import formats, joins, journeys, landing, messages, reports, warehouse
+from shopstream.plans import (
+    formats, joins, journeys, landing, messages, people, reports, restatements, warehouse)
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, cities, sales, seeded, visitors, words
+from shopstream.streaming import campaigns, cities, sales, seeded, visitors, visits, words
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -67,6 +68,10 @@ CASES = {
     "session_funnel_report": (journeys.session_funnel_report, journeys.SESSION_FUNNEL_SQL),
     "visitor_retention_report": (journeys.visitor_retention_report, journeys.VISITOR_RETENTION_SQL),
     "order_campaign_credit": (journeys.order_campaign_credit, journeys.ORDER_CAMPAIGN_CREDIT_SQL),
+    "user_activity_profile": (people.user_activity_profile, people.USER_ACTIVITY_SQL),
+    "daily_visit_restatements": (restatements.daily_visit_restatements, restatements.VISIT_RESTATEMENTS_SQL),
+    "stream_click_sessions": (visits.stream_click_sessions, visits.CLICK_SESSIONS_SQL),
+    "stream_new_visitor_runs": (visits.stream_new_visitor_runs, visits.NEW_VISITOR_RUNS_SQL),
 }
 
 

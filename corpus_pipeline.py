@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.mixing import FLATTENED, mix_documents, text_form
+from shopstream.llm.mixing import FLATTENED, KEPT_WORDS, mix_documents, text_form
 from shopstream.llm.near_duplicates import drop_near_duplicates
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.quality_rules import keep_good
@@ -43,7 +43,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and kinds of text have evened-out shares."""
     with_topic = docs.withColumn("topic", text_form(F.col("text")))
-    return mix_documents(with_topic, FLATTENED).where("sampled").select(*docs.columns)
+    return mix_documents(with_topic, FLATTENED, budget=KEPT_WORDS).where("sampled").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

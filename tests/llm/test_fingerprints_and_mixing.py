@@ -50,3 +50,20 @@ def test_sampling_meets_the_targets(spark, odd_docs, no_docs):
     odd = mix_documents(odd_docs, {"source": 0.8, "lang": 0.8})
     assert odd.count() == odd_docs.count() and odd.where("probability IS NULL OR sampled IS NULL").count() == 0
     assert mix_documents(no_docs, {"source": 0.8}).count() == 0
+
+
+def test_a_tiny_cell_does_not_shrink_the_corpus(spark):
+    docs = spark.range(20_001).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") == 20_000, "tiny").when(F.col("id") % 10 < 7, "big").otherwise("mid").alias("source"),
+        F.when(F.col("id") % 9 < 6, "en").otherwise("de").alias("lang"), F.lit("three words here").alias("text"))
+    mixed = mix_documents(docs, {"source": 0.85, "lang": 0.85}, budget=0.9)
+    kept = {r.source: (r.kept, r.all) for r in mixed.groupBy("source").agg(
+        F.sum("probability").alias("kept"), F.count("*").alias("all")).collect()}
+    assert sum(k for k, _ in kept.values()) == pytest.approx(0.9 * 20_001, rel=1e-3)
+    assert kept["tiny"] == (pytest.approx(1, abs=1e-3), 1)
+    # The two large sources have the shares that they want of each other.
+    assert kept["big"][0] / kept["mid"][0] == pytest.approx((7 / 3) ** 0.85, rel=0.01)
+    # Nothing of a value without a share, even if the budget is then not reached.
+    only = mix_documents(docs, {"lang": {"en": 1.0}}, budget=0.9)
+    assert {(r.lang, r.probability) for r in only.select("lang", "probability").distinct().collect()} == {("en", 1.0), ("de", 0.0)}

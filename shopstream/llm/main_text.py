@@ -30,15 +30,17 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary "
     "table tbody td tfoot th thead tr ul x-main".split())
 #: Elements whose content is never text of the page.
-SKIPPED = "script|style|template|noscript|svg|math|iframe|object|textarea|select|button|title|canvas|audio|video"
+SKIPPED = "script|style|template|noscript|svg|iframe|object|textarea|select|button|title|canvas|audio|video"
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A new element of the first kind ends an open one of the second, up to the nearest container.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol menu dl table".split())
 
+#: A name ends at white space, a slash or the end of the tag; ``<svg-icon>`` is another element than ``<svg>``.
+#: Of the skipped elements, only ``<svg/>`` can be closed by its own tag.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|$)|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>|<({SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
     re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PARTS = re.compile(r"[a-z]+")

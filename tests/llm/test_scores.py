@@ -86,6 +86,15 @@ def test_main_text_of_pages_with_an_article(spark, tiny):
     assert right >= 0.98 * len(texts)
 
 
+def test_main_text_beside_elements_named_like_skipped_ones():
+    model = train(PAGES)
+    article = "<article><h1>A title</h1><p>One two three, and <math><mi>x</mi><mo>=</mo><mn>2</mn></math> follows.</p></article>"
+    want = "A title\nOne two three, and x=2 follows."
+    for icon in ("", "<svg-icon></svg-icon>", '<svg class="a > b" />', "<svg/>", "<button-group></button-group>",
+                 "<video-js></video-js>", "<svg><text>no text</text></svg>", "<button>Menu</button>"):
+        assert main_text(f"<header>{icon}</header>{article}", model) == want, icon
+
+
 def test_main_text_of_odd_pages(spark):
     model = train(PAGES)
     assert main_text(None, model) == main_text("", model) == main_text("<<<>", model)[:0]

@@ -236,14 +236,19 @@ def main_text(page: str | None, model: TreeModel) -> str:
     return "\n".join(text for text, odds in zip(tree.text, model.marginals(tree)) if text is not None and odds >= 0)
 
 
+def sampled_pages(pages: DataFrame, id_col: str, wanted: int) -> DataFrame:
+    """About ``wanted`` of the pages, chosen by a hash of their id, however many there are."""
+    share = min(1.0, wanted / max(pages.count(), 1))
+    return pages.where(F.xxhash64(id_col) <= min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1))
+
+
 def train_on(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", training_pages: int = 60) -> TreeModel:
     """Learn from the example pages and about ``training_pages`` of the given ones that mark their article.
 
     The pages are chosen by a hash of their id.  The examples count three times,
     because they show kinds of elements that the others may lack.
     """
-    share = min(1.0, training_pages / max(pages.count(), 1))
-    chosen = pages.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(html_col)
+    chosen = sampled_pages(pages, id_col, training_pages).select(html_col)
     own = [page for page in (marked(row[0]) for row in chosen.collect()) if page]
     return train(PAGES * 3 + tuple(own))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.example_pages import PAGES
 from shopstream.llm.labels import held_out, training_labels
-from shopstream.llm.main_text import extract_main_text, main_text, parse, train, train_on
+from shopstream.llm.main_text import extract_main_text, main_text, parse, sampled_pages, train, train_on
 from shopstream.llm.quality_classifier import score_quality
 from shopstream.llm.quality_rules import fit_votes, judge_quality, keep_good
 from shopstream.llm.toxicity import score_toxicity
@@ -86,6 +86,11 @@ def test_main_text_of_pages_with_an_article(spark, tiny):
     assert right >= 0.98 * len(texts)
 
 
+def test_huge_tables_also_give_training_pages(spark):
+    assert 25 <= sampled_pages(spark.range(100_000_000), "id", 60).count() <= 110
+    assert sampled_pages(spark.range(50), "id", 60).count() == 50
+
+
 def test_main_text_beside_elements_named_like_skipped_ones():
     model = train(PAGES)
     article = "<article><h1>A title</h1><p>One two three, and <math><mi>x</mi><mo>=</mo><mn>2</mn></math> follows.</p></article>"

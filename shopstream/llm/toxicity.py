@@ -24,12 +24,17 @@ from pyspark.sql import functions as F
 from shopstream.llm.labels import fit_logistic, held_out, logistic, training_labels
 from shopstream.session import table_path
 
-#: A window ends at the first space from this many bytes on.
+#: A window ends at the first white space from this many bytes on.
 WINDOW = 80
+#: Without white space it ends after ``LONGEST`` bytes, and the next one begins ``OVERLAP`` bytes before that end,
+#: so that every term (at most 12 characters of 4 bytes) lies within a window.
+LONGEST, OVERLAP = 160, 48
 STEMS, COMMON = 160, 900
 #: Log odds against chance that a term must show, documents taken as independent.
 EVIDENCE = 15
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Turns all white space into spaces, which come before the terms in the dictionaries.
+_SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +97,19 @@ class CompressionDistance:
 
     def features(self, text: str | None) -> tuple[float, float, float]:
         """Best window, all suspicious windows, and best window if the settings are added up."""
-        data = (text or "").lower().encode()
+        data = (text or "").lower().encode().translate(_SPACED)
         (plain_a, toxic_a), (plain_b, toxic_b) = self.pairs
         best = total = both = at = 0
         while at < len(data):
-            end = data.find(b" ", at + WINDOW)
-            if end < 0 or len(data) - end < 16:
-                end = len(data)
+            end = data.find(b" ", at + WINDOW, at + LONGEST)
+            after = end
+            if end < 0:
+                end = at + LONGEST
+                after = end - OVERLAP
+            if len(data) - end < 16:
+                end = after = len(data)
             window = data[at:end]
-            at = end
+            at = after
             first = len(plain_a(window)) - len(toxic_a(window))
             if first <= 0:
                 continue

@@ -11,7 +11,7 @@ from shopstream.llm.labels import held_out, training_labels
 from shopstream.llm.main_text import extract_main_text, main_text, parse, sampled_pages, train, train_on
 from shopstream.llm.quality_classifier import score_quality
 from shopstream.llm.quality_rules import fit_votes, judge_quality, keep_good
-from shopstream.llm.toxicity import score_toxicity
+from shopstream.llm.toxicity import CompressionDistance, score_toxicity
 
 
 def counts_by_force(text):
@@ -75,6 +75,19 @@ def test_toxicity_scores_hold_on_unseen_labels(spark, data_root, odd_docs, no_do
     assert score_toxicity(odd_docs, labels.limit(0)).count() == odd_docs.count()
 
 
+def test_toxic_terms_count_wherever_they_stand():
+    common, toxic, plain = b" the words that all texts have", " grumblefrotz snarkwobble", " afternoontea breadbasket"
+    distance = CompressionDistance(common + toxic.encode(), common + plain.encode())
+    # Made-up texts, with made-up words in place of toxic ones, longer than the window of the compressor.
+    words = [f"word{k}" for k in range(12_000)] + toxic.split() * 3
+    with_spaces = distance.features(" ".join(words))
+    assert with_spaces[0] > 0
+    for space in "\n\t":
+        assert distance.features(space.join(words)) == with_spaces
+    unspaced = "".join(chr(0x4E00 + k * k % 5003) for k in range(20_000))
+    assert distance.features(unspaced + "grumblefrotz" + unspaced)[0] > distance.features(unspaced * 2)[0]
+
+
 def test_main_text_of_pages_with_an_article(spark, tiny):
     pages = spark.read.parquet(f"{tiny}/pages.parquet")
     model = train_on(pages)

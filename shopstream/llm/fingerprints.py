@@ -8,7 +8,9 @@ it, and their order does not matter.  The vector has two parts:
 - four 64-bit numbers from a cryptographic hash tell whether two texts have
   the same paragraphs;
 - ``WIDTH`` 16-bit numbers count the paragraph's word pairs with random signs,
-  so that the angle between two sums estimates how much the texts share.
+  so that the angle between two sums estimates how much the texts share.  A
+  paragraph of one word counts that word, and very long words, as in languages
+  without spaces, also count their short runs of characters.
 """
 
 from __future__ import annotations
@@ -23,13 +25,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.textbatch import find_words, mix, shingle_hashes, text_bytes
+from shopstream.llm.textbatch import Words, find_words, mix, shingle_hashes, text_bytes
 from shopstream.session import table_path
 
 WIDTH = 256
 _LAST_ID = np.iinfo(np.int64).max
 #: Characters of text that are fingerprinted at once.
 _BATCH_CHARS = 2 << 20
+#: Words from this many bytes on also count each run of ``RUN`` bytes that begins with a character.
+LONG_WORD, RUN = 64, 9
+
+
+def _character_runs(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the short runs within very long words, with the place of each run's word."""
+    long = np.flatnonzero(words.end - words.start >= LONG_WORD)
+    runs = words.end[long] - words.start[long] - RUN + 1
+    at = np.arange(runs.sum()) + np.repeat(words.start[long] - (np.cumsum(runs) - runs), runs)
+    word = np.repeat(long, runs)
+    whole = (data[at] & 0xC0) != 0x80
+    at, word = at[whole], word[whole]
+    total = np.zeros(len(at), np.uint64)
+    for k in range(RUN):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + data[at + k]
+    return mix(total), word
 
 
 def fingerprint_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +63,10 @@ def fingerprint_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
                        for a, b in zip(edges[used].tolist(), edges[used + 1].tolist()))
     np.add.at(exact, text[used], np.frombuffer(digests, np.uint64).reshape(-1, 4))
     pairs, at = shingle_hashes(words, 2)
-    pairs = mix(pairs)
+    alone = words.first[:-1][np.diff(words.first) == 1]
+    runs, long = _character_runs(data, words)
+    pairs = mix(np.concatenate([pairs, words.hash[alone], runs]))
+    at = np.concatenate([at, alone, long])
     place = text[words.row[at]] * WIDTH + (pairs % np.uint64(WIDTH)).astype(np.int64)
     sign = np.where(pairs >> np.uint64(63), 1.0, -1.0)
     counts = np.bincount(place, sign, len(texts) * WIDTH).astype(np.int64).astype(np.int16)

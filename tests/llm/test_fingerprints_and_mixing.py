@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.llm.fingerprints import combine, encode, fingerprint_documents, fingerprint_vectors
+from shopstream.llm.fingerprints import combine, encode, fingerprint_documents, fingerprint_vectors, likeness
 from shopstream.llm.mixing import mix_documents
 
 
@@ -18,6 +18,17 @@ def test_paragraphs_add_up_in_any_order():
     assert combine(fingerprint(b + a), fingerprint(b), -1) == fingerprint(a) != fingerprint(b)
 
 
+def test_likeness_of_texts_without_word_pairs():
+    # Made-up texts: lists of one word a line, and long runs of Chinese characters without spaces.
+    lists = ["\n".join(f"{name}{k}" for k in range(600)) for name in ("item", "part")]
+    signs = ["".join(chr(0x4E00 + (k * k * step + k) % 5003) for k in range(600)) for step in (7, 11)]
+    for text, other in (lists, signs):
+        half = text[:len(text) // 2] + other[len(other) // 2:]
+        exact, counts = fingerprint_vectors([text, half, other])
+        to = lambda k: likeness((exact[:1], counts[:1]), (exact[k:k + 1], counts[k:k + 1]))[0]
+        assert 0.3 < to(1) < 0.7 and to(2) < 0.25
+
+
 def test_edited_texts_and_neighbours(odd_docs, no_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     texts = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda x: (x[0] is None, x[0]))

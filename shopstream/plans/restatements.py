@@ -1,13 +1,15 @@
 """The daily visit report as it grows: each day's load restates the days that its late lines belong to.
 
-A load reads only log files of days not loaded before and keeps their
-sessions, one row for each session, event day and load.  Restated reports are
+A load reads only log files not loaded before and keeps their sessions, one
+row for each session, event day and file.  Restated reports are
 sums of changes over the loads, so earlier loads are never read again as
 lines and no session is repeated for later loads.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from shopstream.plans.reports import TRACK_CLICKS_SQL
 from shopstream.session import job_dir, new_version
 from shopstream.sources.track_lines import page_views, parse_track_lines, read_log, track_log_path
 
-SESSION_SCHEMA = "load_day STRING, sessionid STRING, guid STRING, pv BIGINT, version STRING, date STRING"
-LOAD_SCHEMA = "load_day STRING, version STRING"
+SESSION_SCHEMA = "file STRING, load_day STRING, sessionid STRING, guid STRING, pv BIGINT, version STRING, date STRING"
+LOAD_SCHEMA = "path STRING, size BIGINT, time TIMESTAMP, load_day STRING, version STRING"
 REPORT_SCHEMA = "load_day STRING, date STRING, uv BIGINT, pv BIGINT, second_num BIGINT, visits BIGINT, version STRING"
 REPORT_COLUMNS = ["load_day", "date", "uv", "pv", "second_num", "visits"]
 
@@ -57,58 +59,87 @@ def restate(sessions: DataFrame) -> DataFrame:
         F.coalesce(F.sum(c).over(days), F.lit(0)).cast("bigint").alias(c) for c in REPORT_COLUMNS[2:]])
 
 
-def load_new_days(spark: SparkSession, log: str, base: str) -> None:
-    """Load the days of ``log`` (see ``read_log``) that the store ``base`` does not have and restate the report.
+def log_files(spark: SparkSession, log: str) -> DataFrame:
+    """The files of ``log`` (see ``read_log``): path, size, time and load_day.  Those of a table have no size or time."""
+    if log.endswith(".parquet"):
+        files = read_log(spark, log).select(
+            F.col("log_file").alias("path"), F.lit(0).cast("bigint").alias("size"), F.timestamp_seconds(F.lit(0)).alias("time")).distinct()
+    else:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(log)
+                 .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("time")))
+    return files.withColumn("load_day", load_day("path"))
+
+
+def load_new_files(spark: SparkSession, log: str, base: str) -> None:
+    """Load the files of ``log`` (see ``read_log``) that the store ``base`` does not have and restate the report.
 
-    A day counts as complete once loaded; without new days nothing happens.
+    New files of a known day add to that day's load, and a file that has
+    changed replaces what it gave before.  Without new files nothing happens.
     The load is recorded last, so readers see none of a run that failed.
     """
     text = not log.endswith(".parquet")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(log).select("path") if text
-             else read_log(spark, log).select(F.col("log_file").alias("path")))
+    version = new_version("").strip("/")
     loaded = read_if_present(spark, f"{base}/loads", LOAD_SCHEMA)
+    found = log_files(spark, log).join(loaded, ["path", "size", "time"], "left_anti")
+    # Written first, so that the whole run means the same files.
+    found.withColumn("version", F.lit(version)).select(*loaded.columns).write.parquet(f"{base}/found/{version}")
+    new = spark.read.schema(LOAD_SCHEMA).parquet(f"{base}/found/{version}")
     # One entry for each day of log, so the list stays short.
-    new = sorted(r[0] for r in files.select(load_day("path").alias("load_day")).distinct()
-                 .join(loaded, "load_day", "left_anti").collect())
-    if not new:
+    days = sorted(r[0] for r in new.select("load_day").distinct().collect())
+    if not days:
         return
-    if text:  # the names of the files select the days; other files are not opened
-        lines = read_log(spark, log, names="{" + ",".join(f"{day}*" for day in new) + "}")
+    if text:  # the names of the files select them; other files are not opened
+        known = {r[0] for r in loaded.join(new.select("load_day").distinct(), "load_day", "left_semi")
+                 .select("load_day").distinct().collect()}
+        late = new.where(F.col("load_day").isin(sorted(known))).select(F.substring_index("path", "/", -1)).distinct().collect()
+        names = [f"{day}*" for day in days if day not in known] + sorted(r[0] for r in late)
+        lines = read_log(spark, log, names="{" + ",".join(re.sub(r"[^\w.*-]", "?", name) for name in names) + "}")
     else:
-        lines = read_log(spark, log).where(load_day("log_file").isin(new))
-    version = new_version("").strip("/")
-    views = page_views(parse_track_lines(lines, keep=("log_file",))).withColumn("load_day", load_day("log_file"))
-    (session_rollup(views, ("load_day", "date")).hint("rebalance", "date")
+        lines = read_log(spark, log)
+    # Both readers of a text file may write its path in their own way; from its folder on, it is the same.
+    lines = lines.withColumn("path", same_path("log_file") if text else F.col("log_file"))
+    chosen = new.select((same_path("path") if text else F.col("path")).alias("path"), F.col("path").alias("file"))
+    lines = lines.join(F.broadcast(chosen), "path").drop("path")
+    views = page_views(parse_track_lines(lines, keep=("file",))).withColumn("load_day", load_day("file"))
+    (session_rollup(views, ("file", "load_day", "date")).hint("rebalance", "date")
      .write.partitionBy("date").parquet(f"{base}/sessions/version={version}"))
 
-    records = spark.createDataFrame([(day, version) for day in new], LOAD_SCHEMA)
     stored = read_if_present(spark, f"{base}/sessions", SESSION_SCHEMA)
-    current = stored.join(loaded.union(records), ["load_day", "version"], "left_semi")
-    touched = stored.where(F.col("version") == version).select("date").distinct()
-    restated = restate(current.join(touched, "date", "left_semi")).where(F.col("load_day") >= new[0])
+    newest = loaded.union(new).groupBy(F.col("path").alias("file")).agg(F.max("version").alias("version"))
+    current = stored.join(newest, ["file", "version"], "left_semi")
+    # Also the dates of what changed files gave before.
+    touched = stored.join(new.select(F.col("path").alias("file")), "file", "left_semi").select("date").distinct()
+    restated = touched.join(restate(current.join(touched, "date", "left_semi")), "date", "left")
     restated.hint("rebalance").write.parquet(f"{base}/report/version={version}")
-    records.coalesce(1).write.mode("append").parquet(f"{base}/loads")
+    new.coalesce(1).write.mode("append").parquet(f"{base}/loads")
+
+
+def same_path(path: str) -> Column:
+    """A file's path without its scheme and with plain characters for encoded ones."""
+    plain = F.regexp_replace(path, "^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/")
+    return F.coalesce(F.try_url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))), plain)
 
 
 def restated_report(spark: SparkSession, base: str) -> DataFrame:
     """The report after every load, from the store ``base``; a date's last row is its current one."""
     done = read_if_present(spark, f"{base}/loads", LOAD_SCHEMA).select("version").distinct()
     rows = read_if_present(spark, f"{base}/report", REPORT_SCHEMA).join(done, "version", "left_semi")
-    newest = rows.groupBy("load_day", "date").agg(F.max_by(F.struct(*REPORT_COLUMNS[2:]), "version").alias("r"))
-    return newest.select("load_day", "date", "r.*")
+    # Each version has all rows of its dates, or one without a load for a date that has no page views any more.
+    newest = rows.groupBy("date").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["date", "version"], "left_semi").where("load_day IS NOT NULL").select(*REPORT_COLUMNS)
 
 
 def daily_visit_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit report of each day after every daily load that changed it.
 
     A folder of text files keeps one store, to which each run adds the new
-    days.  A table that has changed may have changed anywhere, so each state
+    files.  A table that has changed may have changed anywhere, so each state
     of it has a store of its own.
     """
     log = track_log_path(spark, data_dir)
     kind = source_state(spark, log).replace(":", "-") if log.endswith(".parquet") else "text"
-    base = f"{job_dir(spark, 'visit_restatements', data_dir)}/{kind}"
-    load_new_days(spark, log, base)
+    base = f"{job_dir(spark, 'visit_restatements', data_dir)}/files-{kind}"
+    load_new_files(spark, log, base)
     return restated_report(spark, base)
 
 

@@ -80,6 +80,20 @@ def test_daily_loads_of_text_files_restate_the_report(spark, tiny):
     assert got == want
 
 
+def test_later_and_longer_files_of_a_loaded_day_count(spark, tiny):
+    want = {(r.load_day, r.date): r for r in daily_visit_restatements(spark, tiny).collect()}
+    days, folder = log_folder(tiny), tempfile.mkdtemp(prefix="log-")
+    files = [file for day in sorted(days) for file in days[day]]
+    # First every other file, one of them half written; then all of them.
+    for batch in ([(files[0][0], files[0][1][:len(files[0][1]) // 2]), *files[2::2]], [files[0], *files[1::2]]):
+        for name, text in batch:
+            os.makedirs(os.path.dirname(f"{folder}/track_lines/{name}"), exist_ok=True)
+            with open(f"{folder}/track_lines/{name}", "w", encoding="utf-8", newline="") as f:
+                f.write(text)
+        got = {(r.load_day, r.date): r for r in daily_visit_restatements(spark, folder).collect()}
+    assert got == want
+
+
 def test_stored_clicks_are_found_again_and_renewed(spark, tiny, odd):
     folder = tempfile.mkdtemp(prefix="shop-")
     shutil.copy(f"{tiny}/track_lines.parquet", folder)

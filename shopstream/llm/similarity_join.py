@@ -218,8 +218,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = ["n_shingles", "set_a", "set_b"]
     classes = keyed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(
         F.min("id").alias("class"), F.first("keys").alias("keys"))
-    candidates = (classes.select("class", "keys").mapInArrow(_shared_here, "key long, member long")
-                  .repartition("key").sortWithinPartitions("key", "member").mapInArrow(_ties, "a long, b long").distinct())
+    ties = (classes.select("class", "keys").mapInArrow(_shared_here, "key long, member long")
+            .repartition("key").sortWithinPartitions("key", "member").mapInArrow(_ties, "a long, b long"))
+    # A set has a first member for each of its keys at most.  Tying these to the smallest
+    # of them connects the same sets, and sets of one group then share most of these ties.
+    firsts = ties.groupBy("b").agg(F.collect_set("a").alias("firsts"))
+    candidates = (firsts.select(F.array_min("firsts").alias("a"), F.explode(F.concat("firsts", F.array("b"))).alias("b"))
+                  .where("a != b").distinct())
     clusters = connected_components(candidates, f"{folder}/clusters")
     sized = clusters.join(keyed.select(F.col("id").alias("node"), "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))

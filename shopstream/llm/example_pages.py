@@ -57,4 +57,14 @@ PAGES = (
     """<html><body><div class="header top"><p>The weekly letter</p></div><div class="article story"><x-main><h1>Salt</h1><p>Salt was once worth its weight in silver.</p>
     <p>Roads were built for it.</p><figure><figcaption>A salt road in winter</figcaption></figure><ul><li>sea salt</li><li>rock salt</li></ul></x-main></div>
     <div class="ad banner"><p>Try our new salt mill, now at half the price.</p></div><div class="footer bottom"><p>Sent every Monday</p></div></body></html>""",
+    """<html><body><header><a href="/">Coast news</a></header><article class="story"><x-main><h1>The ferry is back</h1><p>After two years the ferry crosses the bay again.</p></x-main>
+    <div class="ad"><p>Boots for every weather, now with a second pair for free.</p></div><x-main><p>It leaves every hour from six in the morning.</p><p>Bicycles travel without a ticket.</p></x-main>
+    <section class="comments"><h3>Comments</h3><p>I waited for this every single day, thank you.</p><p>The old one was faster.</p></section></article>
+    <footer><p>Coast news, all rights reserved</p></footer></body></html>""",
+    """<html><body><nav><ul><li><a href="/1">Home</a></li><li><a href="/2">Maps</a></li></ul></nav><main><article><x-main><h2>Walking in fog</h2>
+    <p>Stay on the path and keep the sound of the water on your left.</p></x-main><aside class="promo sponsored"><p>Lamps that shine through any fog, from our partner.</p></aside>
+    <x-main><p>If you lose it, stop and wait.</p><ul><li>Take a whistle.</li><li>Take a warm coat.</li></ul></x-main>
+    <div class="related"><a href="/a"><h4>Walking in snow</h4><p>What to take with you when the paths are white.</p></a></div>
+    <div class="comments reply"><div class="comment"><p>We got lost there last year, it was no fun at all.</p></div></div></article></main>
+    <div class="cards"><a href="/b"><h4>Ten lakes</h4><p>Where to swim when the sea is too cold for it.</p></a><a href="/c"><h4>Three huts</h4><p>Sleep well above the valley.</p></a></div></body></html>""",
 )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import exp, log
@@ -29,19 +30,27 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary "
     "table tbody td tfoot th thead tr ul x-main".split())
-#: Elements whose content is never text of the page.
-SKIPPED = "script|style|template|noscript|svg|iframe|object|textarea|select|button|title|canvas|audio|video"
+#: Elements whose content is not markup or not shown; it is passed over up to the end tag.
+PASSED = frozenset("script style template noscript iframe textarea title".split())
+#: Elements whose text is not part of the page, but which also end with the block that they are in.
+HIDDEN = frozenset("svg object select button canvas audio video".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A new element of the first kind ends an open one of the second, up to the nearest container.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol menu dl table".split())
 
+#: Share of its text that must be main text for an element to count as such.
+MOSTLY = 0.6
+#: Names of elements that are not the article even if they lie within it.
+BESIDE = frozenset(
+    "ad ads advert advertisement sponsored promo comment comments reply replies discussion share social related "
+    "newsletter subscribe cookie notice sidebar menu nav breadcrumb".split())
+
 #: A name ends at white space, a slash or the end of the tag; ``<svg-icon>`` is another element than ``<svg>``.
-#: Of the skipped elements, only ``<svg/>`` can be closed by its own tag.
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>|<({SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
-    re.S | re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in PASSED}
+_UNQUOTED = re.compile(r"[^>\"']*")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -66,12 +75,72 @@ class Tree:
         return len(self.parent) - 1
 
 
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Markup of a page from left to right: start, end, whether it is an end tag, name, attributes.
+
+    Comments and declarations have no name.  A ``<`` that begins no markup is
+    text.  No part of a page is searched twice for an end that is not there.
+    """
+    at, plain_until = 0, 0
+    missing: dict[str, int] = {}
+
+    def find(what: str, start: int) -> int:
+        if start >= missing.get(what, len(page) + 1):
+            return -1
+        found = page.find(what, start)
+        if found < 0:
+            missing[what] = start
+        return found
+
+    while (at := page.find("<", at)) >= 0:
+        if page.startswith("<!--", at):
+            end = find("-->", at + 4)
+            end = end + 3 if end >= 0 else len(page)
+            yield at, end, False, "", ""
+            at = end
+            continue
+        tag = _TAG.match(page, at)
+        if not tag:
+            end = find(">", at) + 1 if page[at + 1:at + 2] in ("!", "?") else 0
+            if end:
+                yield at, end, False, "", ""
+            at = end or at + 1
+            continue
+        end = tag.end()
+        if at < plain_until:
+            end = find(">", end)
+        else:
+            while (end := _UNQUOTED.match(page, end).end()) < len(page) and page[end] != ">":
+                closing = find(page[end], end + 1)
+                if closing < 0:
+                    # A quote that never ends: tags up to here end at the next ``>``.
+                    plain_until = end
+                    end = find(">", tag.end())
+                    break
+                end = closing + 1
+        if end < 0 or end >= len(page):
+            # No tag ends after this one, so the rest is text.
+            return
+        name = tag[2].lower()
+        yield at, end + 1, bool(tag[1]), name, page[tag.end():end]
+        at = end + 1
+        if name in PASSED and not tag[1]:
+            closing = _ENDS[name].search(page, at)
+            if not closing:
+                return
+            at = closing.start()
+
+
 def parse(page: str) -> Tree:
     """Build the tree of blocks and texts, as forgiving as browsers about tags that are not closed."""
     tree = Tree()
     open_tags, open_nodes = ["root"], [0]
     pieces: list[str] = []
-    linked, in_link = 0, 0
+    linked = 0
+    opened = Counter(open_tags)
+    #: Number of open elements when a link or the outermost hidden element began, 0 outside.
+    link = hidden = 0
+    passing, ends_at = "", 0
 
     def flush() -> None:
         nonlocal linked
@@ -86,48 +155,71 @@ def parse(page: str) -> Tree:
 
     def take(text: str) -> None:
         nonlocal linked
-        pieces.append(text)
-        linked += len(text) if in_link else 0
-
-    at = 0
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            take(page[at:token.start()])
-        at = token.end()
-        name = (token[3] or "").lower()
-        if name == "a":
-            in_link = 0 if token[2] else 1
+        if not hidden:
+            pieces.append(text)
+            linked += len(text) if link else 0
+
+    def close(keep: int) -> None:
+        """End all open elements but the first ``keep``."""
+        nonlocal link, hidden
+        if hidden and keep <= hidden:
+            hidden = 0
+        if link > keep:
+            link = 0
+        opened.subtract(open_tags[keep:])
+        del open_tags[keep:], open_nodes[keep:]
+
+    for start, end, closes, name, attributes in tags(page):
+        if passing:
+            if closes and name == passing:
+                passing, ends_at = "", end
+            continue
+        if start > ends_at:
+            take(page[ends_at:start])
+        ends_at = end
+        if name in PASSED:
+            passing = "" if closes else name
+        elif name == "a":
+            link = 0 if closes else len(open_tags)
         elif name == "br":
             take(" ")
-        if name not in BLOCKS:
-            continue
-        flush()
-        in_link = 0
-        if name == "x-main":
-            tree.in_main = not token[2]
-            continue
-        if token[2]:
-            if name in open_tags:
-                keep = len(open_tags) - 1 - open_tags[::-1].index(name)
-                del open_tags[keep:], open_nodes[keep:]
-            continue
-        # A paragraph ends where the next block begins.
-        if open_tags[-1] == "p":
-            open_tags.pop()
-            open_nodes.pop()
-        for k in range(len(open_tags) - 1, 0, -1):
-            if open_tags[k] in ENDED_BY.get(name, ()):
-                del open_tags[k:], open_nodes[k:]
-                break
-            if open_tags[k] in CONTAINERS:
-                break
-        if name in EMPTY:
-            continue
-        named = " ".join(x for groups in _NAMES.findall(token[4]) for x in groups).lower() if token[4] else ""
-        node = tree.add(open_nodes[-1], [f"tag:{name}", *{f"name:{part}" for part in _PARTS.findall(named)}])
-        open_tags.append(name)
-        open_nodes.append(node)
-    take(page[at:])
+        elif name == "x-main":
+            flush()
+            tree.in_main = not closes
+        elif closes and opened[name]:
+            keep = next(k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k] == name)
+            if name in BLOCKS and not (hidden and keep > hidden):
+                flush()
+            close(keep)
+        elif closes or name in EMPTY or name not in BLOCKS and name not in HIDDEN:
+            if name in BLOCKS and not hidden:
+                flush()
+        elif hidden or name in HIDDEN:
+            if name == "svg" and attributes.endswith("/"):
+                continue
+            hidden = hidden or len(open_tags)
+            opened[name] += 1
+            open_tags.append(name)
+            open_nodes.append(open_nodes[-1])
+        else:
+            flush()
+            # A paragraph ends where the next block begins.
+            if open_tags[-1] == "p":
+                close(len(open_tags) - 1)
+            ended = [other for other in ENDED_BY.get(name, ()) if opened[other]]
+            for k in range(len(open_tags) - 1, 0, -1) if ended else ():
+                if open_tags[k] in ended:
+                    close(k)
+                    break
+                if open_tags[k] in CONTAINERS:
+                    break
+            named = " ".join(x for groups in _NAMES.findall(attributes) for x in groups).lower() if attributes else ""
+            node = tree.add(open_nodes[-1], [f"tag:{name}", *{f"name:{part}" for part in _PARTS.findall(named)}])
+            opened[name] += 1
+            open_tags.append(name)
+            open_nodes.append(node)
+    if not passing:
+        take(page[ends_at:])
     flush()
     return tree
 
@@ -170,19 +262,27 @@ def _log_sum(a: float, b: float) -> float:
 def train(pages: tuple[str, ...] = PAGES) -> TreeModel:
     """Learn the potentials from pages in which ``<x-main>`` encloses the main text.
 
-    A node is main text if all its text is.
+    Elements in it whose names say that they are something else, such as
+    adverts and comments, are not main text.  A node is main text if more
+    than ``MOSTLY`` of its text is.
     """
     nodes: list[tuple[list[str], bool, int, int]] = []
     pairs = np.ones((2, 2))
     labelled: list[tuple[Tree, list[int]]] = []
     for page in pages:
         tree = parse(page)
+        besides: set[int] = set()
         letters = np.zeros((len(tree.parent), 2))
+        for k in range(1, len(letters)):
+            named = any(trait[5:] in BESIDE for trait in tree.traits[k] if trait.startswith("name:"))
+            if tree.main[k] and named or tree.parent[k] in besides:
+                besides.add(k)
+                tree.main[k] = False
         for k in range(len(letters) - 1, 0, -1):
             if tree.text[k] is not None:
                 letters[k, int(tree.main[k])] += len(tree.text[k])
             letters[tree.parent[k]] += letters[k]
-        state = [int(b > 0 == a) for a, b in letters]
+        state = [int(MOSTLY * (a + b) < b) for a, b in letters]
         labelled.append((tree, state))
         for k in range(1, len(letters)):
             above = state[tree.parent[k]]

@@ -37,6 +37,8 @@ from shopstream.llm.textbatch import mix, text_bytes
 from shopstream.session import run_dir, table_path
 
 GRAM = 16
+#: Text whose strings one bucket holds, so that buckets keep their size however large the corpus is.
+BUCKET_BYTES = 128 << 20
 #: Positions whose hashes are held at once; their number needs the 20 low bits.
 _BLOCK = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
@@ -274,8 +276,16 @@ def _covered(data: np.ndarray, found: Stretches, earlier: np.ndarray, length: in
     return np.cumsum(starts[:-1]) > 0
 
 
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Widen ``gone`` to all bytes of the characters that it touches."""
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(begins):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, begins), np.diff(np.append(begins, len(data))))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], id_col: str, text: str, length: int, buckets: int,
-         added: list[str]) -> Iterator[pa.RecordBatch]:
+         added: list[str], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for stored, shared, sorted_ in zip(*(batch.column(c) for c in ("rows", "shared", "sorted"))):
@@ -290,6 +300,8 @@ def _cut(batches: Iterator[pa.RecordBatch], id_col: str, text: str, length: int,
                 # A later document of this chunk has the whole stretch from the one that was sent.
                 later = ids[found.row] > ids[found.row[chosen]][equals]
                 gone = _covered(data, found, np.where(later, ~np.uint64(0), replies[equals]), length)
+                if whole_characters:
+                    gone = _whole_characters(data, gone)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             heads = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -307,13 +319,14 @@ def _cut(batches: Iterator[pa.RecordBatch], id_col: str, text: str, length: int,
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = 50) -> DataFrame:
+                          length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Strings never cross documents, overlaps count, and all is judged on the
     input.  Returns the rows of ``docs`` with four more columns: ``n_bytes``
     (of the UTF-8 text), ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept_text`` (the other bytes, as binary: a cut may split a character).
+    ``kept_text`` (the other bytes, as binary: a cut may split a character,
+    unless ``whole_characters`` widens the cuts to all bytes of each).
     Columns of these names in ``docs`` are replaced.  A null text counts as
     empty, a null id as greater than all others; documents with the same id
     keep what they share.
@@ -322,8 +335,9 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
         raise ValueError(f"length must be from {GRAM + 8} to {GRAM + 63}")
     spark = docs.sparkSession
     folder = run_dir(spark, "repeated_passages")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = store_chunks(docs, text_col, folder)
+    total = chunks.agg(F.sum("bytes")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_BYTES))
 
     def replies(answers: DataFrame, name: str) -> DataFrame:
         (answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "reply")).alias(name))
@@ -343,7 +357,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     schema = StructType([f for f in docs.schema.fields if f.name not in added]
                         + [StructField(n, LongType()) for n in added[:3]] + [StructField(added[3], BinaryType())])
     return searched.join(found, "chunk", "left").mapInArrow(
-        lambda b: _cut(b, id_col, text_col, length, buckets, added), schema)
+        lambda b: _cut(b, id_col, text_col, length, buckets, added, whole_characters), schema)
 
 
 def repeated_passage_report(spark, data_dir: str) -> DataFrame:

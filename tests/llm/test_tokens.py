@@ -44,6 +44,21 @@ def test_files_hold_all_ids_in_order(spark, odd_docs, no_docs, ids_of):
     assert token_file_digests(spark, folder + "-none").count() == 0
 
 
+def test_long_white_space_is_encoded(spark, ids_of):
+    texts = [x + c * 1_100_000 + x for c, x in ((" ", ""), ("\n", "a"), ("\t", " b "))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    folder = tempfile.mkdtemp() + "/files"
+    write_token_files(docs, folder)
+    assert {r.doc_id: r.ids_crc32 for r in token_file_digests(spark, folder).collect()} == \
+        {k: zlib.crc32(ids_of(t, 2).tobytes()) for k, t in enumerate(texts)}
+    pieces = pack_documents(docs).collect()
+    for k, text in enumerate(texts):
+        ids = ids_of(text, 0)
+        own = sorted((r.start, r.length, r.ids_crc32) for r in pieces if r.doc_id == k)
+        assert sum(n for _, n, _ in own) == len(ids)
+        assert all(zlib.crc32(ids[a:a + n].tobytes()) == c for a, n, c in own)
+
+
 def test_cut_puts_the_rest_first():
     assert cut(5, 10) == [(0, 5)] and cut(20, 10) == [(0, 10), (10, 10)] and cut(23, 10) == [(0, 3), (3, 10), (13, 10)]
 

@@ -18,6 +18,16 @@ from shopstream.llm.repeated_passages import cut_repeated_passages
 from shopstream.session import run_dir, table_path
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one: operators then neither take them for their own nor replace them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``apart``."""
+    return docs.select(*(c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the weighed quality rules reject."""
     return keep_good(docs)
@@ -31,19 +41,18 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; drop documents of which nothing is left.
 
-    A cut within a character takes the whole character.
+    A cut within a character takes the whole character.  ``n_chars`` is counted anew.
     """
-    cut = cut_repeated_passages(docs)
-    left = F.replace(F.make_valid_utf8(F.col("kept_text").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(left)
-    return (cut.where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", text)
-            .withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(*docs.columns))
+    cut = cut_repeated_passages(apart(docs), whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text").cast("string"))
+    return together(cut.withColumn("text", text), docs.columns).withColumn(
+        "n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and kinds of text have evened-out shares."""
-    with_topic = docs.withColumn("topic", text_form(F.col("text")))
-    return mix_documents(with_topic, FLATTENED, budget=KEPT_WORDS).where("sampled").select(*docs.columns)
+    mixed = apart(docs).select("*", "others.source", "others.lang", text_form(F.col("text")).alias("topic"))
+    return together(mix_documents(mixed, FLATTENED, budget=KEPT_WORDS).where("sampled"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def test_later_and_longer_files_of_a_loaded_day_count(spark, tiny):
 
 def test_stored_clicks_are_found_again_and_renewed(spark, tiny, odd):
     folder = tempfile.mkdtemp(prefix="shop-")
-    shutil.copy(f"{tiny}/track_lines.parquet", folder)
+    shutil.copyfile(f"{tiny}/track_lines.parquet", f"{folder}/track_lines.parquet")
     first = click_store.stored_clicks(spark, folder)
     files, rows = set(first.inputFiles()), first.count()
     name = click_store.store_name(spark, folder)
@@ -105,7 +105,7 @@ def test_stored_clicks_are_found_again_and_renewed(spark, tiny, odd):
     assert set(again.inputFiles()) == files and again.count() == rows
     plan = again.where("has_uid").groupBy("uid").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
-    shutil.copy(f"{odd}/track_lines.parquet", folder)
+    shutil.copyfile(f"{odd}/track_lines.parquet", f"{folder}/track_lines.parquet")
     renewed = click_store.stored_clicks(spark, folder)
     assert not files & set(renewed.inputFiles())
     assert renewed.count() == track_clicks(spark, odd).count()
@@ -118,7 +118,7 @@ def test_streams_do_not_depend_on_delivery(spark, tiny):
     parts = sorted(os.listdir(whole))
     for some in (parts[:3], parts[3:]):  # two starts, each with new files only
         for part in some:
-            shutil.copy(f"{whole}/{part}", growing)
+            shutil.copyfile(f"{whole}/{part}", f"{growing}/{part}")
         assert main(["click_sessions", sessions, "--messages", growing]) == 0
         assert main(["visitor_runs", runs, "--messages", growing]) == 0
 

@@ -239,7 +239,7 @@ def test_latest_batch_visitors_never_exceed_the_day(spark, odd):
 def test_reports_reuse_the_current_landing(spark, tiny):
     import shutil
     folder = tempfile.mkdtemp(prefix="shop-")
-    shutil.copy(f"{tiny}/track_lines.parquet", folder)
+    shutil.copyfile(f"{tiny}/track_lines.parquet", f"{folder}/track_lines.parquet")
     assert landing.current_landing(spark, folder) is None
     report = landing.daily_visit_report_landed(spark, folder).collect()
     first = landing.current_landing(spark, folder)

@@ -4,19 +4,19 @@ The warehouse log is partitioned by load day ``ds`` and ``hour``; reports
 here key on the load time, not the event time.  The daily report table
 ``daily_visit`` (uv, pv, second_num, visits, partitioned by ``date``) is
 created when absent and loaded one day at a time: a load reads only the
-partition it needs and overwrites only that day's partition, so reruns are
-idempotent and other days are never touched.
+partition it needs and replaces only that day's partition once the new one is
+complete, so reruns are idempotent, other days are never touched and a load
+that fails leaves the old report readable.
 """
 
 from __future__ import annotations
 
-import re
-
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import traffic
+from shopstream.plans.published import publish, restore_published
 from shopstream.session import run_dir, run_name, table_path
 from shopstream.sources.warehouse import read_track_log, warehouse_page_views
 
@@ -59,7 +59,7 @@ def campaign_traffic_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_report_table(spark: SparkSession, table: str, path: str,
                         history: DataFrame | None = None) -> None:
-    """Create ``table`` partitioned by date at ``path`` if absent.
+    """Create ``table`` partitioned by date at ``path`` if absent, for ``load_daily_report`` with the same path.
 
     A table over a location that already holds report files picks up their
     partitions; a new, empty table is initialised from ``history`` (rows
@@ -74,24 +74,21 @@ def create_report_table(spark: SparkSession, table: str, path: str,
         # A new location does not exist until the first write: nothing to recover.
         if "java.io.FileNotFoundException" not in err.java_exception.toString():
             raise
+    restore_published(spark, table, path)
     if history is not None and spark.table(table).limit(1).count() == 0:
         (history.select("uv", "pv", "second_num", "visits", "date")
          .write.insertInto(table))
 
 
-def load_daily_report(spark: SparkSession, table: str, track_log: DataFrame,
+def load_daily_report(spark: SparkSession, table: str, path: str, track_log: DataFrame,
                       date: str, hour: str | None = None) -> None:
     """Compute one day's report from load day ``date`` (optionally one hour)
-    and overwrite that day's partition of ``table`` only."""
-    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", date):
-        raise ValueError(f"bad report date {date!r}")
+    and replace that day's partition of ``table`` only."""
     src = track_log.where(F.col("ds") == date)
     if hour is not None:
         src = src.where(F.col("hour") == hour)
     pv = warehouse_page_views(src).select(F.lit(date).alias("date"), "sessionid", "guid")
-    traffic.daily_visit_stats(pv, ("date",)).createOrReplaceTempView("daily_visit_load_source")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date = '{date}') "
-              "SELECT uv, pv, second_num, visits FROM daily_visit_load_source")
+    publish(traffic.daily_visit_stats(pv, ("date",)).select(*REPORT_COLUMNS), table, path, [date])
 
 
 def daily_visit_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +99,7 @@ def daily_visit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     history = spark.read.parquet(table_path(data_dir, "visit_history"))
     create_report_table(spark, table, path, history)
     track_log = _track_log(spark, data_dir, ds=LOAD_DATE, hour=LOAD_HOUR)
-    load_daily_report(spark, table, track_log, LOAD_DATE, LOAD_HOUR)
+    load_daily_report(spark, table, path, track_log, LOAD_DATE, LOAD_HOUR)
     return spark.table(table).select(*REPORT_COLUMNS)
 
 

@@ -38,7 +38,8 @@ STREAMS: dict[str, Callable[[DataFrame, str, dict | None], StreamingQuery]] = {
     "running_sales": lambda feed, base, trigger: sales.start_running_sales(parse_order_messages(feed), base, trigger),
     "window_sales": lambda feed, base, trigger: sales.start_window_sales(
         parse_order_messages(feed), base, "timestamp", trigger),
-    "seeded_totals": lambda feed, base, trigger: seeded.start_seeded_totals(parse_order_messages(feed), base, trigger),
+    "seeded_totals": lambda feed, base, trigger: seeded.start_seeded_totals(
+        parse_order_messages(feed), None, base, trigger),
 }
 
 
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--messages", help="folder of Parquet message files")
     source.add_argument("--kafka", help="Kafka servers, with --topic")
     parser.add_argument("--topic", help="comma-separated topics")
+    parser.add_argument("--seeds", help="Parquet table (key, total) that seeded_totals starts from the first time")
     parser.add_argument("--every", help='trigger interval of a job that keeps running, e.g. "2 seconds"')
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
@@ -59,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"shopstream-{args.stream}")
     feed = (read_kafka_stream(spark, args.kafka, args.topic) if args.kafka
             else read_topic_stream(spark, args.messages))
+    if args.seeds:
+        seeded.load_seeds(spark.read.parquet(args.seeds), args.folder)
     trigger = {"processingTime": args.every} if args.every else None
     STREAMS[args.stream](feed, args.folder, trigger).awaitTermination()
     return 0

@@ -50,7 +50,7 @@ def start_running_sales(orders: DataFrame, base: str, trigger: dict | None = Non
     """
     totals = with_day_area(area_sales(orders)).select(*RUNNING_SALES_SCHEMA.names)
     writer = totals.writeStream.outputMode("complete").foreachBatch(
-        batch_table_sink(f"{base}/out"))
+        batch_table_sink(f"{base}/out", []))
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 
@@ -93,7 +93,8 @@ def start_window_sales(orders: DataFrame, base: str, time_col: str, trigger: dic
     """
     if late_after:
         panes = window_sales(orders.withWatermark(time_col, late_after), time_col, WINDOW_SLIDE)
-        writer = panes.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/totals"))
+        writer = panes.writeStream.outputMode("update").foreachBatch(
+            batch_table_sink(f"{base}/totals", ["window_start", "window_end", "date", "area_id"]))
     else:
         def sink(df: DataFrame, batch_id: int) -> None:
             write_batch(window_sales(df, time_col, WINDOW_SLIDE), f"{base}/out", batch_id)
@@ -150,7 +151,8 @@ def start_watermarked_sales(orders: DataFrame, base: str, trigger: dict | None =
               .groupBy("day", "date", "area_id")
               .agg(F.sum("amount").cast("bigint").alias("total"))
               .select("date", "area_id", "total"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/out"))
+    writer = totals.writeStream.outputMode("update").foreachBatch(
+        batch_table_sink(f"{base}/out", ["date", "area_id"]))
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 

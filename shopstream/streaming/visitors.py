@@ -127,7 +127,7 @@ def start_approx_daily_uv(clicks: DataFrame, base: str, trigger: dict | None = N
     """Estimated daily visitors; the state per date is one sketch of bounded
     size, and a redelivered message cannot change a sketch."""
     est = clicks.groupBy("date").agg(distinct_estimate("guid", lg_k).alias("uv_estimate"))
-    writer = est.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/out"))
+    writer = est.writeStream.outputMode("update").foreachBatch(batch_table_sink(f"{base}/out", ["date"]))
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 

@@ -92,7 +92,7 @@ def test_daily_load_rerun_is_idempotent(spark, tiny):
         # The third load registers the same location under a new name, as a
         # new session would: existing days are recovered, not re-seeded.
         warehouse.create_report_table(spark, table, folder, history)
-        warehouse.load_daily_report(spark, table, log, "2026-03-01", "18")
+        warehouse.load_daily_report(spark, table, folder, log, "2026-03-01", "18")
         results.append(sorted(tuple(r) for r in
                               spark.table(table).select(*warehouse.REPORT_COLUMNS).collect()))
     assert results[0] == results[1] == results[2]
@@ -155,7 +155,7 @@ def test_daily_load_of_an_empty_day_removes_its_row(spark, tiny):
     log = read_track_log(spark, f"{tiny}/track_log.parquet", ds=day)
     assert log.count() == 0
     warehouse.create_report_table(spark, "report_empty_day", folder, history)
-    warehouse.load_daily_report(spark, "report_empty_day", log, day)
+    warehouse.load_daily_report(spark, "report_empty_day", folder, log, day)
     dates = {r.date for r in spark.table("report_empty_day").collect()}
     assert day not in dates and len(dates) == history.count() - 1
 

@@ -93,13 +93,60 @@ def test_seeded_totals_per_message(spark):
     base = run_dir()
     seeds = spark.createDataFrame([("2016-09-04_1", 100), ("2016-09-04_9", 1),
                                    ("warmup", None)], "key string, total bigint")
-    seeded.start_seeded_totals(orders_stream(spark, folder), base)
-    assert {k: len(v) for k, v in by_batch(spark, f"{base}/out", seeded.AMOUNT_SCHEMA, ["offset"]).items()} == {0: 3, 1: 1}
-    got = [(r.offset, r.day_area, r.total) for r in seeded.seeded_totals_result(spark, base, seeds).collect()]
+    seeded.start_seeded_totals(orders_stream(spark, folder), seeds, base)
+    # What each micro-batch gives, not only the final result.
+    assert by_batch(spark, f"{base}/out", seeded.TOTAL_SCHEMA, ["offset", "day_area", "total"]) == {
+        0: [(0, "2016-09-04_1", 110), (1, "2016-09-04_1", 115), (2, "2016-09-04_2", 7)], 1: [(3, "2016-09-04_1", 135)]}
+    got = [(r.offset, r.day_area, r.total) for r in seeded.seeded_totals_result(spark, base).collect()]
     assert sorted(got) == [(0, "2016-09-04_1", 110), (1, "2016-09-04_1", 115), (2, "2016-09-04_2", 7),
                            (3, "2016-09-04_1", 135)]
 
 
+def test_seeded_totals_restart_from_stored_totals(spark):
+    import os
+    import shutil
+    # Made-up orders in three deliveries; the job stops after each.
+    folder = deliver([["1,1,10," + T], ["1,2,5," + T, "2,3,7," + T], ["1,4,1," + T]])
+    growing, base = run_dir(), run_dir()
+    seeds = spark.createDataFrame([("2016-09-04_1", 100)], "key string, total bigint")
+    for part in range(3):
+        name = f"batch-{part:04d}.parquet"
+        shutil.copy2(f"{folder}/{name}", f"{growing}/{name}")
+        seeded.start_seeded_totals(orders_stream(spark, growing), seeds, base)
+        # Neither other seeds nor messages already read count at the next start.
+        seeds = spark.createDataFrame([("2016-09-04_1", 9999)], "key string, total bigint")
+        os.remove(f"{growing}/{name}")
+        shutil.rmtree(f"{base}/out/batch_id={part - 1}", ignore_errors=True)
+    last = spark.read.schema(seeded.TOTAL_SCHEMA).parquet(f"{base}/out/batch_id=2").collect()
+    assert [r.total for r in last] == [116]
+
+
+def test_batches_are_merged_in_blocks(spark, monkeypatch):
+    import shutil
+    from shopstream.streaming import sinks
+    monkeypatch.setattr(sinks, "BLOCK", 3)
+    schema = visitors.NEW_VISITORS_SCHEMA
+    tables = {None: run_dir(), ("date",): run_dir(), (): run_dir()}
+    for n in range(8):
+        rows = spark.createDataFrame([(f"d{n % 4}", n), ("all", n)], schema)
+        for keys, base in tables.items():
+            sinks.write_batch(rows, f"{base}/out", n, keys)
+            if n == 4:  # the same batch again, as after a failure
+                sinks.write_batch(rows, f"{base}/out", n, keys)
+        got = sorted((r.batch_id, r.date, r.new_visitors) for r in read_batches(spark, f"{tables[None]}/out", schema).collect())
+        assert got == sorted(x for k in range(n + 1) for x in ((k, f"d{k % 4}", k), (k, "all", k)))
+        newest = {r.date: r.new_visitors for r in sinks.latest_per_key(spark, f"{tables['date',]}/out", schema, ["date"]).collect()}
+        assert newest == {"all": n} | {f"d{k % 4}": k for k in range(n + 1)}
+        last = sinks.last_complete_result(spark, f"{tables[()]}/out", schema).collect()
+        assert sorted(map(tuple, last)) == sorted([("all", n), (f"d{n % 4}", n)])
+    # Readers need no folder of a merged batch.
+    for base in tables.values():
+        for n in range(6):
+            shutil.rmtree(f"{base}/out/batch_id={n}")
+    assert read_batches(spark, f"{tables[None]}/out", schema).count() == 16
+    assert sinks.latest_per_key(spark, f"{tables['date',]}/out", schema, ["date"]).count() == 5
+
+
 def test_sliding_windows_on_order_time(spark):
     folder = deliver(ORDER_BATCHES)
     base = run_dir()
@@ -160,8 +207,8 @@ def test_results_do_not_depend_on_batching(spark, tiny, delivery):
 
     base = run_dir()
     seeds = spark.read.parquet(f"{tiny}/area_seed.parquet")
-    seeded.start_seeded_totals(orders(), base)
-    assert_same_rows(seeded.seeded_totals_result(spark, base, seeds), con, seeded.STREAM_AREA_SEEDED_TOTAL_SQL)
+    seeded.start_seeded_totals(orders(), seeds, base)
+    assert_same_rows(seeded.seeded_totals_result(spark, base), con, seeded.STREAM_AREA_SEEDED_TOTAL_SQL)
 
     base = run_dir()
     words.start_batch_word_count(read_topic_stream(spark, words_dir, max_files_per_trigger=1),

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import (
-    formats, joins, journeys, landing, messages, people, reports, restatements, warehouse)
+    audience, business, formats, joins, journeys, landing, messages, people, reports, restatements,
+    sources_of_visits, warehouse)
 from shopstream.streaming import landing as stream_landing
-from shopstream.streaming import campaigns, cities, sales, seeded, visitors, visits, words
+from shopstream.streaming import campaigns, cities, sales, seeded, upgrade, visitors, visits, words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_visit_report": reports.daily_visit_report,
@@ -67,4 +68,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_visit_restatements": restatements.daily_visit_restatements,
     "stream_click_sessions": visits.stream_click_sessions,
     "stream_new_visitor_runs": visits.stream_new_visitor_runs,
+    "active_visitor_report": audience.active_visitor_report,
+    "campaign_audience_overlap": audience.campaign_audience_overlap,
+    "daily_business_report": business.daily_business_report,
+    "traffic_source_report": sources_of_visits.traffic_source_report,
+    "stream_layout_upgrade": upgrade.stream_layout_upgrade,
 }

@@ -17,11 +17,19 @@ from shopstream.session import job_dir, source_tag, work_dir
 from shopstream.sources.track_lines import track_log_path
 
 CLICK_BUCKETS = 10
+#: Log that one bucket takes where the number of buckets is free.
+BUCKET_BYTES = 256 << 20
 
 
-def store_name(spark: SparkSession, data_dir: str) -> str:
+def buckets_for(spark: SparkSession, data_dir: str) -> int:
+    """Buckets that fit the size of a log: as many tasks can later read its clicks."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(track_log_path(spark, data_dir))
+    return max(CLICK_BUCKETS, -(-(files.agg(F.sum("length")).first()[0] or 0) // BUCKET_BYTES))
+
+
+def store_name(spark: SparkSession, data_dir: str, buckets: int = CLICK_BUCKETS) -> str:
     """Catalog name of the stored clicks of a data folder."""
-    return f"clicks_by_uid_{source_tag(work_dir(spark), data_dir)}"
+    return f"clicks_in_{buckets}_{source_tag(work_dir(spark), data_dir)}"
 
 
 def _is_current(spark: SparkSession, table: str, path: str) -> bool:
@@ -33,8 +41,8 @@ def _is_current(spark: SparkSession, table: str, path: str) -> bool:
 
 
 def stored_clicks(spark: SparkSession, data_dir: str, buckets: int = CLICK_BUCKETS) -> DataFrame:
-    """The stored clicks (uid, date, guid, url, has_uid) of the log in ``data_dir``; stores them if there are none yet."""
-    table, base = store_name(spark, data_dir), f"{job_dir(spark, 'clicks_by_uid', data_dir)}/by-{buckets}"
+    """The stored clicks (uid, date, guid, url, has_uid, is_frequent) of the log in ``data_dir``; stores them if there are none yet."""
+    table, base = store_name(spark, data_dir, buckets), f"{job_dir(spark, 'clicks_by_uid', data_dir)}/in-{buckets}"
     state = source_state(spark, track_log_path(spark, data_dir))
     newest = read_versions(spark, base)
     if newest is None or newest.source != state:
@@ -44,8 +52,8 @@ def stored_clicks(spark: SparkSession, data_dir: str, buckets: int = CLICK_BUCKE
     elif not _is_current(spark, table, newest.clicks):
         # Only the catalog entry is replaced: the table is external.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} (uid STRING, date STRING, guid STRING, url STRING, has_uid BOOLEAN) "
-                  f"USING parquet PARTITIONED BY (has_uid) CLUSTERED BY (uid) SORTED BY (uid) INTO {buckets} BUCKETS "
+        spark.sql(f"CREATE TABLE {table} (uid STRING, date STRING, guid STRING, url STRING, has_uid BOOLEAN, is_frequent BOOLEAN) "
+                  f"USING parquet PARTITIONED BY (has_uid, is_frequent) CLUSTERED BY (uid) SORTED BY (uid) INTO {buckets} BUCKETS "
                   f"LOCATION '{newest.clicks}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.traffic import daily_visit_stats
 from shopstream.session import new_version, job_dir, table_path
 from shopstream.sources.track_lines import (
-    classify_track_lines, read_log, read_track_lines, track_line_rejects, track_log_path)
+    classify_track_lines, read_numbered_log, read_track_lines, track_line_rejects, track_log_path)
 
 LANDED_CLICK_SCHEMA = (
     "log_file STRING, line_no BIGINT, tracktime STRING, url STRING, guid STRING, "
@@ -92,7 +92,7 @@ def land_log(spark: SparkSession, data_dir: str) -> str:
     """Land the log of a data folder and make that the current version; returns its clicks path."""
     base, source = job_dir(spark, "track_log", data_dir), track_log_path(spark, data_dir)
     state = source_state(spark, source)
-    clicks_path, _ = land_track_lines(read_log(spark, source), base)
+    clicks_path, _ = land_track_lines(read_numbered_log(spark, source), base)
     # Recorded only now, so readers never see a landing that did not finish.
     spark.createDataFrame([(clicks_path, state)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{base}/versions")

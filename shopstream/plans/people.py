@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.components import connected_components
-from shopstream.plans.click_store import stored_clicks
+from shopstream.plans.click_store import buckets_for, stored_clicks
 from shopstream.plans.reports import TRACK_CLICKS_SQL, track_clicks
 from shopstream.session import run_dir, table_path
 from shopstream.sources.warehouse import read_track_log
 
 
-def shared_identities(clicks: DataFrame) -> DataFrame:
-    """Links (a, b) between cookies seen with the same user id or the same session id.
+def cookie_identities(clicks: DataFrame) -> DataFrame:
+    """Each cookie with each user id and session id that it was seen with, once (guid, identity)."""
+    ids = F.array(F.concat(F.lit("user "), F.nullif("uid", F.lit(""))),
+                  F.concat(F.lit("session "), F.nullif("sessionid", F.lit(""))))
+    # A busy visitor has very many clicks but few of these, so they are counted out before anything is joined.
+    return (clicks.where("guid != ''").select("guid", F.explode(ids).alias("identity"))
+            .where("identity IS NOT NULL").distinct())
+
+
+def shared_identities(seen: DataFrame) -> DataFrame:
+    """Links (a, b) between cookies that share an identity in ``seen`` (guid, identity).
 
     All cookies of an id are tied to the smallest of them, which connects the
     same cookies as all pairs would, with one link each.
     """
-    ids = F.array(F.concat(F.lit("user "), F.nullif("uid", F.lit(""))),
-                  F.concat(F.lit("session "), F.nullif("sessionid", F.lit(""))))
-    seen = (clicks.where("guid != ''").select("guid", F.explode(ids).alias("identity"))
-            .where("identity IS NOT NULL"))
     shared = (seen.groupBy("identity").agg(F.min("guid").alias("a"), F.max("guid").alias("top"))
               .where("a < top").drop("top"))
     return seen.join(shared, "identity").where("guid != a").select("a", F.col("guid").alias("b")).distinct()
@@ -32,7 +37,9 @@ def group_cookies(clicks: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` is a new folder on shared storage for the rounds of the search.
     """
-    people = connected_components(shared_identities(clicks), folder).select(
+    cookie_identities(clicks).write.parquet(f"{folder}/identities")
+    seen = clicks.sparkSession.read.schema("guid STRING, identity STRING").parquet(f"{folder}/identities")
+    people = connected_components(shared_identities(seen), folder).select(
         F.col("node").alias("guid"), F.col("component").alias("person_id"))
     cookies = clicks.where("guid != ''").select("guid").distinct()
     named = cookies.join(people, "guid", "left").select("guid", F.coalesce("person_id", "guid").alias("person_id"))
@@ -64,7 +71,7 @@ def user_activity(users: DataFrame, clicks: DataFrame, log: DataFrame) -> DataFr
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, active days and orders of every registered user, from clicks stored once by user id."""
     return user_activity(spark.read.parquet(table_path(data_dir, "site_users")),
-                         stored_clicks(spark, data_dir).where("has_uid"),
+                         stored_clicks(spark, data_dir, buckets_for(spark, data_dir)).where("has_uid"),
                          read_track_log(spark, table_path(data_dir, "track_log")))
 
 

@@ -78,6 +78,17 @@ def parse_click_messages(feed: DataFrame, strict: bool = False) -> DataFrame:
                     "event_time", "date", "guid", "url"))
 
 
+def parse_sourced_click_messages(feed: DataFrame) -> DataFrame:
+    """Valid click messages of the layout that may end with the click's source: date, guid, source.
+
+    ``'time,guid,url'`` has a null source, ``'time,guid,url,source'`` its own.
+    """
+    p = F.col("_p")
+    return (_split_once(feed)
+            .where(F.size(p).isin(CLICK_FIELDS, CLICK_FIELDS + 1) & (F.length(F.get(p, 0)) >= MIN_TIME_CHARS))
+            .select(day_key(F.get(p, 0)).alias("date"), F.get(p, 1).alias("guid"), F.get(p, CLICK_FIELDS).alias("source")))
+
+
 def click_message_rejects(feed: DataFrame) -> DataFrame:
     """Click messages without the 'time,guid,url' shape: partition, offset, value, reason."""
     return (_split_once(feed)

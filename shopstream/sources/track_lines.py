@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -57,13 +57,31 @@ def read_track_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRACK_LINE_SCHEMA).parquet(path)
 
 
-def read_track_text(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """Read plain-text log files in a folder and those below it, one row per line, keeping the file name."""
+def read_track_text(spark: SparkSession, path: str | list[str], names: str = "*") -> DataFrame:
+    """Read plain-text log files, or those in folders and below them, one row per line, keeping the file name."""
     return (spark.read.text(path, pathGlobFilter=names, recursiveFileLookup=True)
             .select(F.input_file_name().alias("log_file"),
                     F.lit(None).cast("bigint").alias("line_no"), "value"))
 
 
+def number_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read plain-text log files with each line's place in its file, from 0.
+
+    Files are read in splits.  A first pass counts the lines of every split;
+    their running sums give the number of a split's first line, and rows keep
+    their order within a split.  Both passes must cut the same splits, so the
+    files must not change in between.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.input_file_name().alias("log_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), "value")
+    before = Window.partitionBy("log_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("log_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "log_file", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return lines.join(splits, ["log_file", "_split"]).select(
+        "log_file", (F.col("_before") + F.col("_row") - F.col("_first")).alias("line_no"), "value")
+
+
 def track_log_path(spark: SparkSession, data_dir: str) -> str:
     """The log of a data folder: the table ``track_lines.parquet`` or, without one, the folder
     ``track_lines`` of plain-text log files."""
@@ -73,8 +91,16 @@ def track_log_path(spark: SparkSession, data_dir: str) -> str:
     return text if plain else table
 
 
+def read_numbered_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read the log that ``track_log_path`` names with a ``line_no`` for every line, whichever form it has."""
+    return read_track_lines(spark, path) if path.endswith(".parquet") else number_lines(spark, path)
+
+
 def read_log(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """Read the log that ``track_log_path`` names, whichever form it has; of text files, those whose names fit."""
+    """Read the log that ``track_log_path`` names, whichever form it has; of text files, those whose names fit.
+
+    Lines of text files have no number, which costs a pass (see ``read_numbered_log``).
+    """
     return read_track_lines(spark, path) if path.endswith(".parquet") else read_track_text(spark, path, names)
 
 

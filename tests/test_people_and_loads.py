@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shopstream.operators.components import connected_components
 from shopstream.plans import click_store, people
@@ -126,3 +127,23 @@ def test_streams_do_not_depend_on_delivery(spark, tiny):
         return sorted(map(tuple, df.collect()))
     assert rows(visits.click_sessions_result(spark, sessions)) == rows(visits.stream_click_sessions(spark, tiny))
     assert rows(visits.visitor_runs_result(spark, runs)) == rows(visits.stream_new_visitor_runs(spark, tiny))
+
+
+def test_frequent_users_are_stored_apart(spark):
+    from shopstream.operators.joins import add_clicks_bucketed, join_bucketed_clicks, join_clicks_users, store_clicks_bucketed
+    from tests.streams import run_dir
+    # Made-up clicks: user 7 has a third of those with a user id, others have one or two each.
+    def clicks(first, last):
+        n = spark.range(first, last)
+        uid = F.when(F.col("id") % 3 == 0, "7").when(F.col("id") % 5 == 0, "").otherwise((F.col("id") + 100).cast("string"))
+        return n.select(uid.alias("uid"), F.lit("2026-03-01").alias("date"), F.col("id").cast("string").alias("guid"), F.lit("u").alias("url"))
+    users = spark.createDataFrame([("7", "busy"), ("101", "a"), ("102", None), ("1503", "late"), ("", "none")], "uid string, label string")
+    store_clicks_bucketed(clicks(0, 1000), "clicks_split", run_dir())
+    old = set(spark.table("clicks_split").inputFiles())
+    add_clicks_bucketed(clicks(1000, 1500), "clicks_split")
+    stored = spark.table("clicks_split")
+    assert old < set(stored.inputFiles())
+    assert {r.uid for r in stored.where("is_frequent").select("uid").distinct().collect()} == {"7"}
+    joined = join_bucketed_clicks(stored, users)
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, join_clicks_users(clicks(0, 1500), users).collect()))
+    assert joined.where("uid = '7'").count() == 500

@@ -112,8 +112,9 @@ def test_bucketed_join_does_not_shuffle_clicks(spark, tiny):
         df = joins.click_user_join_bucketed(spark, tiny)
         df.collect()
         plan = _plan(df).split("== Initial Plan ==")[0]
-        assert plan.count("Exchange hashpartitioning") == 1, plan
-        assert "site_users" in plan.split("Exchange hashpartitioning")[1], plan
+        # What is shuffled are users alone: once for the buckets, once to find the frequent ones.
+        shuffled = [part.split("FileScan", 1)[1].split("\n")[0] for part in plan.split("Exchange hashpartitioning")[1:]]
+        assert len(shuffled) == 2 and all("site_users" in scan for scan in shuffled), plan
         assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan, plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

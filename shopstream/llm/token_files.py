@@ -88,7 +88,11 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
 
 
 def read_blocks(spark, folder: str) -> DataFrame:
-    """The blocks of token files, each with ``start``, the number of ids in all blocks before it."""
+    """The blocks of token files, each with ``start``, the number of ids in all blocks before it.
+
+    The starts are written first: their size is then known, and while they are
+    few the blocks are joined to them in place.
+    """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
     # One row a file is summed up in one task, then the blocks within each file.
     files = blocks.groupBy("part").agg(F.sum("tokens").alias("in_part"))
@@ -96,7 +100,9 @@ def read_blocks(spark, folder: str) -> DataFrame:
     within = Window.partitionBy("part").orderBy("block")
     starts = (blocks.select("part", "block", "tokens").join(files, "part")
               .select("part", "block", (F.col("before") + F.sum("tokens").over(within) - F.col("tokens")).alias("start")))
-    return blocks.join(starts, ["part", "block"])
+    path = f"{run_dir(spark, 'token_files')}/starts"
+    starts.write.parquet(path)
+    return blocks.join(spark.read.schema(starts.schema).parquet(path), ["part", "block"])
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

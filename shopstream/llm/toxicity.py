@@ -1,8 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained from labelled documents: both begin
-with the same common words, then one goes on with the words and stems that
-set toxic documents apart, the other with ordinary words of the same length.
+Pairs of zstandard dictionaries are trained from labelled documents: both of a
+pair begin with the same common words, then one goes on with words and stems
+that set toxic documents apart, the other with ordinary words of the same
+length.  The clearest terms have a pair of their own, so that weaker ones, which
+also save bytes by chance, do not blur what they say.
 A short window of text that the first compresses better is suspicious.  As
 any one compressor setting is noisy at that size, a window counts only the
 bytes that two settings agree on.  A logistic regression turns the windows of
@@ -32,6 +34,8 @@ LONGEST, OVERLAP = 160, 48
 STEMS, COMMON = 160, 900
 #: Log odds against chance that a term must show, documents taken as independent.
 EVIDENCE = 15
+#: Share of the best term's evidence from which a term belongs to the clearest.
+CLEAR = 0.25
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Turns all white space into spaces, which come before the terms in the dictionaries.
 _SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -61,8 +65,8 @@ def _counted(counts: dict[int, Counter]) -> pa.RecordBatch:
         ["term", "ordinary", "toxic"])
 
 
-def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """Dictionary contents (toxic, ordinary) from documents (label, text)."""
+def train_dictionaries(sample: DataFrame) -> list[tuple[bytes, bytes]]:
+    """Dictionary contents (toxic, ordinary) from documents (label, text), for the clearest terms and for the others."""
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     ordinary, toxic = max(sizes.get(0, 0), 1), max(sizes.get(1, 0), 1)
     terms = (sample.select("label", "text").mapInArrow(_terms, "term string, ordinary long, toxic long")
@@ -71,15 +75,20 @@ def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
     whole = F.col("term").endswith(" ")
     # Among very many terms some occur in toxic documents only by chance; EVIDENCE rules that out.
     purity = F.col("toxic") / (F.col("toxic") + F.col("ordinary")) * ((toxic + ordinary) / toxic)
-    stems = (terms.where(~whole & (F.col("toxic") * F.log(purity) >= EVIDENCE) & (ratio >= 20))
+    stems = (terms.withColumn("evidence", F.col("toxic") * F.log(purity))
+             .where(~whole & (F.col("evidence") >= EVIDENCE) & (ratio >= 20))
              .orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").limit(STEMS).collect())
     words = terms.where(whole & (F.col("ordinary") > 0)).orderBy(F.desc("ordinary"), "term").limit(3 * COMMON).collect()
     words = [row["term"].strip() for row in words]
     # The end of a dictionary is cheapest to refer to, so the best terms come last.
     joined = lambda found: "".join(" " + term for term in reversed(found)).encode()
-    common, special, plain = joined(words[:COMMON]), joined([r["term"] for r in stems]), joined(words[COMMON // 2:])
-    plain = (plain or b" ") * (len(special) // max(len(plain), 1) + 1)
-    return common + special, common + plain[len(plain) - len(special):]
+    least = CLEAR * max((r["evidence"] for r in stems), default=0)
+    pairs = []
+    for group in ([r["term"] for r in stems if r["evidence"] >= least], [r["term"] for r in stems if r["evidence"] < least]):
+        common, special, plain = joined(words[:COMMON]), joined(group), joined(words[COMMON // 2:])
+        plain = (plain or b" ") * (len(special) // max(len(plain), 1) + 1)
+        pairs.append((common + special, common + plain[len(plain) - len(special):]))
+    return pairs
 
 
 class CompressionDistance:
@@ -120,12 +129,15 @@ class CompressionDistance:
         return float(best), float(np.log1p(total)), float(both)
 
 
-def _measured(batches: Iterator[pa.RecordBatch], contents: tuple[bytes, bytes]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    distance = CompressionDistance(*contents)
+def _measured(batches: Iterator[pa.RecordBatch], contents: list[tuple[bytes, bytes]]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches with what each pair of dictionaries says about their texts."""
+    distances = [CompressionDistance(*pair) for pair in contents]
     for batch in batches:
         for first in range(0, batch.num_rows, 1000):
             part = batch.slice(first, 1000)
-            yield part, np.array([distance.features(t.as_py()) for t in part.column("text")]).reshape(-1, 3)
+            yield part, np.array(
+                [[x for distance in distances for x in distance.features(t.as_py())] for t in part.column("text")]).reshape(
+                    -1, 3 * len(distances))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,10 +159,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def labelled(batches):
         for part, values in _measured(batches, contents):
-            yield pa.RecordBatch.from_arrays([part.column("label"), *map(pa.array, values.T)], ["label", "a", "b", "c"])
+            yield pa.RecordBatch.from_arrays([part.column("label"), *map(pa.array, values.T)], ["label", *names])
 
-    seen = sample.select("label", "text").mapInArrow(labelled, "label int, a double, b double, c double").toPandas()
-    weights = fit_logistic(seen[["a", "b", "c"]].to_numpy(), seen["label"].to_numpy(float))
+    names = [f"x{k}" for k in range(3 * len(contents))]
+    seen = sample.select("label", "text").mapInArrow(labelled, ", ".join(["label int", *(f"{n} double" for n in names)])).toPandas()
+    weights = fit_logistic(seen[names].to_numpy(), seen["label"].to_numpy(float))
 
     def scored(batches):
         for part, values in _measured(batches, contents):

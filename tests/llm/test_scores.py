@@ -68,7 +68,7 @@ def test_quality_scores_hold_on_unseen_labels(spark, data_root, odd_docs, no_doc
 
 def test_toxicity_scores_hold_on_unseen_labels(spark, data_root, odd_docs, no_docs):
     # About a third of the toxic documents here show it only by how often common word parts occur.
-    assert accuracy(spark, data_root, score_toxicity, "toxic", 4, 2, 0.3) > 0.6
+    assert accuracy(spark, data_root, score_toxicity, "toxic", 4, 2, 0.3) > 0.7
     labels = spark.createDataFrame([(1, 1), (3, 0), (8, 0)], "doc_id long, label int")
     assert score_toxicity(odd_docs, labels).where("score BETWEEN 0 AND 1").count() == odd_docs.count()
     assert score_toxicity(no_docs, labels).count() == 0

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import (
-    audience, business, formats, joins, journeys, landing, messages, people, reports, restatements,
-    sources_of_visits, warehouse)
+    audience, business, erasure, formats, items, joins, journeys, landing, messages, people, reports, restatements,
+    segments, sources_of_visits, warehouse)
 from shopstream.streaming import landing as stream_landing
 from shopstream.streaming import campaigns, cities, sales, seeded, upgrade, visitors, visits, words
 
@@ -73,4 +73,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_business_report": business.daily_business_report,
     "traffic_source_report": sources_of_visits.traffic_source_report,
     "stream_layout_upgrade": upgrade.stream_layout_upgrade,
+    "item_also_viewed": items.item_also_viewed,
+    "visitor_segments": segments.visitor_segments,
+    "deleted_user_erasure": erasure.deleted_user_erasure,
 }

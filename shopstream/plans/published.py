@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.session import leave_mark, names_in, new_version
 
 
-def _by_date(spark: SparkSession, folder: str) -> dict[str, str]:
+def folders_by_date(spark: SparkSession, folder: str) -> dict[str, str]:
     """The dates for which ``folder`` has a partition, with the name of each."""
     return {unquote(name.removeprefix("date=")): name for name in names_in(spark, folder) if name.startswith("date=")}
 
@@ -32,26 +32,28 @@ def point_at(spark: SparkSession, table: str, date: str, folder: str | None) ->
         spark.sql(f"ALTER TABLE {table} PARTITION (date = '{text}') SET LOCATION '{folder}'")
 
 
-def publish(rows: DataFrame, table: str, path: str, dates: list[str] | None = None) -> None:
+def publish(rows: DataFrame, table: str, path: str, dates: list[str] | None = None) -> str:
     """Replace ``dates`` of ``table``, whose files lie at ``path``, by the rows that have them; by default all dates of ``rows``.
 
     Other dates are left alone.  A date without rows has none afterwards.
+    Returns the new folder that was written.
     """
     spark = rows.sparkSession
     chosen = rows if dates is None else rows.where(F.col("date").isin(dates))
     version = new_version(f"{path}-loads")
     chosen.hint("rebalance", "date").write.partitionBy("date").parquet(version)
-    written = _by_date(spark, version)
+    written = folders_by_date(spark, version)
     for date in written if dates is None else dates:
         folder = f"{version}/{written[date]}" if date in written else None
         point_at(spark, table, date, folder)
         leave_mark(spark, f"{path}-done/{written.get(date, f'date={date}')}/{version.rsplit('/', 1)[-1]}")
     spark.catalog.refreshTable(table)
+    return version
 
 
 def restore_published(spark: SparkSession, table: str, path: str) -> None:
     """Point a table that a new catalog does not know yet at the newest load of each date."""
-    for date, name in _by_date(spark, f"{path}-done").items():
+    for date, name in folders_by_date(spark, f"{path}-done").items():
         version = f"{path}-loads/{names_in(spark, f'{path}-done/{name}')[-1]}"
         point_at(spark, table, date, f"{version}/{name}" if name in names_in(spark, version) else None)
     spark.catalog.refreshTable(table)

@@ -121,14 +121,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _in_store(spark: SparkSession, path: str):
+def in_store(spark: SparkSession, path: str):
+    """A path as Hadoop's file API takes it, and the store it lies in."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """'file', 'folder' or None for a path in any store that Spark reads."""
-    place, store = _in_store(spark, path)
+    place, store = in_store(spark, path)
     if not store.exists(place):
         return None
     return "file" if store.getFileStatus(place).isFile() else "folder"
@@ -136,11 +137,11 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder of any store that Spark reads, in order; none if there is no such folder."""
-    place, store = _in_store(spark, folder)
+    place, store = in_store(spark, folder)
     return sorted(x.getPath().getName() for x in store.listStatus(place)) if store.exists(place) else []
 
 
 def leave_mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is there at once or not at all: a record that something is finished."""
-    place, store = _in_store(spark, path)
+    place, store = in_store(spark, path)
     store.create(place, False).close()

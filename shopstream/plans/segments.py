@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,7 +51,9 @@ def segment_visitors(visitors: DataFrame, folder: str, segments: int = SEGMENTS,
 
     search = KMeans(k=segments, featuresCol="point", weightCol="visitors", predictionCol="nearest", maxIter=100, tol=1e-4)
     data = placed(points).select("point", "visitors")
-    models = (search.copy({search.seed: seed}).fit(data) for seed in range(tries))
+    # The jobs of one try are short, so the tries share the cluster.
+    with ThreadPoolExecutor(tries) as pool:
+        models = list(pool.map(lambda seed: search.copy({search.seed: seed}).fit(data), range(tries)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(placed(visitors)).select("guid", *KINDS, (F.col("nearest") + 1).alias("segment"))
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm.fingerprints import combine, encode, fingerprint_documents, fingerprint_vectors, likeness
-from shopstream.llm.mixing import mix_documents
+from shopstream.llm.mixing import mix_documents, rake
+from shopstream.session import run_dir
 
 
 def fingerprint(text):
@@ -78,3 +79,27 @@ def test_a_tiny_cell_does_not_shrink_the_corpus(spark):
     # Nothing of a value without a share, even if the budget is then not reached.
     only = mix_documents(docs, {"lang": {"en": 1.0}}, budget=0.9)
     assert {(r.lang, r.probability) for r in only.select("lang", "probability").distinct().collect()} == {("en", 1.0), ("de", 0.0)}
+
+
+def raked_plainly(cells, shares):
+    """Weights of ``cells`` {(source, lang): tokens}, scaled to the shares of each column in turn a thousand times."""
+    weights = {cell: float(tokens) for cell, tokens in cells.items()}
+    for _ in range(1000):
+        for column, wanted in enumerate(shares):
+            sums = {}
+            for cell, weight in weights.items():
+                sums[cell[column]] = sums.get(cell[column], 0) + weight
+            weights = {cell: weight * wanted[cell[column]] / sums[cell[column]] for cell, weight in weights.items()}
+    return weights
+
+
+def test_raking_matches_plain_scaling(spark):
+    cells = {("web", "en"): 9000, ("web", "de"): 500, ("web", None): 30, ("books", "en"): 700, ("books", "de"): 900,
+             (None, "en"): 10, (None, None): 200}
+    shares = [{"web": 0.5, "books": 0.3, None: 0.2}, {"en": 0.6, "de": 0.25, None: 0.15}]
+    rows = spark.createDataFrame([(*cell, tokens) for cell, tokens in cells.items()], "source string, lang string, tokens long")
+    named = rows.withColumns({c: F.coalesce(c, F.lit("none")) for c in ("source", "lang")})
+    targets = {c: {k or "none": v for k, v in wanted.items()} for c, wanted in zip(("source", "lang"), shares)}
+    got = {(r.source, r.lang): r.weight for r in rake(named, targets, f"{run_dir(spark, 'test_raking')}").collect()}
+    want = raked_plainly(cells, shares)
+    assert got == {tuple(k or "none" for k in cell): pytest.approx(weight, abs=2e-3) for cell, weight in want.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.example_pages import PAGES
 from shopstream.llm.labels import held_out, training_labels
 from shopstream.llm.main_text import extract_main_text, main_text, parse, sampled_pages, train, train_on
-from shopstream.llm.quality_classifier import score_quality
+from shopstream.llm.quality_classifier import FEATURES, QuadraticDiscriminant, score_quality
 from shopstream.llm.quality_rules import fit_votes, judge_quality, keep_good
 from shopstream.llm.toxicity import CompressionDistance, score_toxicity
 
@@ -66,6 +66,22 @@ def test_quality_scores_hold_on_unseen_labels(spark, data_root, odd_docs, no_doc
     assert score_quality(odd_docs, labels.limit(0)).count() == odd_docs.count()
 
 
+def test_discriminant_matches_plain_densities():
+    rng, size = np.random.default_rng(3), len(FEATURES)
+    classes = [rng.normal(0, 1, (400, size)), rng.normal(0.7, 1, (250, size)) @ rng.normal(0, 0.6, (size, size))]
+    model = QuadraticDiscriminant.fit({k: (float(len(x)), x.sum(axis=0), x.T @ x) for k, x in enumerate(classes)})
+    ridge, total = 1e-3 * np.eye(size), sum(map(len, classes))
+    pooled = sum(len(x) * np.cov(x.T, bias=True) for x in classes) / total + ridge
+    unseen = rng.normal(0.3, 1, (50, size))
+    logs = []
+    for x in classes:
+        spread = 0.9 * (np.cov(x.T, bias=True) + ridge) + 0.1 * pooled
+        away = unseen - x.mean(axis=0)
+        logs.append(np.log((len(x) + 1) / (total + 2)) - np.log(np.linalg.det(spread)) / 2
+                    - np.einsum("ni,ij,nj->n", away, np.linalg.inv(spread), away) / 2)
+    assert np.allclose(model.score(unseen), 1 / (1 + np.exp(logs[0] - logs[1])), atol=1e-9)
+
+
 def test_toxicity_scores_hold_on_unseen_labels(spark, data_root, odd_docs, no_docs):
     # About a third of the toxic documents here show it only by how often common word parts occur.
     assert accuracy(spark, data_root, score_toxicity, "toxic", 4, 2, 0.3) > 0.7

@@ -35,3 +35,31 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         now = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         done, total, step = now == total, now, step + 1
     return labels
+
+
+def components_of_sets(rows: DataFrame, classes: DataFrame, groups: DataFrame, folder: str,
+                       most_frequent: int = 1000) -> DataFrame:
+    """Add to each row (id, n_shingles, set_a, set_b) the ``component_id`` of its set.
+
+    ``classes`` has (n_shingles, set_a, set_b, class, members) for each set that
+    is not empty, and ``groups`` (node, component) for linked classes.  A row of
+    neither a linked nor a repeated set is alone.  Sets with more than one in
+    ``most_frequent`` of all rows are fewer than that many and are broadcast, so
+    that their rows need not meet in one task.  ``folder`` is a new folder.
+    """
+    spark, same = rows.sparkSession, ["n_shingles", "set_a", "set_b"]
+    named = (classes.select(*same, "class", "members").join(groups.withColumnRenamed("node", "class"), "class", "left")
+             .where("members > 1 OR component IS NOT NULL")
+             .select(*same, "members", F.coalesce("component", "class").alias("component")))
+    named.write.parquet(folder)
+    named = spark.read.schema(named.schema).parquet(folder)
+    frequent = F.col("members") > rows.count() / most_frequent
+    often = named.where(frequent).select(*same, F.col("component").alias("often"))
+    others = named.where(~frequent).select(*(F.col(c).alias(f"_{c}") for c in same), "component")
+    # Rows that need no further look get keys of their own, which match nothing and spread evenly.
+    done = F.col("often").isNotNull() | (F.col("n_shingles") == 0)
+    keyed = rows.select("id", *same).join(F.broadcast(often), same, "left").select(
+        "id", "n_shingles", "often", F.when(done, -1).otherwise(F.col("n_shingles")).alias("_n_shingles"),
+        F.when(done, F.col("id")).otherwise(F.col("set_a")).alias("_set_a"), F.col("set_b").alias("_set_b"))
+    return keyed.join(others, [f"_{c}" for c in same], "left").select(
+        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("often", "component", "id")).alias("component_id"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.components import connected_components
+from shopstream.llm.components import components_of_sets, connected_components
 from shopstream.llm.near_duplicates import link_similar
 from shopstream.llm.textbatch import find_words, mix, shingle_hashes, slices, text_bytes
 from shopstream.session import run_dir, table_path
@@ -217,7 +217,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Documents with equal sets are one class, named by its smallest id.
     same = ["n_shingles", "set_a", "set_b"]
     classes = keyed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(
-        F.min("id").alias("class"), F.first("keys").alias("keys"))
+        F.min("id").alias("class"), F.count(F.lit(1)).alias("members"), F.first("keys").alias("keys"))
     ties = (classes.select("class", "keys").mapInArrow(_shared_here, "key long, member long")
             .repartition("key").sortWithinPartitions("key", "member").mapInArrow(_ties, "a long, b long"))
     # A set has a first member for each of its keys at most.  Tying these to the smallest
@@ -239,11 +239,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .select("id", "grams", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
              .groupBy("cluster", "i", "j").applyInArrow(lambda rows: _links(rows, percent), "a long, b long"))
     groups = connected_components(links, f"{folder}/groups")
-    named = (classes.drop("keys").join(groups.withColumnRenamed("node", "class"), "class", "left")
-             .select(*same, F.coalesce("component", "class").alias("component")))
-    return keyed.drop("keys").join(named, same, "left").select(
-        F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+    return components_of_sets(keyed, classes, groups, f"{folder}/named").withColumnRenamed("id", id_col)
 
 
 def similar_group_report(spark, data_dir: str) -> DataFrame:

@@ -100,6 +100,6 @@ def test_raking_matches_plain_scaling(spark):
     rows = spark.createDataFrame([(*cell, tokens) for cell, tokens in cells.items()], "source string, lang string, tokens long")
     named = rows.withColumns({c: F.coalesce(c, F.lit("none")) for c in ("source", "lang")})
     targets = {c: {k or "none": v for k, v in wanted.items()} for c, wanted in zip(("source", "lang"), shares)}
-    got = {(r.source, r.lang): r.weight for r in rake(named, targets, f"{run_dir(spark, 'test_raking')}").collect()}
+    got = {(r.source, r.lang): r.weight for r in rake(named, targets, run_dir(spark, "test_raking")).collect()}
     want = raked_plainly(cells, shares)
     assert got == {tuple(k or "none" for k in cell): pytest.approx(weight, abs=2e-3) for cell, weight in want.items()}

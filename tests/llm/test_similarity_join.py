@@ -5,9 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.llm import similarity_join
+from shopstream.llm.components import components_of_sets
 from shopstream.llm.similarity_join import SHARES, Bands, segment_keys, similar_groups
+from shopstream.session import run_dir
 
 
 def gram_set(text, size=3):
@@ -84,3 +87,16 @@ def test_groups_match_all_pairs_on_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     want = by_all_pairs([(r.doc_id, r.text) for r in docs.collect()])
     assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == want
+
+
+def test_frequent_sets_find_their_groups(spark):
+    # Made-up rows (id, n_shingles, set_a, set_b): a set with many rows, a linked one, a repeated one, one alone, and empty ones.
+    rows = [(k, 5, 1, 1) for k in range(10, 40)] + [(3, 4, 2, 2), (4, 6, 3, 3), (5, 6, 3, 3), (6, 7, 4, 4), (7, 0, 0, 0), (8, 0, 0, 0), (None, 5, 1, 1)]
+    rows = spark.createDataFrame(rows, "id long, n_shingles long, set_a long, set_b long")
+    classes = rows.where("n_shingles > 0 AND id IS NOT NULL").groupBy("n_shingles", "set_a", "set_b").agg(
+        F.min("id").alias("class"), F.count("*").alias("members"))
+    groups = spark.createDataFrame([(3, 3), (10, 3)], "node long, component long")
+    want = {**{k: 3 for k in range(10, 40)}, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, None: None}
+    for most_frequent in (1, 10, 1000):
+        found = components_of_sets(rows, classes, groups, run_dir(spark, "test_sets"), most_frequent).collect()
+        assert len(found) == rows.count() and {r.id: r.component_id for r in found} == want

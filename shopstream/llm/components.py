@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     and lets lost executors be replaced.  Returns (node, component).
     """
     spark = edges.sparkSession
-    both = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    both = both.union(both.select("other", "node")).where("node != other")
+    # Both directions come from one row: edges that are worked out twice can differ between the two.
+    both = edges.where("a != b").select(F.inline(F.array(*(
+        F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")))))
     both.write.parquet(f"{folder}/edges")
     both = spark.read.schema("node long, other long").parquet(f"{folder}/edges")
     labels = both.groupBy("node").agg(F.min("other").alias("low")).select(

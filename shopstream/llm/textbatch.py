@@ -99,8 +99,9 @@ def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Wor
     head = np.cumsum(length) - length
     place = np.arange(len(letters)) - np.repeat(head, length)
     values = _BYTE_VALUES[letters] * _PLACE_VALUES[place & (len(_PLACE_VALUES) - 1)]
-    # Places repeat after 4,096 bytes; longer words also take in how often they did.
-    values ^= (place >> 12).astype(np.uint64)
+    # Places repeat after 4,096 bytes; in longer words each repeat has a factor of its own.
+    if length.max() > len(_PLACE_VALUES):
+        values *= mix((place >> 12).astype(np.uint64)) | np.uint64(1)
     values ^= values >> np.uint64(29)
     return Words(rows, start, end, mix(np.add.reduceat(values, head) + length.astype(np.uint64)), first)
 

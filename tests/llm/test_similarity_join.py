@@ -1,14 +1,16 @@
 """The similarity join against comparing all pairs."""
 
 import re
+import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm import similarity_join
-from shopstream.llm.components import components_of_sets
+from shopstream.llm.components import components_of_sets, connected_components
 from shopstream.llm.similarity_join import SHARES, Bands, segment_keys, similar_groups
 from shopstream.session import run_dir
 
@@ -100,3 +102,27 @@ def test_frequent_sets_find_their_groups(spark):
     for most_frequent in (1, 10, 1000):
         found = components_of_sets(rows, classes, groups, run_dir(spark, "test_sets"), most_frequent).collect()
         assert len(found) == rows.count() and {r.id: r.component_id for r in found} == want
+
+
+def test_components_hold_when_edges_change_between_reads(spark):
+    # Made-up edges: a star around another node each time that they are worked out.
+    def star(batches):
+        for batch in batches:
+            centre = time.time_ns() // 1000 % 200
+            yield pa.RecordBatch.from_arrays([pa.array([centre] * 200), pa.array(range(200))], ["a", "b"])
+
+    edges = spark.range(0, 1, 1, 1).mapInArrow(star, "a long, b long")
+    found = connected_components(edges, run_dir(spark, "test_stars")).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(200), 0)
+
+
+def test_very_long_words_differ_by_where_letters_stand(spark):
+    # Made-up words: one letter of the second stands 4,096 places further on.
+    texts = []
+    for place in range(12):
+        for moved in (0, 4096):
+            word = ["x"] * 9000
+            word[place + moved] = "y"
+            texts.append((len(texts), "".join(word)))
+    found = similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)

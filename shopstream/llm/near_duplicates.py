@@ -91,34 +91,41 @@ def link_similar(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     """Pairs that connect exactly those documents which similar pairs connect, one pair fewer than documents at most.
 
     Each document that has been reached looks for similar ones among those
-    not reached yet, so a group of copies takes one comparison with each.
+    not reached yet.  Copies share most elements, so each set is kept as its
+    difference from the elements that more than half of all sets have, and
+    only documents whose differences meet are counted for each other.
     """
-    sizes = np.array([len(x) for x in sets])
-    order = np.argsort(-sizes, kind="stable")
-    left, sizes = order, sizes[order]
-    _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    own = np.split(tokens, np.cumsum(sizes)[:-1])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    present = np.zeros(tokens.max() + 1, np.int32)
-    pairs, queue = [], []
-    while len(left):
-        if not queue:
-            queue.append(left[0])
-            tokens, left, sizes = tokens[sizes[0]:], left[1:], sizes[1:]
-            continue
-        doc = queue.pop()
-        mine = own[place[doc]]
-        present[mine] = 1
-        common = np.add.reduceat(present[tokens], np.cumsum(sizes) - sizes).astype(np.int64)
-        present[mine] = 0
-        similar = 100 * common >= percent * (sizes + len(mine) - common)
-        if similar.any():
-            found = left[similar]
+    number, sizes = len(sets), np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(number), sizes)
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    often = 2 * np.bincount(element) > number
+    usual, column = np.flatnonzero(often), np.cumsum(often) - 1
+    lacks = np.ones((number, len(usual)), bool)
+    lacks[owner[often[element]], column[element[often[element]]]] = False
+    without, missing = np.nonzero(lacks)
+    owner = np.concatenate([owner[~often[element]], without])
+    element = np.concatenate([element[~often[element]], usual[missing]])
+    differences = np.bincount(owner, minlength=number)
+    holders = np.bincount(element, minlength=len(often))
+    ends = np.cumsum(holders)
+    members = owner[np.argsort(element, kind="stable")]
+    met = holders[element] > 1
+    own = np.split(element[met][np.argsort(owner[met], kind="stable")],
+                   np.cumsum(np.bincount(owner[met], minlength=number))[:-1])
+    pairs, waiting = [], np.ones(number, bool)
+    for first in range(number):
+        queue = [first] if waiting[first] else []
+        waiting[first] = False
+        while queue:
+            doc = queue.pop()
+            both = np.bincount(np.concatenate([members[:0], *(members[ends[x] - holders[x]:ends[x]] for x in own[doc])]),
+                               minlength=number)
+            # Two sets differ by all their differences but those that they have in common.
+            common = (sizes + sizes[doc] - differences - differences[doc]) // 2 + both
+            found = np.flatnonzero(waiting & (common > 0) & (100 * common >= percent * (sizes + sizes[doc] - common)))
+            waiting[found] = False
             pairs += [(int(ids[doc]), int(ids[other])) for other in found]
             queue += found.tolist()
-            tokens = tokens[np.repeat(~similar, sizes)]
-            left, sizes = left[~similar], sizes[~similar]
     return pairs
 
 

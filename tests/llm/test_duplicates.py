@@ -1,8 +1,11 @@
 """Near duplicates and repeated passages against brute force."""
 
 import re
+import time
 from collections import Counter
 
+import numpy as np
+
 from shopstream.llm.near_duplicates import drop_near_duplicates, link_similar, near_duplicate_groups
 from shopstream.llm.repeated_passages import cut_repeated_passages
 
@@ -56,7 +59,6 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
 
 
 def test_links_reach_documents_that_only_others_connect():
-    import numpy as np
     chain = [np.arange(k, k + 100, dtype=np.uint64) for k in range(0, 60, 10)]
     apart = np.arange(1000, 1100, dtype=np.uint64)
     pairs = link_similar(np.arange(7), [*chain, apart], 75)
@@ -94,3 +96,19 @@ def test_cuts_match_brute_force_on_documents(spark, tiny):
     got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_text))
                   for r in cut_repeated_passages(docs).collect())
     assert got == cut_by_force([(r.doc_id, r.text) for r in docs.collect()], 50)
+
+
+def test_thousands_of_copies_take_seconds():
+    # Made-up sets: copies of one set, each with up to 14 runs of three elements changed.
+    random = np.random.default_rng(3)
+    base, copies = np.arange(400, dtype=np.uint64), []
+    for _ in range(5000):
+        copy = base.copy()
+        for place in random.integers(0, 397, random.integers(0, 15)):
+            copy[place:place + 3] = random.integers(1000, 1 << 63, 3, dtype=np.uint64)
+        copies.append(np.sort(copy))
+    start = time.process_time()
+    pairs = link_similar(np.arange(5000), copies, 90)
+    assert time.process_time() - start < 15
+    near = {k for k, copy in enumerate(copies) if 100 * len(np.intersect1d(base, copy)) >= 98 * len(base)}
+    assert len(near) > 100 and near <= {k for pair in pairs for k in pair}

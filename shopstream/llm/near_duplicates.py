@@ -93,8 +93,12 @@ def link_similar(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     Each document that has been reached looks for similar ones among those
     not reached yet.  Copies share most elements, so each set is kept as its
     difference from the elements that more than half of all sets have, and
-    only documents whose differences meet are counted for each other.
+    only documents whose differences meet are counted for each other.  The
+    pairs do not depend on the order of the rows, so a task that is run again
+    finds the same ones.
     """
+    order = np.argsort(ids, kind="stable")
+    ids, sets = ids[order], [sets[k] for k in order]
     number, sizes = len(sets), np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(number), sizes)
     _, element = np.unique(np.concatenate(sets), return_inverse=True)

@@ -112,3 +112,12 @@ def test_thousands_of_copies_take_seconds():
     assert time.process_time() - start < 15
     near = {k for k, copy in enumerate(copies) if 100 * len(np.intersect1d(base, copy)) >= 98 * len(base)}
     assert len(near) > 100 and near <= {k for pair in pairs for k in pair}
+
+
+def test_links_do_not_depend_on_the_order_of_rows():
+    # Made-up sets: a chain in which each is similar to its next neighbours only.
+    chain = [np.arange(k, k + 100, dtype=np.uint64) for k in range(0, 300, 10)]
+    want = set(link_similar(np.arange(30), chain, 75))
+    for seed in range(5):
+        order = np.random.default_rng(seed).permutation(30)
+        assert set(link_similar(order, [chain[k] for k in order], 75)) == want

Shuffle panes instead of sliding windows (stream_area_window_sales_job)

Symptom: The job shuffled 96.0 MB for an order topic of about 10 MB.
Evidence: Reading the result repeated each 2-second pane for its five windows before the shuffle: 2.2 million rows and 62 MB in one stage.
Fix: Panes are shuffled once, by hour, day and area; window functions then add up the panes near each other and give one row per window.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 268 -> 272 s, shuffle 0.66 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 243 -> 50 MB; at 6 GB of input CPU 486 -> 453 s, shuffle 1.61 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 386 -> 201 MB; with hot keys, at 1 GB of input CPU 296 -> 265 s, shuffle 0.66 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 243 -> 50 MB.

@@ -7,7 +7,7 @@ message counts again, as the totals are defined over deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,8 +32,9 @@ AREA_SALES_SCHEMA = struct(
     ("date", "string"), ("area_id", "string"), ("total", "bigint"))
 
 # Sliding window of the windowed sales report: 10 seconds long, every 2 seconds.
-WINDOW_LENGTH = "10 seconds"
-WINDOW_SLIDE = "2 seconds"
+LENGTH_SECONDS, SLIDE_SECONDS = 10, 2
+WINDOW_LENGTH = f"{LENGTH_SECONDS} seconds"
+WINDOW_SLIDE = f"{SLIDE_SECONDS} seconds"
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +103,31 @@ def start_window_sales(orders: DataFrame, base: str, time_col: str, trigger: dic
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 
 
+def _windows_of_panes(panes: DataFrame) -> DataFrame:
+    """Total of every sliding window that holds a pane; a pane may come in several rows.
+
+    A pane lies in several windows.  For each of them it adds up the panes
+    near it, and a window's first pane gives its row.  So only panes are
+    shuffled, not the larger number of windows.  They are dealt out by the
+    hour in which windows start, which spreads an area with very many orders;
+    the first panes of an hour also lie in windows of the hour before.
+    """
+    pane, before = F.unix_seconds("window_start"), LENGTH_SECONDS - SLIDE_SECONDS
+    hours = F.array_distinct(F.array(F.floor((pane - before) / 3600), F.floor(pane / 3600)))
+    near = Window.partitionBy("hour", "date", "area_id").orderBy("pane")
+    # Named by the seconds from the start of the window to the pane.
+    totals = {str(s): F.sum("total").over(near.rangeBetween(-s, before - s))
+              for s in range(0, LENGTH_SECONDS, SLIDE_SECONDS)}
+    windows = (panes.select(pane.alias("pane"), "date", "area_id", "total", F.explode(hours).alias("hour"))
+               .withColumns({**totals, "previous": F.lag("pane").over(near)})
+               .unpivot(["hour", "date", "area_id", "pane", "previous"], list(totals), "seconds", "total")
+               .withColumn("start", F.col("pane") - F.col("seconds").cast("bigint")))
+    return (windows.where((F.floor(F.col("start") / 3600) == F.col("hour"))
+                          & (F.col("previous").isNull() | (F.col("start") > F.col("previous"))))
+            .select(F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + LENGTH_SECONDS).alias("window_end"), "date", "area_id", "total"))
+
+
 def window_sales_result(spark: SparkSession, base: str) -> DataFrame:
     """Total of every sliding window, from the panes written so far.
 
@@ -111,8 +137,7 @@ def window_sales_result(spark: SparkSession, base: str) -> DataFrame:
     keys = ["window_start", "date", "area_id"]
     parts = read_batches(spark, f"{base}/out", WINDOW_SALES_SCHEMA).select(*keys, "total")
     kept = latest_per_key(spark, f"{base}/totals", WINDOW_SALES_SCHEMA, keys).select(*keys, "total")
-    panes = parts.union(kept).groupBy(*keys).agg(F.sum("total").alias("amount"))
-    return window_sales(panes, "window_start")
+    return _windows_of_panes(parts.union(kept))
 
 
 def stream_area_window_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:

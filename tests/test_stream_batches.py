@@ -4,6 +4,9 @@ Messages are invented for the test.  One batch cannot tell a per-batch count
 from a cumulative one, so every case has at least two batches.
 """
 
+import datetime as dt
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +163,29 @@ def test_sliding_windows_on_order_time(spark):
     assert got == sorted(expected) and len(rows) == 11
 
 
+def test_sliding_windows_share_one_shuffle_of_panes(spark):
+    # Made-up orders around a full hour and midnight, some of one pane in several deliveries, with an empty area,
+    # a repeated message and unreadable ones.
+    folder = deliver([["1,7,10,2016-09-04 10:59:59", "1,8,5,2016-09-04 11:00:01", ",9,7,2016-09-04 23:59:58"],
+                      ["1,7,20,2016-09-04 10:59:58", "1,8,5,2016-09-04 11:00:01", None, "", "1,2,x,2016-09-04 11:00:00"],
+                      ["1,7,-4,2016-09-04 11:00:07", ",9,1,2016-09-05 00:00:00", "1,7,1,2016-09-04 11h"]])
+    base = run_dir()
+    orders = orders_stream(spark, folder).withColumn("order_ts", F.try_to_timestamp("order_time", F.lit("yyyy-MM-dd HH:mm:ss")))
+    sales.start_window_sales(orders, base, "order_ts")
+    result = sales.window_sales_result(spark, base)
+    expected = Counter()
+    for area, amount, time in [("1", 10, "04 10:59:59"), ("1", 5, "04 11:00:01"), ("", 7, "04 23:59:58"), ("1", 20, "04 10:59:58"),
+                               ("1", 5, "04 11:00:01"), ("1", -4, "04 11:00:07"), ("", 1, "05 00:00:00")]:
+        second = int(dt.datetime.fromisoformat(f"2016-09-{time}+00:00").timestamp())
+        for start in range(second - second % 2 - 8, second + 1, 2):
+            expected[start, start + 10, f"2016-09-{time[:2]}", area] += amount
+    seconds = result.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "date", "area_id", "total")
+    assert sorted(map(tuple, seconds.collect())) == sorted((*key, total) for key, total in expected.items())
+    # Panes are repeated for their windows only after the last shuffle.
+    last_stage = result._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "Expand" in last_stage
+
+
 @pytest.mark.parametrize("delivery", ["by arrival", "by partition"])
 def test_results_do_not_depend_on_batching(spark, tiny, delivery):
     """Topics delivered in parts, one per trigger, end with the same results
@@ -233,7 +259,6 @@ def test_landing_restart_neither_loses_nor_repeats(spark):
 def test_replayed_batch_replaces_its_output(spark):
     from shopstream.streaming.sinks import appended_rows, batch_table_sink
     from shopstream.streaming.words import WORD_COUNT_SCHEMA
-    import datetime as dt
     path = f"{run_dir()}/out"
     sink = batch_table_sink(path)
     rows = [(dt.datetime(2026, 3, 1), "a", 1)]

Write the sums of a micro-batch without a second shuffle (stream_area_window_sales_arrival)

Symptom: After its windows were built from shuffled panes, the job still shuffled 33.0 MB for an order topic of about 10 MB.
Evidence: Each micro-batch was shuffled to add up its panes (11 MB) and then shuffled whole once more before writing (13 MB), only to get few files.
Fix: Grouped rows are written as they are; adaptive execution already joins small partitions, so a small batch is still one file.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 258 -> 248 s, shuffle 0.68 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 243 -> 50 MB; at 6 GB of input CPU 404 -> 333 s, shuffle 1.69 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 201 MB; with hot keys, at 1 GB of input CPU 233 -> 218 s, shuffle 0.68 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 243 -> 50 MB.

@@ -98,7 +98,7 @@ def start_window_sales(orders: DataFrame, base: str, time_col: str, trigger: dic
             batch_table_sink(f"{base}/totals", ["window_start", "window_end", "date", "area_id"]))
     else:
         def sink(df: DataFrame, batch_id: int) -> None:
-            write_batch(window_sales(df, time_col, WINDOW_SLIDE), f"{base}/out", batch_id)
+            write_batch(window_sales(df, time_col, WINDOW_SLIDE), f"{base}/out", batch_id, rebalance=False)
         writer = orders.writeStream.foreachBatch(sink)
     return run_to_completion(writer, f"{base}/checkpoint", trigger)
 

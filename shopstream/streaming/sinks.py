@@ -49,15 +49,19 @@ def _new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str] | None = None,
+                rebalance: bool = True) -> None:
     """Write one attempt at a micro-batch's rows to a folder of its own, then record it.
 
     Rows are rebalanced first, so a small batch is one file however many
-    shuffle partitions the stream has.  ``keys`` tells that only the newest
-    row of each key counts in the end, or, if empty, only the last batch.
+    shuffle partitions the stream has.  Rows that ``df`` groups need no second
+    shuffle for that (``rebalance=False``), as adaptive execution joins the
+    small partitions of the first.  ``keys`` tells that only the newest row of
+    each key counts in the end, or, if empty, only the last batch.
     """
     spark, attempt = df.sparkSession, _new_attempt()
-    df.hint("rebalance").write.mode("errorifexists").parquet(
+    rows = df.hint("rebalance") if rebalance else df
+    rows.write.mode("errorifexists").parquet(
         f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
     leave_mark(spark, f"{path}-commits/{batch_id // BLOCK}/{batch_id}.{attempt}")
     if batch_id > 0 and batch_id % BLOCK == 0:

@@ -44,6 +44,15 @@ def run_dir() -> str:
     return tempfile.mkdtemp(prefix="job-")
 
 
+def stages_run(spark, query) -> int:
+    """Stages that a finished stream has run, without those that were skipped."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = {s: tracker.getStageInfo(s) for job in jobs for s in job.stageIds}
+    return sum(s is not None and s.numCompletedTasks > 0 for s in stages.values())
+
+
 def deliver_table(path: str, parts: int) -> str:
     """Copy a topic table into ``parts`` files cut at arrival-time boundaries,
     delivered in arrival order.  Returns the folder."""

@@ -14,7 +14,7 @@ from shopstream.sources.messages import parse_click_messages, parse_order_messag
 from shopstream.sources.topics import read_topic_stream
 from shopstream.streaming import sales, seeded, visitors, words
 from shopstream.streaming.sinks import read_batches
-from tests.streams import deliver, run_dir
+from tests.streams import deliver, run_dir, stages_run
 
 T = "2016-09-04 00:00:01"
 
@@ -186,6 +186,16 @@ def test_sliding_windows_share_one_shuffle_of_panes(spark):
     assert "Expand" in last_stage
 
 
+def test_pane_sums_are_shuffled_once_into_one_file(spark):
+    import glob
+    # Made-up orders of 40 areas, so that every shuffle partition has rows.
+    folder = deliver([[f"{area},1,{area},{T}" for area in range(40)]] * 2)
+    base = run_dir()
+    query = sales.start_window_sales(orders_stream(spark, folder), base, "timestamp")
+    assert stages_run(spark, query) == 2 * 2  # two batches: each reads and adds up within tasks, then adds up and writes
+    assert [len(glob.glob(f"{base}/out/batch_id={n}/*/part-*")) for n in (0, 1)] == [1, 1]
+
+
 @pytest.mark.parametrize("delivery", ["by arrival", "by partition"])
 def test_results_do_not_depend_on_batching(spark, tiny, delivery):
     """Topics delivered in parts, one per trigger, end with the same results

Group window sums by the window's start alone (stream_area_window_sales_arrival)

Symptom: The shuffled rows of the window jobs are longer than needed.
Evidence: Every row that adds up a pane carried both ends of its window: 463,000 rows took 11 MB. The end follows from the start.
Fix: Micro-batches are grouped by the start, and the end is computed afterwards. Streams with a watermark keep their state as before, so their checkpoints stay valid.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 258 -> 248 s, shuffle 0.68 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 243 -> 50 MB; at 6 GB of input CPU 404 -> 333 s, shuffle 1.69 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 201 MB; with hot keys, at 1 GB of input CPU 233 -> 218 s, shuffle 0.68 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 243 -> 50 MB.

@@ -76,11 +76,15 @@ def window_sales(orders: DataFrame, time_col: str, length: str = WINDOW_LENGTH,
 
     Only windows holding an order produce a row.
     """
-    sums = orders.where(F.col(time_col).isNotNull()).groupBy(
-        F.window(time_col, length, slide).alias("w"), "date", "area_id").agg(
+    window = F.window(time_col, length, slide)
+    if orders.isStreaming:  # state is dropped by the end of its window
+        start, end = F.col("w.start"), F.col("w.end")
+    else:  # the start tells windows apart, and makes shuffled rows shorter
+        window, start = window["start"], F.col("w")
+        end = start + F.expr(f"interval {length}")
+    sums = orders.where(F.col(time_col).isNotNull()).groupBy(window.alias("w"), "date", "area_id").agg(
         F.sum("amount").cast("bigint").alias("total"))
-    return sums.select(F.col("w.start").alias("window_start"),
-                       F.col("w.end").alias("window_end"), "date", "area_id", "total")
+    return sums.select(start.alias("window_start"), end.alias("window_end"), "date", "area_id", "total")
 
 
 def start_window_sales(orders: DataFrame, base: str, time_col: str, trigger: dict | None = None,

@@ -196,6 +196,16 @@ def test_pane_sums_are_shuffled_once_into_one_file(spark):
     assert [len(glob.glob(f"{base}/out/batch_id={n}/*/part-*")) for n in (0, 1)] == [1, 1]
 
 
+def test_window_sums_are_grouped_by_the_start_alone(spark):
+    orders = spark.createDataFrame([(T, "d", "1", 10), (T, "d", "1", 5), (None, "d", "1", 7), (T, "d", None, 3)],
+                                   "time string, date string, area_id string, amount bigint")
+    sums = sales.window_sales(orders.withColumn("time", F.to_timestamp("time")), "time", "2 seconds")
+    got = [(str(r.window_start), str(r.window_end), r.date, r.area_id, r.total) for r in sums.collect()]
+    window = ("2016-09-04 00:00:00", "2016-09-04 00:00:02")
+    assert sorted(got, key=lambda r: r[-1]) == [(*window, "d", None, 3), (*window, "d", "1", 15)]
+    assert "named_struct" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("delivery", ["by arrival", "by partition"])
 def test_results_do_not_depend_on_batching(spark, tiny, delivery):
     """Topics delivered in parts, one per trigger, end with the same results

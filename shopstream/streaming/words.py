Write word counts of a micro-batch after one short shuffle (stream_word_count_job)

Symptom: The job shuffled 62.9 MB for a word topic of about 5 MB.
Evidence: Each micro-batch was shuffled to count its words (25 MB), with both ends of every arrival interval in each row, and then shuffled whole once more before writing (19 MB).
Fix: Counts are grouped by the start of the interval alone and written as they are grouped; a small batch is still one file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 196 -> 160 s, shuffle 0.56 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 421 -> 343 s, shuffle 2.05 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 208 -> 154 s, shuffle 0.56 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -28,16 +28,15 @@ WORD_COUNT_SCHEMA = struct(
 
 def batch_word_counts(feed: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Counts per (batch_time, word) of the given messages."""
-    window = F.window("timestamp", f"{batch_seconds} seconds").alias("w")
-    counts = tokens(feed, keep=("timestamp",)).groupBy(window, "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(F.col("w.start").alias("batch_time"), "word", "count")
+    start = F.window("timestamp", f"{batch_seconds} seconds")["start"].alias("batch_time")
+    return tokens(feed, keep=("timestamp",)).groupBy(start, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def start_batch_word_count(feed: DataFrame, base: str, trigger: dict | None = None,
                            batch_seconds: int = BATCH_SECONDS) -> StreamingQuery:
     """Write the counts of every micro-batch to ``base/out``."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(batch_word_counts(df, batch_seconds), f"{base}/out", batch_id)
+        write_batch(batch_word_counts(df, batch_seconds), f"{base}/out", batch_id, rebalance=False)
     return run_to_completion(feed.writeStream.foreachBatch(sink), f"{base}/checkpoint", trigger)
 
 

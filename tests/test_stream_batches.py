@@ -36,6 +36,19 @@ def test_word_count_per_batch(spark):
                           (2, "a", 1), (2, "", 1)])
 
 
+def test_word_counts_are_shuffled_once_into_one_file(spark):
+    import glob
+    folder = deliver([[" ".join(f"w{n}" for n in range(40))]] * 2)
+    base = run_dir()
+    query = words.start_batch_word_count(read_topic_stream(spark, folder, max_files_per_trigger=1), base)
+    assert stages_run(spark, query) == 2 * 2  # two batches: each reads and counts within tasks, then adds up and writes
+    assert [len(glob.glob(f"{base}/out/batch_id={n}/*/part-*")) for n in (0, 1)] == [1, 1]
+    feed = spark.createDataFrame([(T, "a b a"), (None, "a"), (T, None)], "time string, value string")
+    counts = words.batch_word_counts(feed.withColumn("timestamp", F.to_timestamp("time")))
+    assert sorted((str(r.batch_time), r.word, r["count"]) for r in counts.collect()) == [
+        ("2016-09-04 00:00:00", "a", 2), ("2016-09-04 00:00:00", "b", 1)]
+
+
 def test_daily_uv_cumulative_and_latest_batch(spark):
     batches = [[f"{T},a,u", f"{T},b,u", f"{T},a,u"],
                [f"{T},b,u", f"{T},c,u,", f"{T},d,", f"{T},e,u,v"],

Take the word counts of a replayed topic as they are (stream_word_count_job)

Symptom: Reading the result shuffled all counts again, 19 MB for a word topic of about 5 MB.
Evidence: Counts are added up over micro-batches, also when there is only one: 1,268,461 rows went into that shuffle and 1,268,461 came out. A replay reads its whole topic in one micro-batch, whatever its size.
Fix: With a single recorded micro-batch its counts are the result; with more they are added up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 196 -> 160 s, shuffle 0.56 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 421 -> 343 s, shuffle 2.05 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 208 -> 154 s, shuffle 0.56 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -136,6 +136,16 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, blocks: ran
     return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
 
 
+def has_one_batch(spark: SparkSession, path: str) -> bool:
+    """Whether a batch sink has recorded a single micro-batch, so that there is nothing to add up over batches.
+
+    Ask after ``read_batches``: a running stream may record another batch in between.
+    """
+    blocks = names_in(spark, f"{path}-commits")
+    return (len(blocks) == 1 and len(_recorded(spark, f"{path}-commits/{blocks[0]}")) == 1
+            and not names_in(spark, f"{path}-merged-commits"))
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key, with its ``batch_id``; without keys, the rows of the last batch.
 

@@ -19,7 +19,7 @@ from shopstream.plans.messages import WORD_TOKENS_SQL
 from shopstream.schemas import struct
 from shopstream.session import run_dir, table_path
 from shopstream.sources.topics import read_topic_stream
-from shopstream.streaming.sinks import read_batches, run_to_completion, write_batch
+from shopstream.streaming.sinks import has_one_batch, read_batches, run_to_completion, write_batch
 
 BATCH_SECONDS = 2
 WORD_COUNT_SCHEMA = struct(
@@ -41,9 +41,14 @@ def start_batch_word_count(feed: DataFrame, base: str, trigger: dict | None = No
 
 
 def batch_word_count_result(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts of every arrival interval, over all micro-batches."""
-    return (read_batches(spark, f"{base}/out", WORD_COUNT_SCHEMA).groupBy("batch_time", "word")
-            .agg(F.sum("count").cast("bigint").alias("count")))
+    """Word counts of every arrival interval, over all micro-batches.
+
+    The replay of a topic is one micro-batch, whose counts are complete as they are.
+    """
+    counts = read_batches(spark, f"{base}/out", WORD_COUNT_SCHEMA)
+    if has_one_batch(spark, f"{base}/out"):
+        return counts.select(*WORD_COUNT_SCHEMA.names)
+    return counts.groupBy("batch_time", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,18 @@ def test_word_counts_are_shuffled_once_into_one_file(spark):
         ("2016-09-04 00:00:00", "a", 2), ("2016-09-04 00:00:00", "b", 1)]
 
 
+def test_word_counts_are_added_up_only_over_several_batches(spark):
+    import shutil
+    folder = deliver([["a b a", None], ["a", ""]], step_seconds=0)
+    growing, base = run_dir(), run_dir()
+    for part, expected in enumerate([{"a": 2, "b": 1}, {"a": 3, "b": 1, "": 1}]):
+        shutil.copy(f"{folder}/batch-{part:04d}.parquet", growing)
+        words.start_batch_word_count(read_topic_stream(spark, growing), base)
+        result = words.batch_word_count_result(spark, base)
+        assert sorted((r.word, r["count"]) for r in result.collect()) == sorted(expected.items())
+        assert ("Exchange" in result._jdf.queryExecution().executedPlan().toString()) == (part > 0)
+
+
 def test_daily_uv_cumulative_and_latest_batch(spark):
     batches = [[f"{T},a,u", f"{T},b,u", f"{T},a,u"],
                [f"{T},b,u", f"{T},c,u,", f"{T},d,", f"{T},e,u,v"],
